@@ -123,6 +123,7 @@ overdue_reviews = on_files(workload.overdue_reviews)
 missing_review_assignments = on_files(workload.missing_review_assignments)
 unreviewed_submissions = on_files(workload.unreviewed_submissions)
 review_version_changes = on_files(workload.review_version_changes)
+approx_distinct_reviewers = on_files(workload.approx_distinct_reviewers)
 
 # Scores.
 peer_score_stats_per_submission = on_files(scores.peer_score_stats_per_submission)

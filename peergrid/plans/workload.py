@@ -198,3 +198,18 @@ def review_version_changes(t) -> DataFrame:
                     F.col("_l.assignment_id").alias("assignment_id"), "n_versions",
                     F.col("_f.workflow_state").alias("first_state"), F.col("_l.workflow_state").alias("current_state"),
                     hours_between(F.col("_f.updated_at"), F.col("_l.updated_at")).alias("hours_between")))
+
+
+def approx_distinct_reviewers(t, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct reviewers and assessees per course, over all
+    review records.
+
+    HyperLogLog++ sketches (``approx_count_distinct``) are built per
+    partition and merged, so the shuffle carries one small sketch per
+    course and partition instead of the ids; ``rsd`` is the relative
+    standard deviation of the estimate.
+    """
+    pr = t.peer_reviews
+    return pr.groupBy("course_id").agg(
+        F.approx_count_distinct("assessor_id", rsd).alias("reviewers"),
+        F.approx_count_distinct("user_id", rsd).alias("assessees"))
