@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peergrid.plans import comments, export, ingest, quality, reports, scores, workload
+from peergrid.plans import comments, export, graphs, ingest, quality, reports, scores, workload
 from peergrid.session import scratch_path
 from peergrid.sources.sinks import write_table
 from peergrid.sources.tables import Tables
@@ -140,6 +140,10 @@ late_submission_review_outcomes = on_files(scores.late_submission_review_outcome
 rubric_usage = on_files(scores.rubric_usage)
 assignment_dashboard = on_files(scores.assignment_dashboard)
 approx_score_quantiles = on_files(scores.approx_score_quantiles)
+calibrated_peer_grades = on_files(scores.calibrated_peer_grades)
+
+# Review graphs.
+review_graph_components = on_files(graphs.review_graph_components)
 
 # Comments.
 review_submission_comments = on_files(comments.review_submission_comments)

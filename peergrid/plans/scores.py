@@ -257,3 +257,15 @@ def approx_score_quantiles(t, accuracy: int = 10_000) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("total_score", [0.5, 0.9], accuracy).alias("_q"))
         .select("course_id", "assignment_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+def calibrated_peer_grades(t) -> DataFrame:
+    """Each submission's estimated grade and each reviewer's bias, fitted
+    jointly by least squares from all peer totals of an assignment (biases
+    of each connected group of reviewers and submissions sum to zero)."""
+    from peergrid.operators.calibration import calibrate
+
+    obs = matched_scores(t).select("course_id", "assignment_id", F.col("asset_id").alias("s"),
+                                   F.col("assessor_id").alias("a"), F.col("total_score").alias("x"))
+    return calibrate(obs, ["course_id", "assignment_id"]).select(
+        "course_id", "assignment_id", "kind", "entity_id", "value", "n_obs")

@@ -80,3 +80,21 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder name under the shared checkpoint root for this run."""
     root = ensure_checkpoint_dir(spark)
     return "/".join([root.rstrip("/"), "peergrid", *parts, uuid.uuid4().hex])
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files``
+    would), once per SparkContext; needed by the pandas-function paths."""
+    sc = spark.sparkContext
+    if getattr(sc, "_peergrid_shipped", False):
+        return
+    import importlib.util
+    import shutil
+
+    spec = importlib.util.find_spec("peergrid")
+    pkg_dir = os.path.dirname(spec.origin)
+    staging = tempfile.mkdtemp(prefix="peergrid-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "peergrid"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="peergrid")
+    sc.addPyFile(archive)
+    sc._peergrid_shipped = True
