@@ -1,0 +1,56 @@
+"""Per-review state: the change feed of current review records.
+
+A review id may arrive several times: identical repeats, and older
+versions arriving after newer ones.  ``review_changes`` keeps, per id, the
+record with the latest (updated_at, review_seq) in the state store and
+emits, whenever the current record changes, the old image with sign -1
+and the new image with sign +1.  Downstream aggregates add up signs, so a
+count is moved, not duplicated, when a review changes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+STATE_SCHEMA = StructType([
+    StructField("updated_at", TimestampType()), StructField("review_seq", LongType()),
+    StructField("course_id", LongType()), StructField("assignment_id", LongType()),
+    StructField("user_id", LongType()), StructField("assessor_id", LongType()),
+    StructField("asset_id", LongType()), StructField("workflow_state", StringType()),
+])
+
+CHANGE_SCHEMA = StructType([StructField("id", LongType())] + STATE_SCHEMA.fields
+                           + [StructField("sign", LongType())])
+
+COLUMNS = [f.name for f in STATE_SCHEMA.fields]
+
+
+def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(batches), ignore_index=True)
+    newest = rows.sort_values(["updated_at", "review_seq"], kind="stable").iloc[-1]
+    old = state.get if state.exists else None
+    new_key = (pd.Timestamp(newest["updated_at"]), int(newest["review_seq"]))
+    if old is not None:
+        old_key = (pd.Timestamp(old[0]), int(old[1]))
+        if new_key <= old_key:
+            return
+    image = tuple(None if pd.isna(newest[c]) else newest[c] for c in COLUMNS)
+    out = []
+    if old is not None:
+        out.append((key[0], *old, -1))
+    out.append((key[0], *image, 1))
+    state.update(image)
+    yield pd.DataFrame(out, columns=[f.name for f in CHANGE_SCHEMA.fields])
+
+
+def review_changes(records: DataFrame) -> DataFrame:
+    """The signed change feed of current review records (streaming)."""
+    return (records.select("id", *COLUMNS)
+            .groupBy("id")
+            .applyInPandasWithState(_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.NoTimeout))
