@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peergrid.plans import comments, export, graphs, ingest, quality, reports, scores, workload
+from peergrid.plans import comments, export, graphs, ingest, models, quality, reports, scores, workload
 from peergrid.session import scratch_path
 from peergrid.sources.sinks import write_table
 from peergrid.sources.tables import Tables
@@ -142,6 +142,10 @@ assignment_dashboard = on_files(scores.assignment_dashboard)
 approx_score_quantiles = on_files(scores.approx_score_quantiles)
 calibrated_peer_grades = on_files(scores.calibrated_peer_grades)
 
+# Predictive models.
+predict_staff_score = on_files(models.predict_staff_score)
+predict_review_completion = on_files(models.predict_review_completion)
+
 # Review graphs.
 review_graph_components = on_files(graphs.review_graph_components)
 
