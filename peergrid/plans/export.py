@@ -245,16 +245,27 @@ def build_reports(t, out_dir: str, include_comments: bool = True, include_given_
     bundle = {"assessments": keep(assessments), "overview": keep(reports.overview_report(t))}
     if include_given_scores:
         bundle["given_scores"] = keep(reports.given_scores_report(t))
-    manifest = None
+    written = []
     for name, df in bundle.items():
         path = f"{run_dir}/{name}"
         sinks.write_report_csv(df, path)
         # Count what was written, per scope, from the written files.
-        written = (t.spark.read.options(**sinks.CSV_READ_OPTIONS).schema(_counting_schema(df)).csv(path)
-                   .groupBy("course_id", "assignment_id").agg(F.count(F.lit(1)).alias("rows"))
-                   .select("course_id", "assignment_id", F.lit(name).alias("report"), "rows"))
-        manifest = written if manifest is None else manifest.unionByName(written)
-    return manifest
+        written.append(t.spark.read.options(**sinks.CSV_READ_OPTIONS).schema(_counting_schema(df)).csv(path)
+                       .groupBy("course_id", "assignment_id").agg(F.count(F.lit(1)).alias("rows"))
+                       .select("course_id", "assignment_id", F.lit(name).alias("report"), "rows"))
+    counts = written[0]
+    for w in written[1:]:
+        counts = counts.unionByName(w)
+    # Every scope gets a manifest row per report, also when a report has no rows for it.
+    reviewed = current_reviews(t.peer_reviews).select("course_id", "assignment_id").distinct()
+    expected = reviewed.select("course_id", "assignment_id", F.explode(F.array(F.lit("assessments"), F.lit("overview")))
+                               .alias("report"))
+    if include_given_scores:
+        expected = expected.unionByName(t.submissions.select("course_id", "assignment_id").distinct()
+                                        .withColumn("report", F.lit("given_scores")))
+    expected = keep(expected)
+    return (expected.join(counts, ["course_id", "assignment_id", "report"], "full")
+            .select("course_id", "assignment_id", "report", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
 
 
 def _counting_schema(df: DataFrame):
