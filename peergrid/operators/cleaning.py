@@ -9,7 +9,7 @@ records collapse before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 REVIEW_COLUMNS = ["id", "course_id", "assignment_id", "review_seq", "user_id", "assessor_id",
@@ -21,11 +21,18 @@ STUDENT = "student"
 
 def latest_by(df: DataFrame, keys: list[str], order: list[str], cols: list[str] | None = None,
               smallest: bool = False) -> DataFrame:
-    """One row per key: the row with the greatest (or smallest) ``order``."""
+    """One row per key: the row with the greatest (or smallest) ``order``.
+
+    Written as ``row_number`` over a window partitioned by the key, so
+    only the columns a caller uses are read (an aggregate of a struct of
+    all columns would read every column), and groups are single entities
+    (a review, a roster entry), never large.
+    """
     cols = cols or df.columns
-    pick = F.min_by if smallest else F.max_by
-    row = pick(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order]))
-    return df.groupBy(*keys).agg(row.alias("_row")).select("_row.*")
+    ordering = [F.col(c).asc_nulls_last() if smallest else F.col(c).desc_nulls_last() for c in order]
+    w = Window.partitionBy(*keys).orderBy(*ordering)
+    return (df.select(*cols).withColumn("_rn", F.row_number().over(w))
+            .filter(F.col("_rn") == 1).drop("_rn"))
 
 
 def current_reviews(peer_reviews: DataFrame) -> DataFrame:
@@ -47,11 +54,10 @@ def is_completed(state_col: str = "workflow_state"):
 def first_roster_entries(users: DataFrame) -> DataFrame:
     """Per (course_id, id) the roster row with the smallest ``roster_seq``,
     any enrollment type, with ``entries`` = rows for that pair."""
-    cols = users.columns
-    row = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("roster_seq"))
-    return (users.groupBy("course_id", "id")
-            .agg(row.alias("_row"), F.count(F.lit(1)).alias("_entries"))
-            .select("_row.*", F.col("_entries").alias("entries")))
+    w = Window.partitionBy("course_id", "id")
+    first = latest_by(users.withColumn("entries", F.count(F.lit(1)).over(w)), ["course_id", "id"],
+                      ["roster_seq"], smallest=True)
+    return first
 
 
 def student_roster(users: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
          u.it.points AS raw, trim(u.it.points) AS tok
   FROM ra, (SELECT unnest(ra.data) AS it, generate_subscripts(ra.data, 1) AS pos) u)
 SELECT assessment_id, item_pos, criterion_id, raw,
-       CASE WHEN regexp_full_match(tok, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN CAST(tok AS DOUBLE) END AS points,
+       CASE WHEN regexp_full_match(tok, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(tok AS DOUBLE) END AS points,
        CASE WHEN regexp_full_match(tok, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN 'ok'
             WHEN tok = 'NaN' THEN 'nan' ELSE 'invalid' END AS points_status
 FROM items
