@@ -15,8 +15,9 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from peergrid.functions.text import csv_cell, double_text, json_string_array
+from peergrid.functions.text import csv_cell, double_text
 from peergrid.operators.cleaning import current_reviews
 from peergrid.operators.matching import assignment_rubrics
 from peergrid.plans import quality, reports
@@ -26,11 +27,17 @@ from peergrid.sources import sinks
 ROWS_PER_FILE = 1_000_000
 
 
-def _cells_with_position(t) -> DataFrame:
+def _headings(t) -> DataFrame:
+    """The heading table, kept in memory: it is small (rows per rubric
+    criterion) and several parts of one export read it."""
+    return reports.label_rubric_columns(t).persist()
+
+
+def _cells_with_position(t, headings: DataFrame) -> DataFrame:
     """Criterion cells of matched assessments with their heading position."""
     cells = reports.criterion_scores_report(t)
     rub = assignment_rubrics(t.assignments, t.rubrics).select("assignment_id", "rubric_id")
-    heads = (reports.label_rubric_columns(t).filter(F.col("kind") == "points")
+    heads = (headings.filter(F.col("kind") == "points")
              .select("rubric_id", "criterion_id", F.col("position").alias("_upos")))
     cells = cells.join(rub, "assignment_id", "left")
     unknown_pos = heads.groupBy("rubric_id", "criterion_id").agg(F.max("_upos").alias("_upos"))
@@ -39,15 +46,16 @@ def _cells_with_position(t) -> DataFrame:
             .filter(F.col("position").isNotNull()))
 
 
-def _max_position(t) -> int:
+def _max_position(headings: DataFrame) -> int:
     # Metadata only: the widest heading list over all rubrics.
-    m = reports.label_rubric_columns(t).agg(F.max("position")).first()[0]
+    m = headings.agg(F.max("position")).first()[0]
     return int(m or 0)
 
 
 def _pivot(t, value: str, prefix: str) -> DataFrame:
-    width = _max_position(t)
-    cells = _cells_with_position(t)
+    headings = _headings(t)
+    width = _max_position(headings)
+    cells = _cells_with_position(t, headings)
     wide = (cells.groupBy("course_id", "assignment_id", "review_id", "assessment_id")
             .pivot("position", list(range(1, width + 1))).agg(F.first(value)))
     return wide.select("course_id", "assignment_id", "review_id", "assessment_id",
@@ -89,8 +97,9 @@ def _manifest(lines: DataFrame) -> DataFrame:
 def assessments_wide_lines(t, include_comments: bool = True) -> tuple[DataFrame, DataFrame]:
     """CSV lines of the wide assessments report: (data lines, heading line per scope)."""
     base = reports.assessments_report(t)
-    width = _max_position(t)
-    cells = _cells_with_position(t).select("review_id", "assessment_id", "position", "points", "comment")
+    headings = _headings(t)
+    width = _max_position(headings)
+    cells = _cells_with_position(t, headings).select("review_id", "assessment_id", "position", "points", "comment")
     packed = cells.groupBy("review_id", "assessment_id").agg(
         F.map_from_entries(F.collect_list(F.struct("position", F.struct("points", "comment")))).alias("_m"))
     order = current_reviews(t.peer_reviews).select(F.col("id").alias("review_id"), "review_seq")
@@ -99,7 +108,7 @@ def assessments_wide_lines(t, include_comments: bool = True) -> tuple[DataFrame,
         sc = review_submission_comments(t).select("review_id", "comments_json")
         rows = rows.join(sc, "review_id", "left")
     positions = F.sequence(F.lit(1), F.lit(max(width, 1)))
-    n_heads = reports.label_rubric_columns(t).filter(F.col("kind") == "points").groupBy("rubric_id").agg(
+    n_heads = headings.filter(F.col("kind") == "points").groupBy("rubric_id").agg(
         F.max("position").alias("_w"))
     rub = assignment_rubrics(t.assignments, t.rubrics).select("assignment_id", "rubric_id").join(
         n_heads, "rubric_id", "left")
@@ -118,11 +127,10 @@ def assessments_wide_lines(t, include_comments: bool = True) -> tuple[DataFrame,
         score_cells.append(cell_list("comment", lambda x: x))
     tail = [csv_cell(F.col("comments_json"))] if include_comments else []
     line = F.concat_ws(",", *data_cells, *[F.when(scored & (F.col("_w") > 0), c) for c in score_cells], *tail)
-    data = rows.select("course_id", "assignment_id", "review_id", line.alias("line"),
+    data = rows.select("course_id", "assignment_id", F.col("review_id").alias("_key"), line.alias("line"),
                        F.col("review_seq").alias("_order"),
                        F.struct(F.coalesce("assessment_id", F.lit(-1)).cast("long").alias("t")).alias("_tie"))
-    heads = reports.label_rubric_columns(t)
-    head_map = heads.groupBy("rubric_id").agg(
+    head_map = headings.groupBy("rubric_id").agg(
         F.map_from_entries(F.collect_list(F.struct(F.concat(F.col("kind"), F.lit(":"), F.col("position").cast("string")),
                                                    F.col("heading")))).alias("_h"),
         F.max(F.when(F.col("kind") == "points", F.col("position"))).alias("_hw"))
@@ -140,24 +148,24 @@ def assessments_wide_lines(t, include_comments: bool = True) -> tuple[DataFrame,
     head_tail = [F.lit("Submission Comments")] if include_comments else []
     has_scores = F.col("rubric_id").isNotNull() & (hw > 0)
     head_line = F.concat_ws(",", *head_cells, *[F.when(has_scores, c) for c in head_score], *head_tail)
-    header = scopes.select("course_id", "assignment_id", F.lit(None).cast("long").alias("review_id"),
+    header = scopes.select("course_id", "assignment_id", F.lit(None).cast("long").alias("_key"),
                            head_line.alias("line"), F.lit(-1).cast("long").alias("_order"),
                            F.struct(F.lit(-1).cast("long").alias("t")).alias("_tie"))
     return data, header
 
 
-def _with_headers(data: DataFrame, header: DataFrame, key: str) -> DataFrame:
-    parted = _parts(data, key)
-    counts = parted.select("course_id", "assignment_id", "part").distinct()
-    heads = header.drop("part").join(counts, ["course_id", "assignment_id"])
-    return parted.drop("_nparts").unionByName(heads)
+def _with_headers(data: DataFrame, header: DataFrame) -> DataFrame:
+    """Data lines split into parts, plus the heading line once per part."""
+    parted = _parts(data, "_key")
+    parts = parted.select("course_id", "assignment_id", "part").distinct()
+    return parted.drop("_nparts").unionByName(header.join(parts, ["course_id", "assignment_id"]))
 
 
 def assessments_wide_csv_export(t, out_dir: str, include_comments: bool = True) -> DataFrame:
     """Write the wide assessments report per assignment; return a manifest
     of (course_id, assignment_id, rows, header)."""
     data, header = assessments_wide_lines(t, include_comments)
-    lines = _with_headers(data, header, "review_id")
+    lines = _with_headers(data, header)
     _write_lines(lines, out_dir)
     return _manifest(lines)
 
@@ -175,13 +183,13 @@ def overview_wide_lines(t) -> tuple[DataFrame, DataFrame]:
     line = F.concat_ws(",", csv_cell(F.col("user_id").cast("string")), csv_cell(F.col("name")),
                        F.col("num_assigned").cast("string"), F.col("num_completed").cast("string"),
                        F.when(F.col("_n") > 0, scores))
-    data = rows.select("course_id", "assignment_id", F.col("user_id").alias("review_id"), line.alias("line"),
+    data = rows.select("course_id", "assignment_id", F.col("user_id").alias("_key"), line.alias("line"),
                        F.col("roster_seq").alias("_order"), F.struct(F.col("user_id").alias("t")).alias("_tie"))
     heads = F.array_join(F.transform(F.filter(slots, lambda i: i <= F.col("_n")),
                                      lambda i: F.concat(F.lit("Review: "), i.cast("string"))), ",")
     head_line = F.concat_ws(",", F.lit("user_id,Name,Num Assigned Peer Reviews,Num Completed Peer Reviews"),
                             F.when(F.col("_n") > 0, heads))
-    header = order.select("course_id", "assignment_id", F.lit(None).cast("long").alias("review_id"),
+    header = order.select("course_id", "assignment_id", F.lit(None).cast("long").alias("_key"),
                           head_line.alias("line"), F.lit(-1).cast("long").alias("_order"),
                           F.struct(F.lit(-1).cast("long").alias("t")).alias("_tie"))
     return data, header
@@ -190,12 +198,14 @@ def overview_wide_lines(t) -> tuple[DataFrame, DataFrame]:
 def overview_wide_csv_export(t, out_dir: str) -> DataFrame:
     """Write the wide overview (``Review: 1`` .. ``Review: n``) per assignment."""
     data, header = overview_wide_lines(t)
-    lines = _with_headers(data, header, "review_id")
+    lines = _with_headers(data, header)
     _write_lines(lines, out_dir)
     return _manifest(lines)
 
 
-EXPORT_SCHEMA = "course_id bigint, assignment_id bigint, review_id bigint, assessor_id bigint, user_id bigint, comments_json string"
+EXPORT_SCHEMA = StructType([StructField(c, LongType()) for c in ("review_id", "assessor_id", "user_id")]
+                           + [StructField("comments_json", StringType()), StructField("course_id", LongType()),
+                              StructField("assignment_id", LongType())])
 
 
 def export_report_csv(t, out_dir: str) -> DataFrame:
@@ -203,16 +213,10 @@ def export_report_csv(t, out_dir: str) -> DataFrame:
     assignment, then read it back (the returned rows equal the input)."""
     rows = review_submission_comments(t).drop("comments")
     sinks.write_report_csv(rows, out_dir)
-    back = sinks.read_report_csv(t.spark, out_dir, _schema(t, EXPORT_SCHEMA))
+    back = sinks.read_report_csv(t.spark, out_dir, EXPORT_SCHEMA)
     return back.select("course_id", "assignment_id", "review_id", "assessor_id", "user_id", "comments_json")
 
 
-def _schema(t, ddl: str):
-    from pyspark.sql.types import StructType
-
-    return StructType.fromDDL(ddl)
-
-
 def run_stamp(now: _dt.datetime | None = None) -> str:
     """Folder name of one report run, e.g. ``2026-03-01 14 05 09`` (UTC)."""
     now = now or _dt.datetime.now(_dt.timezone.utc)
@@ -268,8 +272,7 @@ def build_reports(t, out_dir: str, include_comments: bool = True, include_given_
             .select("course_id", "assignment_id", "report", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
 
 
-def _counting_schema(df: DataFrame):
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-
+def _counting_schema(df: DataFrame) -> StructType:
+    """Every column as text, the scope columns as ids: enough to count rows."""
     cols = [StructField(c, StringType()) for c in df.columns if c not in sinks.SCOPE]
     return StructType(cols + [StructField("course_id", LongType()), StructField("assignment_id", LongType())])
