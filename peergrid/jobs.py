@@ -124,6 +124,7 @@ missing_review_assignments = on_files(workload.missing_review_assignments)
 unreviewed_submissions = on_files(workload.unreviewed_submissions)
 review_version_changes = on_files(workload.review_version_changes)
 approx_distinct_reviewers = on_files(workload.approx_distinct_reviewers)
+review_reminders = on_files(workload.review_reminders)
 
 # Scores.
 peer_score_stats_per_submission = on_files(scores.peer_score_stats_per_submission)
@@ -141,6 +142,7 @@ rubric_usage = on_files(scores.rubric_usage)
 assignment_dashboard = on_files(scores.assignment_dashboard)
 approx_score_quantiles = on_files(scores.approx_score_quantiles)
 calibrated_peer_grades = on_files(scores.calibrated_peer_grades)
+rubric_criterion_drift = on_files(scores.rubric_criterion_drift)
 
 # Predictive models.
 predict_staff_score = on_files(models.predict_staff_score)

@@ -269,3 +269,30 @@ def calibrated_peer_grades(t) -> DataFrame:
                                    F.col("assessor_id").alias("a"), F.col("total_score").alias("x"))
     return calibrate(obs, ["course_id", "assignment_id"]).select(
         "course_id", "assignment_id", "kind", "entity_id", "value", "n_obs")
+
+
+def rubric_criterion_drift(t) -> DataFrame:
+    """How each criterion of a shared rubric is scored in each assignment
+    that uses it, against the rubric-wide mean.
+
+    Uses the valid points (last entry per criterion) of assessments that
+    match a current review.  ``drift`` is the assignment's mean minus the
+    mean over all assignments of the rubric; ``drift_pct`` divides it by
+    the criterion's maximum.  Only rubrics of two or more assignments.
+    """
+    pairs = (review_rows(t, "inner").select("course_id", "assignment_id", "assessment_id", "rubric_id")
+             .dropDuplicates(["assignment_id", "assessment_id"]))
+    wins = (winning_items(assessment_items(distinct_assessments(t.rubric_assessments)))
+            .filter(F.col("points_status") == OK).select("assessment_id", "criterion_id", "points"))
+    crit = (rubric_criteria(t.rubrics).groupBy("rubric_id", "criterion_id")
+            .agg(F.min("criterion_pos").alias("criterion_pos"), F.min_by("points", "criterion_pos").alias("max_points")))
+    cells = pairs.join(wins, "assessment_id").join(crit, ["rubric_id", "criterion_id"])
+    per = cells.groupBy("rubric_id", "criterion_id", "criterion_pos", "max_points", "course_id", "assignment_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("points").alias("_s"))
+    overall = per.groupBy("rubric_id", "criterion_id").agg(
+        (F.sum("_s") / F.sum("n")).alias("rubric_mean"), F.count(F.lit(1)).alias("_k"))
+    drift = F.col("_s") / F.col("n") - F.col("rubric_mean")
+    return (per.join(overall.filter(F.col("_k") >= 2), ["rubric_id", "criterion_id"])
+            .select("rubric_id", "criterion_id", "criterion_pos", "course_id", "assignment_id", "n",
+                    (F.col("_s") / F.col("n")).alias("mean_points"), "rubric_mean", drift.alias("drift"),
+                    _ratio(drift, F.col("max_points")).alias("drift_pct")))

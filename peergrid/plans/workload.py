@@ -213,3 +213,32 @@ def approx_distinct_reviewers(t, rsd: float = 0.01) -> DataFrame:
     return pr.groupBy("course_id").agg(
         F.approx_count_distinct("assessor_id", rsd).alias("reviewers"),
         F.approx_count_distinct("user_id", rsd).alias("assessees"))
+
+
+def review_reminders(t, as_of=None) -> DataFrame:
+    """Per assessor and course: open reviews to remind them of.
+
+    Open means a current review not exactly ``completed``.  Lists how many
+    are open, over how many assignments, how many are already past their
+    assignment's due date at ``as_of`` (default: the export's snapshot
+    time), and the next due date still ahead.  Names are the roster's,
+    ``User Not Found`` for reviewers off the student roster.
+    """
+    from peergrid.operators.names import with_roster_name
+
+    if as_of is None:
+        as_of = t.peer_reviews.agg(F.max("updated_at")).first()[0]
+    elif isinstance(as_of, str):
+        as_of = _dt.datetime.fromisoformat(as_of)
+    now = F.lit(as_of).cast("timestamp")
+    due = t.assignments.select(F.col("id").alias("assignment_id"), "due_at")
+    open_reviews = (current_reviews(t.peer_reviews)
+                    .filter(~is_completed() & F.col("assessor_id").isNotNull())
+                    .join(due, "assignment_id", "left"))
+    per = open_reviews.groupBy("course_id", "assessor_id").agg(
+        F.count(F.lit(1)).alias("n_open"), F.count_distinct("assignment_id").alias("n_open_assignments"),
+        F.count_if(F.col("due_at") < now).alias("n_past_due"),
+        F.min(F.when(F.col("due_at") >= now, F.col("due_at"))).alias("next_due_at"))
+    named = with_roster_name(per, student_roster(t.users), "assessor_id", "name")
+    return named.select("course_id", "assessor_id", "name", "n_open", "n_open_assignments", "n_past_due",
+                        "next_due_at")
