@@ -29,8 +29,15 @@ ROWS_PER_FILE = 1_000_000
 
 def _headings(t) -> DataFrame:
     """The heading table, kept in memory: it is small (rows per rubric
-    criterion) and several parts of one export read it."""
-    return reports.label_rubric_columns(t).persist()
+    criterion) and several parts of one export read it.  Ids the rubric
+    lacks get a comment heading ``<id> comment`` for the wide report."""
+    labels = reports.label_rubric_columns(t)
+    sizes = t.rubrics.select(F.col("id").alias("rubric_id"), F.size(F.coalesce("data", F.array())).alias("_n"))
+    unknown_comments = (labels.filter(F.col("kind") == "points").join(sizes, "rubric_id")
+                        .filter(F.col("position") > F.col("_n"))
+                        .select("rubric_id", F.lit("comment").alias("kind"), "criterion_id", "position",
+                                F.concat(F.col("criterion_id"), F.lit(" comment")).alias("heading")))
+    return labels.unionByName(unknown_comments).persist()
 
 
 def _cells_with_position(t, headings: DataFrame) -> DataFrame:

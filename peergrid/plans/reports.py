@@ -175,9 +175,10 @@ def rubric_criteria_table(t) -> DataFrame:
 def label_rubric_columns(t) -> DataFrame:
     """Report headings of each rubric's total, criterion and comment columns.
 
-    Position 0 is the total; criteria follow in rubric order, then ids that
-    assessments use but the rubric lacks (sorted, headed by the raw id).
-    Headings of one kind that clash get `` [id]`` appended.
+    Position 0 is the total; criteria follow in rubric order (a points and a
+    comment heading each), then ids that assessments use but the rubric
+    lacks (sorted; one points heading, the raw id).  Headings of one kind
+    that clash get `` [id]`` appended.
     """
     rubrics = t.rubrics
     total = rubrics.select(F.col("id").alias("rubric_id"), F.lit("total").alias("kind"),
@@ -202,12 +203,8 @@ def label_rubric_columns(t) -> DataFrame:
     order = Window.partitionBy("rubric_id").orderBy("criterion_id")
     unknown = used.select("rubric_id", "criterion_id",
                           (F.col("_n") + F.row_number().over(order)).alias("position"))
-    unknown_rows = (unknown.select("rubric_id", F.lit("points").alias("kind"), "criterion_id",
-                                   "position", F.col("criterion_id").alias("heading"))
-                    .unionByName(unknown.select("rubric_id", F.lit("comment").alias("kind"),
-                                                "criterion_id", "position",
-                                                F.concat(F.col("criterion_id"), F.lit(" comment"))
-                                                .alias("heading"))))
+    unknown_rows = unknown.select("rubric_id", F.lit("points").alias("kind"), "criterion_id", "position",
+                                  F.col("criterion_id").alias("heading"))
     allrows = total.unionByName(points).unionByName(comments).unionByName(unknown_rows)
     clash = Window.partitionBy("rubric_id", "kind", "heading")
     return allrows.select(

@@ -23,9 +23,7 @@ rows AS (
   UNION ALL
   SELECT rubric_id, 'comment', criterion_id, position, coalesce(d, 'None') || ' comment' FROM crit
   UNION ALL
-  SELECT rubric_id, 'points', criterion_id, position, criterion_id FROM unk
-  UNION ALL
-  SELECT rubric_id, 'comment', criterion_id, position, criterion_id || ' comment' FROM unk)
+  SELECT rubric_id, 'points', criterion_id, position, criterion_id FROM unk)
 SELECT rubric_id, kind, criterion_id, CAST(position AS INTEGER) AS position,
        CASE WHEN count(*) OVER (PARTITION BY rubric_id, kind, heading) > 1
             THEN heading || ' [' || coalesce(criterion_id, 'None') || ']' ELSE heading END AS heading

@@ -42,7 +42,7 @@ def test_last_entry_wins_and_unknown_ids(spark):
     assert cells["_99"] == (None, "_99", 1.0, "ok", "odd")
     heads = {(r.kind, r.position): r.heading for r in reports.label_rubric_columns(t).collect()}
     assert heads[("points", 1)] == "Same (5.0) [_1]" and heads[("points", 2)] == "Same (5.0) [_2]"
-    assert heads[("points", 4)] == "_99" and heads[("comment", 4)] == "_99 comment"
+    assert heads[("points", 4)] == "_99" and ("comment", 4) not in heads
     mism = quality.score_total_mismatch(t).collect()
     assert [(r.assessment_id, r.item_sum) for r in mism] == [(9, 1.0)]
     unknown = [(r.rubric_id, r.criterion_id, r.n_items) for r in quality.unknown_criteria_usage(t).collect()]
