@@ -41,17 +41,21 @@ def _on_files_writing(plan: Callable[..., DataFrame], name: str) -> Callable[...
     return run
 
 
-def _ingest(plan: Callable[..., DataFrame], name: str, partition_by=None, extra=None):
-    """Bind an ingest plan: write its table, return the stored table."""
+def _ingest(summary: Callable[..., DataFrame], name: str, partition_by=None, stored=None, extra=None):
+    """Bind an ingest job: write the clean table ``<out_dir>/<name>.parquet``
+    (``stored`` rows, or the summary itself) and return the summary columns
+    read back from it.  Written under the export's table names, the folder
+    can be read again with ``Tables.read``."""
 
-    @functools.wraps(plan)
+    @functools.wraps(summary)
     def run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
         t = Tables.read(spark, base_dir)
-        target = out_dir or scratch_path(spark, name)
-        write_table(plan(t), f"{target}/{name}", partition_by)
+        target = out_dir or scratch_path(spark, "ingest")
+        table = f"{target}/{name}.parquet"
+        write_table((stored or summary)(t), table, partition_by)
         for sub, extra_plan in (extra or {}).items():
-            write_table(extra_plan(t), f"{target}/{sub}", None)
-        return spark.read.parquet(f"{target}/{name}").select(*plan(t).columns)
+            write_table(extra_plan(t), f"{target}/{sub}.parquet", None)
+        return spark.read.parquet(table).select(*summary(t).columns)
 
     return run
 
@@ -160,9 +164,10 @@ top_commenters_per_course = on_files(comments.top_commenters_per_course)
 approx_frequent_comments = on_files(comments.approx_frequent_comments)
 
 # Ingest (each writes its table and returns the stored rows).
-ingest_peer_reviews = _ingest(ingest.ingest_peer_reviews, "peer_reviews", ("course_id", "assignment_id"))
+ingest_peer_reviews = _ingest(ingest.ingest_peer_reviews, "peer_reviews", ("course_id", "assignment_id"),
+                              stored=ingest.current_review_table)
 ingest_rubric_assessments = _ingest(ingest.ingest_rubric_assessments, "rubric_assessments",
-                                    extra={"rubric_assessment_items": ingest.ingest_rubric_assessments_table})
+                                    stored=ingest.ingest_rubric_assessments_table)
 ingest_rubrics = _ingest(ingest.ingest_rubrics, "rubrics", extra={"rubric_criteria": ingest.rubric_criteria_rows})
 ingest_roster = _ingest(ingest.ingest_roster, "roster", ("course_id",))
 ingest_submissions = _ingest(ingest.ingest_submissions, "submissions", ("course_id", "assignment_id"))

@@ -18,13 +18,20 @@ from peergrid.operators.rubric_items import rubric_criteria
 def ingest_peer_reviews(t) -> DataFrame:
     """The current review table: one row per review id, latest record, with
     the number of distinct records seen for it."""
-    pr = t.peer_reviews
-    versions = pr.groupBy("id").agg(F.count_distinct("review_seq").alias("versions"))
-    return (current_reviews(pr).join(versions, "id")
+    return (current_review_table(t)
             .select("id", "course_id", "assignment_id", "review_seq", "user_id", "assessor_id", "asset_id",
                     "workflow_state", "updated_at", "versions"))
 
 
+def current_review_table(t) -> DataFrame:
+    """The stored current review table: every column of the current record
+    plus ``versions``; it reads back as a ``peer_reviews`` export whose
+    repeats are already resolved."""
+    pr = t.peer_reviews
+    versions = pr.groupBy("id").agg(F.count_distinct("review_seq").alias("versions"))
+    return current_reviews(pr).join(versions, "id")
+
+
 def ingest_rubric_assessments(t) -> DataFrame:
     """One row per assessment id; the item list is kept in entry order with
     raw points text, and counted."""
@@ -36,7 +43,9 @@ def ingest_rubric_assessments(t) -> DataFrame:
 
 
 def ingest_rubric_assessments_table(t) -> DataFrame:
-    """The stored assessment table: the summary plus the intact item list."""
+    """The stored assessment table: every column of the assessment with its
+    item list intact (raw points text, entry order), plus the counts; it
+    reads back as a ``rubric_assessments`` export without repeats."""
     a = distinct_assessments(t.rubric_assessments).select("id", "data", "artifact_type", "created_at")
     return ingest_rubric_assessments(t).join(a, "id")
 
