@@ -22,6 +22,7 @@ from peergrid.operators.cleaning import current_reviews
 from peergrid.operators.matching import assignment_rubrics
 from peergrid.plans import quality, reports
 from peergrid.plans.comments import review_submission_comments
+from peergrid.session import ensure_checkpoint_dir
 from peergrid.sources import sinks
 
 ROWS_PER_FILE = 1_000_000
@@ -230,43 +231,59 @@ def run_stamp(now: _dt.datetime | None = None) -> str:
     return now.strftime("%Y-%m-%d %H %M %S")
 
 
+GIVEN_SCORES_HEADINGS = {"user_id": "user_id", "name": "Name", "score": "Score",
+                         "grading_workflow_state": "GradingWorkflowState"}
+
+
 def build_reports(t, out_dir: str, include_comments: bool = True, include_given_scores: bool = True,
                   stamp: str | None = None) -> DataFrame:
     """Validate, build and write the report bundle of every scope.
 
     Scopes with an input error are skipped (their issues stay in
-    ``validate_inputs``); the others are written as header CSV under
-    ``<out_dir>/<run stamp>/<report>/course_id=../assignment_id=..``.  The
-    run fails if its folder already exists.  Returns the manifest:
+    ``validate_inputs``); the others are written under
+    ``<out_dir>/<run stamp>/<report>/course_id=../assignment_id=..``:
+
+    * ``assessments``: the wide assessments report with the rubric's own
+      headings (``State``, ``Assessor``, ``Total Score (45.0)``, criterion
+      points and, with ``include_comments``, criterion comments and the
+      submission comments as a JSON array);
+    * ``overview``: the wide overview with ``Review: 1`` .. ``Review: n``;
+    * ``given_scores`` (optional): ``user_id, Name, Score,
+      GradingWorkflowState`` per submission.
+
+    The run fails if its folder already exists.  Returns the manifest:
     (course_id, assignment_id, report, rows) for every scope written.
     """
     run_dir = f"{out_dir.rstrip('/')}/{stamp or run_stamp()}"
     if sinks.path_exists(t.spark, run_dir):
         raise FileExistsError(f"report run folder already exists: {run_dir}")
+    ensure_checkpoint_dir(t.spark)
     failing = (quality.validate_inputs(t).filter(F.col("severity") == quality.ERROR)
                .select("assignment_id").distinct())
 
     def keep(df: DataFrame) -> DataFrame:
         return df.join(failing, "assignment_id", "left_anti")
 
-    assessments = reports.assessments_report(t)
-    if include_comments:
-        comments = review_submission_comments(t).select("review_id", "comments_json")
-        assessments = assessments.join(comments, "review_id", "left")
-    bundle = {"assessments": keep(assessments), "overview": keep(reports.overview_report(t))}
+    counts = []
+    for name, (data, header) in (("assessments", assessments_wide_lines(t, include_comments)),
+                                 ("overview", overview_wide_lines(t))):
+        lines = _with_headers(keep(data), keep(header)).persist()
+        _write_lines(lines, f"{run_dir}/{name}")
+        counts.append(_manifest(lines).select("course_id", "assignment_id", F.lit(name).alias("report"), "rows")
+                      .checkpoint())
+        lines.unpersist()
     if include_given_scores:
-        bundle["given_scores"] = keep(reports.given_scores_report(t))
-    written = []
-    for name, df in bundle.items():
-        path = f"{run_dir}/{name}"
-        sinks.write_report_csv(df, path)
-        # Count what was written, per scope, from the written files.
-        written.append(t.spark.read.options(**sinks.CSV_READ_OPTIONS).schema(_counting_schema(df)).csv(path)
-                       .groupBy("course_id", "assignment_id").agg(F.count(F.lit(1)).alias("rows"))
-                       .select("course_id", "assignment_id", F.lit(name).alias("report"), "rows"))
-    counts = written[0]
-    for w in written[1:]:
-        counts = counts.unionByName(w)
+        given = keep(reports.given_scores_report(t)).persist()
+        sinks.write_report_csv(given.select("course_id", "assignment_id",
+                                            *[F.col(c).alias(h) for c, h in GIVEN_SCORES_HEADINGS.items()]),
+                               f"{run_dir}/given_scores")
+        counts.append(given.groupBy("course_id", "assignment_id").agg(F.count(F.lit(1)).alias("rows"))
+                      .select("course_id", "assignment_id", F.lit("given_scores").alias("report"), "rows")
+                      .checkpoint())
+        given.unpersist()
+    written = counts[0]
+    for c in counts[1:]:
+        written = written.unionByName(c)
     # Every scope gets a manifest row per report, also when a report has no rows for it.
     reviewed = current_reviews(t.peer_reviews).select("course_id", "assignment_id").distinct()
     expected = reviewed.select("course_id", "assignment_id", F.explode(F.array(F.lit("assessments"), F.lit("overview")))
@@ -275,11 +292,5 @@ def build_reports(t, out_dir: str, include_comments: bool = True, include_given_
         expected = expected.unionByName(t.submissions.select("course_id", "assignment_id").distinct()
                                         .withColumn("report", F.lit("given_scores")))
     expected = keep(expected)
-    return (expected.join(counts, ["course_id", "assignment_id", "report"], "full")
+    return (expected.join(written, ["course_id", "assignment_id", "report"], "full")
             .select("course_id", "assignment_id", "report", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
-
-
-def _counting_schema(df: DataFrame) -> StructType:
-    """Every column as text, the scope columns as ids: enough to count rows."""
-    cols = [StructField(c, StringType()) for c in df.columns if c not in sinks.SCOPE]
-    return StructType(cols + [StructField("course_id", LongType()), StructField("assignment_id", LongType())])
