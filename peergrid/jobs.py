@@ -84,6 +84,7 @@ count_reviews_by_assessor = on_files(reports.count_reviews_by_assessor)
 resolve_rubric = on_files(reports.resolve_rubric)
 rubric_criteria = on_files(reports.rubric_criteria_table)
 label_rubric_columns = on_files(reports.label_rubric_columns)
+resolve_user_names = on_files(reports.resolve_user_names)
 
 
 def select_scope(spark: SparkSession, base_dir: str, course_id: int | None = None,
@@ -102,6 +103,7 @@ def select_scope(spark: SparkSession, base_dir: str, course_id: int | None = Non
 # Data quality.
 validate_inputs = on_files(quality.validate_inputs)
 clean_points = on_files(quality.clean_points)
+explode_criterion_items = on_files(quality.explode_criterion_items)
 flag_invalid_points = on_files(quality.flag_invalid_points)
 orphan_assessments = on_files(quality.orphan_assessments)
 duplicate_assessments = on_files(quality.duplicate_assessments)

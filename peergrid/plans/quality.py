@@ -192,3 +192,11 @@ def courses_without_peer_reviews(t) -> DataFrame:
             .join(n_assign, "course_id", "left").join(n_students, "course_id", "left")
             .select("course_id", "name", F.coalesce("n_assignments", F.lit(0)).cast("long").alias("n_assignments"),
                     F.coalesce("n_students", F.lit(0)).cast("long").alias("n_students")))
+
+
+def explode_criterion_items(t) -> DataFrame:
+    """One value per (assessment, criterion id): the last entry wins, even
+    when it is NULL or invalid; ``item_pos`` is that entry's position."""
+    wins = winning_items(assessment_items(distinct_assessments(t.rubric_assessments)))
+    return wins.select("assessment_id", "rubric_id", "criterion_id", "item_pos", "raw", "points", "points_status",
+                       "comment")

@@ -237,3 +237,12 @@ def select_scope(t, course_id: int, assignment_id: int) -> DataFrame:
                     F.coalesce("n_students", F.lit(0)).cast("long").alias("n_students"),
                     F.coalesce("n_reviews", F.lit(0)).cast("long").alias("n_reviews"),
                     F.coalesce("n_completed", F.lit(0)).cast("long").alias("n_completed")))
+
+
+def resolve_user_names(t) -> DataFrame:
+    """Each current review with its assessor's and assessee's roster names
+    in the review's course (``User Not Found`` off the student roster)."""
+    reviews = current_reviews(t.peer_reviews).withColumnRenamed("id", "review_id")
+    roster = student_roster(t.users)
+    named = with_roster_name(with_roster_name(reviews, roster, "assessor_id", "assessor"), roster, "user_id", "assessee")
+    return named.select("course_id", "assignment_id", "review_id", "assessor_id", "user_id", "assessor", "assessee")
