@@ -28,24 +28,28 @@ CHANGE_SCHEMA = StructType([StructField("id", LongType())] + STATE_SCHEMA.fields
                            + [StructField("sign", LongType())])
 
 COLUMNS = [f.name for f in STATE_SCHEMA.fields]
+CHANGE_NAMES = [f.name for f in CHANGE_SCHEMA.fields]
 
 
 def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.sort_values(["updated_at", "review_seq"], kind="stable").iloc[-1]
+    # Plain loops over numpy columns: a group is one review id with a few
+    # records, where pandas indexing would cost more than the work.
+    best = None
+    for pdf in batches:
+        stamps, seqs = pdf["updated_at"].to_numpy(), pdf["review_seq"].to_numpy()
+        for i in range(len(seqs)):
+            k = (pd.Timestamp(stamps[i]), int(seqs[i]))
+            if best is None or k > best[0]:
+                best = (k, pdf, i)
+    new_key, pdf, i = best
     old = state.get if state.exists else None
-    new_key = (pd.Timestamp(newest["updated_at"]), int(newest["review_seq"]))
-    if old is not None:
-        old_key = (pd.Timestamp(old[0]), int(old[1]))
-        if new_key <= old_key:
-            return
-    image = tuple(None if pd.isna(newest[c]) else newest[c] for c in COLUMNS)
-    out = []
-    if old is not None:
-        out.append((key[0], *old, -1))
-    out.append((key[0], *image, 1))
+    if old is not None and new_key <= (pd.Timestamp(old[0]), int(old[1])):
+        return
+    image = (new_key[0].to_pydatetime(), new_key[1],
+             *(None if pd.isna(v) else v for v in (pdf[c].iat[i] for c in COLUMNS[2:])))
+    out = [(key[0], *image, 1)] if old is None else [(key[0], *old, -1), (key[0], *image, 1)]
     state.update(image)
-    yield pd.DataFrame(out, columns=[f.name for f in CHANGE_SCHEMA.fields])
+    yield pd.DataFrame(out, columns=CHANGE_NAMES)
 
 
 def review_changes(records: DataFrame) -> DataFrame:
