@@ -18,10 +18,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def value_histogram(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per group and distinct value: ``_x`` the value, ``_c`` its count."""
+    return df.groupBy(*keys, F.col(value).alias("_x")).agg(F.count(F.lit(1)).alias("_c"))
+
+
 def pairwise_abs_gaps(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per group: ``n`` values, ``n_pairs`` = n(n-1)/2 and ``abs_sum``, the
     sum of |x_i - x_j| over unordered pairs."""
-    hist = df.groupBy(*keys, F.col(value).alias("_x")).agg(F.count(F.lit(1)).alias("_c"))
+    return gaps_from_histogram(value_histogram(df, keys, value), keys)
+
+
+def gaps_from_histogram(hist: DataFrame, keys: list[str]) -> DataFrame:
+    """``pairwise_abs_gaps`` from a histogram (``_x``, ``_c`` per group),
+    so a coarser grouping can reuse a finer one's histogram."""
     w_all = Window.partitionBy(*keys)
     w_before = w_all.orderBy("_x").rowsBetween(Window.unboundedPreceding, -1)
     ranked = (hist.withColumn("_n", F.sum("_c").over(w_all))

@@ -26,11 +26,14 @@ POS_INF = float("inf")
 
 
 def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, out: str,
-                   accuracy: int = 10_000) -> DataFrame:
+                   accuracy: int = 10_000, settle: bool = True) -> DataFrame:
     """Per group, the k-th smallest non-null ``value`` with k = max(1, ceil(q * n)).
 
     With q = 0.5 this is the lower median (the lower middle value for an
-    even count).  Groups with no value give no row.
+    even count).  Groups with no value give no row.  With ``settle`` the
+    per-group answers are computed once (kept in memory) and the fallback
+    branch joins the plan only if some bracket missed; otherwise the
+    fallback stays in the lazy plan.
     """
     margin = 3.0 / accuracy
     vals = df.select(*keys, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
@@ -49,6 +52,17 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, out: st
     w = Window.partitionBy(*keys).orderBy("_y").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     found = (folded.withColumn("_cum", F.sum("_c").over(w)).filter(F.col("_cum") >= F.col("_k"))
              .groupBy(*keys).agg(F.min("_y").alias(out)))
+    if not settle:
+        return _with_fallback(found, vals, stats, keys, out)
+    # One row per group: keep it, and add the fallback plan only when a
+    # bracket actually missed (checked on the kept rows).
+    found = found.persist()
+    if found.filter(F.col(out).isin(NEG_INF, POS_INF)).isEmpty():
+        return found
+    return _with_fallback(found, vals, stats, keys, out)
+
+
+def _with_fallback(found: DataFrame, vals: DataFrame, stats: DataFrame, keys: list[str], out: str) -> DataFrame:
     good = found.filter(~F.col(out).isin(NEG_INF, POS_INF))
     missed = found.filter(F.col(out).isin(NEG_INF, POS_INF)).select(*keys)
     rank_w = Window.partitionBy(*keys).orderBy("_x")

@@ -16,7 +16,7 @@ from peergrid.operators.cleaning import (
     current_reviews, distinct_assessments, is_completed, student_roster,
 )
 from peergrid.operators.matching import assignment_rubrics, matched_scores, review_rows
-from peergrid.operators.pairs import pairwise_abs_gaps
+from peergrid.operators.pairs import gaps_from_histogram, value_histogram
 from peergrid.operators.rubric_items import assessment_items, rubric_criteria, winning_items
 
 
@@ -136,8 +136,10 @@ def reviewer_agreement_by_assignment(t) -> DataFrame:
     """
     obs = matched_scores(t).select("course_id", "assignment_id", "asset_id", "assessor_id", "total_score",
                                    "points_possible")
-    allp = pairwise_abs_gaps(obs, ["asset_id"], "total_score")
-    same = (pairwise_abs_gaps(obs, ["asset_id", "assessor_id"], "total_score")
+    by_assessor = value_histogram(obs, ["asset_id", "assessor_id"], "total_score")
+    by_submission = by_assessor.groupBy("asset_id", "_x").agg(F.sum("_c").alias("_c"))
+    allp = gaps_from_histogram(by_submission, ["asset_id"])
+    same = (gaps_from_histogram(by_assessor, ["asset_id", "assessor_id"])
             .groupBy("asset_id").agg(F.sum("n_pairs").alias("_sp"), F.sum("abs_sum").alias("_ss")))
     meta = obs.groupBy("asset_id").agg(F.min("course_id").alias("course_id"),
                                        F.min("assignment_id").alias("assignment_id"),
