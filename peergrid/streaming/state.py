@@ -6,55 +6,96 @@ record with the latest (updated_at, review_seq) in the state store and
 emits, whenever the current record changes, the old image with sign -1
 and the new image with sign +1.  Downstream aggregates add up signs, so a
 count is moved, not duplicated, when a review changes.
+
+State is keyed by a block of ``BLOCK`` consecutive review ids rather than
+by a single id: one call of the pandas function then handles every review
+of the block that arrived in the micro-batch, which spreads the fixed cost
+of a call over many reviews.  A block never holds more than ``BLOCK`` ids,
+so its state stays small however large the export grows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
+
+BLOCK = 256
 
-STATE_SCHEMA = StructType([
-    StructField("updated_at", TimestampType()), StructField("review_seq", LongType()),
-    StructField("course_id", LongType()), StructField("assignment_id", LongType()),
-    StructField("user_id", LongType()), StructField("assessor_id", LongType()),
-    StructField("asset_id", LongType()), StructField("workflow_state", StringType()),
-])
+IMAGE_FIELDS = [
+    StructField("id", LongType()), StructField("updated_at", TimestampType()),
+    StructField("review_seq", LongType()), StructField("course_id", LongType()),
+    StructField("assignment_id", LongType()), StructField("user_id", LongType()),
+    StructField("assessor_id", LongType()), StructField("asset_id", LongType()),
+    StructField("workflow_state", StringType()),
+]
+COLUMNS = [f.name for f in IMAGE_FIELDS]
 
-CHANGE_SCHEMA = StructType([StructField("id", LongType())] + STATE_SCHEMA.fields
-                           + [StructField("sign", LongType())])
+# The state of a block: one array per image column, aligned by position.
+STATE_SCHEMA = StructType([StructField(f.name, ArrayType(f.dataType)) for f in IMAGE_FIELDS])
 
-COLUMNS = [f.name for f in STATE_SCHEMA.fields]
+CHANGE_SCHEMA = StructType(IMAGE_FIELDS + [StructField("sign", LongType())])
 CHANGE_NAMES = [f.name for f in CHANGE_SCHEMA.fields]
 
+_NULLABLE_LONGS = ["course_id", "assignment_id", "user_id", "assessor_id", "asset_id"]
+
+
+def _frame(columns: dict) -> pd.DataFrame:
+    df = pd.DataFrame(columns, columns=COLUMNS)
+    df["updated_at"] = pd.to_datetime(df["updated_at"])
+    for c in ["id", "review_seq", *_NULLABLE_LONGS]:
+        df[c] = df[c].astype("Int64")
+    return df
+
+
+def _newest_per_id(rows: pd.DataFrame) -> pd.DataFrame:
+    return (rows.sort_values(["id", "updated_at", "review_seq"], kind="stable")
+            .drop_duplicates("id", keep="last"))
+
 
 def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # Plain loops over numpy columns: a group is one review id with a few
-    # records, where pandas indexing would cost more than the work.
-    best = None
-    for pdf in batches:
-        stamps, seqs = pdf["updated_at"].to_numpy(), pdf["review_seq"].to_numpy()
-        for i in range(len(seqs)):
-            k = (pd.Timestamp(stamps[i]), int(seqs[i]))
-            if best is None or k > best[0]:
-                best = (k, pdf, i)
-    new_key, pdf, i = best
-    old = state.get if state.exists else None
-    if old is not None and new_key <= (pd.Timestamp(old[0]), int(old[1])):
+    arrived = _newest_per_id(_frame(pd.concat(list(batches), ignore_index=True)[COLUMNS]))
+    if state.exists:
+        held = _frame({c: list(v) for c, v in zip(COLUMNS, state.get)})
+    else:
+        held = _frame({c: [] for c in COLUMNS})
+    both = arrived.merge(held, on="id", how="left", suffixes=("", "_old"), indicator=True)
+    seen = (both["_merge"] == "both").to_numpy(dtype=bool)
+    later = _flag(both["updated_at"] > both["updated_at_old"])
+    tie = _flag(both["updated_at"] == both["updated_at_old"]) & _flag(both["review_seq"] > both["review_seq_old"])
+    newer = ~seen | later | tie
+    changed = both[newer]
+    if changed.empty:
         return
-    image = (new_key[0].to_pydatetime(), new_key[1],
-             *(None if pd.isna(v) else v for v in (pdf[c].iat[i] for c in COLUMNS[2:])))
-    out = [(key[0], *image, 1)] if old is None else [(key[0], *old, -1), (key[0], *image, 1)]
-    state.update(image)
-    yield pd.DataFrame(out, columns=CHANGE_NAMES)
+    new_images = changed[COLUMNS]
+    old_images = changed[seen[newer]][["id"] + [f"{c}_old" for c in COLUMNS[1:]]]
+    old_images.columns = COLUMNS
+    kept = held[~held["id"].isin(new_images["id"])]
+    current = pd.concat([kept, new_images], ignore_index=True)
+    state.update(tuple(_column_list(current[c]) for c in COLUMNS))
+    out = pd.concat([old_images.assign(sign=-1), new_images.assign(sign=1)], ignore_index=True)
+    yield out[CHANGE_NAMES]
+
+
+def _flag(s: pd.Series) -> np.ndarray:
+    return s.fillna(False).to_numpy(dtype=bool)
+
+
+def _column_list(s: pd.Series) -> list:
+    if s.dtype.kind == "M":
+        return [None if pd.isna(v) else v.to_pydatetime() for v in s]
+    return [None if pd.isna(v) else (int(v) if isinstance(v, (np.integer, int)) else v) for v in s]
 
 
 def review_changes(records: DataFrame) -> DataFrame:
     """The signed change feed of current review records (streaming)."""
-    return (records.select("id", *COLUMNS)
-            .groupBy("id")
+    return (records.select(*COLUMNS)
+            .withColumn("_block", F.floor(F.col("id") / F.lit(BLOCK)))
+            .groupBy("_block")
             .applyInPandasWithState(_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.NoTimeout))
