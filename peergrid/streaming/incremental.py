@@ -3,8 +3,9 @@
 Layout: each export lands under ``<incoming>/<table>/batch=<k>/`` (k = 0,
 1, ...).  ``refresh`` applies every landed batch not yet applied, in order:
 
-1. the inputs are all batches up to k (partition pruning on ``batch``),
-   so current-review and repeat rules see every record so far;
+1. batch k's review records are merged into the stored current review
+   table (upsert by id, latest ``updated_at`` wins); the other inputs are
+   all batches up to k (partition pruning on ``batch``);
 2. the scopes touched by batch k are found: assignments with new review
    records, assignments whose rubric got new assessments, assignments of
    courses with new roster rows (everything when a reference table such as
@@ -90,11 +91,35 @@ def touched_assignments(spark: SparkSession, incoming: str, t: Tables, k: int) -
     return by_review.unionByName(by_rubric).unionByName(by_course).filter(F.col("assignment_id").isNotNull()).distinct()
 
 
+def upsert_current_reviews(spark: SparkSession, incoming: str, state_dir: str, k: int,
+                           touched: DataFrame) -> DataFrame:
+    """Merge batch ``k``'s review records into the stored current review
+    table (latest ``updated_at`` per id wins) and return the current
+    reviews of the touched assignments.
+
+    The table is partitioned by course and assignment (a review keeps
+    both across versions), so only touched partitions are read and
+    replaced.  The merged rows are checkpointed before the write, so the
+    job never overwrites the files it reads; applying a batch twice gives
+    the same table.
+    """
+    table = f"{state_dir}/current_reviews"
+    arrived = _batch_rows(spark, incoming, "peer_reviews", k)
+    if path_exists(spark, table):
+        held = spark.read.schema(SCHEMAS["peer_reviews"]).parquet(table).join(touched, "assignment_id", "left_semi")
+        arrived = held.unionByName(arrived)
+    merged = current_reviews(arrived).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("course_id", "assignment_id").parquet(table))
+    return merged
+
+
 def apply_batch(spark: SparkSession, incoming: str, state_dir: str, k: int) -> None:
     """Recompute the touched scopes of batch ``k`` and mark it applied."""
     t = _inputs_upto(spark, incoming, k)
     touched = touched_assignments(spark, incoming, t, k).checkpoint()
-    scoped = t.replace(peer_reviews=t.peer_reviews.join(touched, "assignment_id", "left_semi"))
+    current = upsert_current_reviews(spark, incoming, state_dir, k, touched)
+    scoped = t.replace(peer_reviews=current)
     for name, plan in REPORTS.items():
         (plan(scoped).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("course_id", "assignment_id").parquet(f"{state_dir}/reports/{name}"))
