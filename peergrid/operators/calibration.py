@@ -30,9 +30,15 @@ MAX_TASK_OBS = 2_000_000
 SUBMISSION, ASSESSOR = "submission", "assessor"
 
 
-def _solve_component(s: np.ndarray, a: np.ndarray, x: np.ndarray, tol: float = 1e-14, max_iter: int | None = None):
-    """Least-squares t (per submission) and b (per assessor), biases summing
-    to zero.  Returns (s_ids, t, s_counts, a_ids, b, a_counts)."""
+def _solve_component(s: np.ndarray, a: np.ndarray, x: np.ndarray, comp: np.ndarray | None = None,
+                     tol: float = 1e-13, max_iter: int | None = None):
+    """Least-squares t (per submission) and b (per assessor), the biases of
+    each connected component (``comp`` per observation; one component when
+    absent) summing to zero.  Returns (s_ids, t, s_counts, a_ids, b, a_counts).
+
+    Preconditioned conjugate gradients on the normal equations; the system
+    is block diagonal over components, so several components are solved
+    together."""
     s_ids, si = np.unique(s, return_inverse=True)
     a_ids, ai = np.unique(a, return_inverse=True)
     ns, na = len(s_ids), len(a_ids)
@@ -66,8 +72,16 @@ def _solve_component(s: np.ndarray, a: np.ndarray, x: np.ndarray, tol: float = 1
         p = z + (rz_new / rz) * p
         rz = rz_new
     t, b = y[:ns], y[ns:]
-    shift = b.mean() if na else 0.0
-    return s_ids, t + shift, cs, a_ids, b - shift, ca
+    if comp is None:
+        comp = np.zeros(len(s), dtype=np.int64)
+    c_ids, ci = np.unique(comp, return_inverse=True)
+    s_comp = np.zeros(ns, dtype=np.int64)
+    s_comp[si] = ci
+    a_comp = np.zeros(na, dtype=np.int64)
+    a_comp[ai] = ci
+    per = np.bincount(a_comp, minlength=len(c_ids))
+    shift = np.bincount(a_comp, b, len(c_ids)) / np.maximum(per, 1)
+    return s_ids, t + shift[s_comp], cs, a_ids, b - shift[a_comp], ca
 
 
 OUT_FIELDS = [StructField("kind", StringType()), StructField("entity_id", LongType()),
@@ -80,7 +94,7 @@ def _in_task(keys_schema: list[StructField]):
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         s_ids, t, cs, a_ids, b, ca = _solve_component(pdf["s"].to_numpy(), pdf["a"].to_numpy(),
-                                                      pdf["x"].to_numpy(dtype=float))
+                                                      pdf["x"].to_numpy(dtype=float), pdf["component"].to_numpy())
         first = {k: pdf[k].iloc[0] for k in key_names}
         out = pd.concat([
             pd.DataFrame({"kind": SUBMISSION, "entity_id": s_ids, "value": t, "n_obs": cs.astype("int64")}),
@@ -134,14 +148,24 @@ def calibrate(obs: DataFrame, keys: list[str], max_task_obs: int = MAX_TASK_OBS)
     labels = comp.select(*keys, F.col("node").alias("_n"), "component")
     labelled = (obs.withColumn("_n", node_s).join(labels, keys + ["_n"])
                 .select(*keys, "component", "s", "a", "x"))
-    sizes = labelled.groupBy(*keys, "component").agg(F.count(F.lit(1)).alias("_size"))
-    sized = labelled.join(sizes, keys + ["component"])
-    small = sized.filter(F.col("_size") <= max_task_obs).drop("_size")
-    large = sized.filter(F.col("_size") > max_task_obs).drop("_size")
-    key_fields = [f for f in small.schema.fields if f.name in keys + ["component"]]
+    # A task solves a whole group (all components of it) when the group is
+    # within the bound, else one component; components beyond the bound are
+    # solved on DataFrames.
+    group_size = labelled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_gsize"))
+    comp_size = labelled.groupBy(*keys, "component").agg(F.count(F.lit(1)).alias("_csize"))
+    sized = labelled.join(group_size, keys).join(comp_size, keys + ["component"])
+    unit = F.when(F.col("_gsize") <= max_task_obs, F.lit(-1)).otherwise(F.col("component"))
+    small = (sized.filter(F.col("_csize") <= max_task_obs).withColumn("_unit", unit)
+             .drop("_gsize", "_csize"))
+    large = sized.filter(F.col("_csize") > max_task_obs).drop("_gsize", "_csize")
+    key_fields = [f for f in small.schema.fields if f.name in keys]
     schema, solve = _in_task(key_fields)
-    solved = small.groupBy(*keys, "component").applyInPandas(solve, schema)
+    # Spread units over the configured number of tasks (adaptive execution
+    # would otherwise pack these small but CPU-heavy groups into one task).
+    n_tasks = int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    solved = (small.repartition(n_tasks, *keys, "_unit")
+              .groupBy(*keys, "_unit").applyInPandas(solve, schema))
     out = solved
     if not large.isEmpty():
-        out = out.unionByName(_distributed(large, keys))
-    return out.drop("component")
+        out = out.unionByName(_distributed(large, keys).drop("component"))
+    return out
