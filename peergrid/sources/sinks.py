@@ -52,10 +52,18 @@ def render_arrays(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def rebalanced(df: DataFrame, partition_by) -> DataFrame:
+    """Group rows of one output folder into few tasks before a partitioned
+    write.  The REBALANCE hint lets adaptive execution merge small folders'
+    rows into one file and split an oversized folder over several tasks,
+    instead of every task writing a small file into every folder."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] | None = SCOPE,
                 fmt: str = "parquet") -> None:
     """Write a table once; fails if ``path`` already exists."""
-    w = df.write.mode("errorifexists").format(fmt)
+    w = rebalanced(df, partition_by).write.mode("errorifexists").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
@@ -66,7 +74,7 @@ def write_report_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] | N
 
     Arrays are rendered as JSON arrays.  Fails if ``path`` exists.
     """
-    w = render_arrays(df).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
+    w = rebalanced(render_arrays(df), partition_by).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)

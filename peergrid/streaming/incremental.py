@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from peergrid.operators.cleaning import current_reviews
 from peergrid.plans import reports
 from peergrid.sources.schemas import SCHEMAS
-from peergrid.sources.sinks import path_exists
+from peergrid.sources.sinks import SCOPE, path_exists, rebalanced
 from peergrid.sources.tables import Tables
 
 REPORTS = {
@@ -109,7 +109,7 @@ def upsert_current_reviews(spark: SparkSession, incoming: str, state_dir: str, k
         held = spark.read.schema(SCHEMAS["peer_reviews"]).parquet(table).join(touched, "assignment_id", "left_semi")
         arrived = held.unionByName(arrived)
     merged = current_reviews(arrived).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(merged, SCOPE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("course_id", "assignment_id").parquet(table))
     return merged
 
@@ -121,7 +121,7 @@ def apply_batch(spark: SparkSession, incoming: str, state_dir: str, k: int) -> N
     current = upsert_current_reviews(spark, incoming, state_dir, k, touched)
     scoped = t.replace(peer_reviews=current)
     for name, plan in REPORTS.items():
-        (plan(scoped).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rebalanced(plan(scoped), SCOPE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("course_id", "assignment_id").parquet(f"{state_dir}/reports/{name}"))
     (spark.range(1).select(F.lit(k).alias("batch"), F.current_timestamp().alias("applied_at"))
      .write.mode("overwrite").parquet(f"{state_dir}/progress/batch={k}"))
