@@ -34,9 +34,3 @@ def points_status(raw: Column) -> Column:
 def points_value(raw: Column) -> Column:
     token = _token(raw)
     return F.when(token.rlike(JSON_NUMBER), token.try_cast("double"))
-
-
-def is_invalid(raw: Column) -> Column:
-    """True for items whose points are neither a number nor NaN."""
-    token = _token(raw)
-    return F.coalesce(~(token.rlike(JSON_NUMBER) | (token == F.lit("NaN"))), F.lit(True))
