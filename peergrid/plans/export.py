@@ -134,7 +134,9 @@ def assessments_wide_lines(t, include_comments: bool = True) -> tuple[DataFrame,
     if include_comments:
         score_cells.append(cell_list("comment", lambda x: x))
     tail = [csv_cell(F.col("comments_json"))] if include_comments else []
-    line = F.concat_ws(",", *data_cells, *[F.when(scored & (F.col("_w") > 0), c) for c in score_cells], *tail)
+    # The total needs a rubric; criterion columns also need criteria (NULL cells drop out of the line).
+    gated = [F.when(scored, score_cells[0])] + [F.when(scored & (F.col("_w") > 0), c) for c in score_cells[1:]]
+    line = F.concat_ws(",", *data_cells, *gated, *tail)
     data = rows.select("course_id", "assignment_id", F.col("review_id").alias("_key"), line.alias("line"),
                        F.col("review_seq").alias("_order"),
                        F.struct(F.coalesce("assessment_id", F.lit(-1)).cast("long").alias("t")).alias("_tie"))
@@ -154,8 +156,9 @@ def assessments_wide_lines(t, include_comments: bool = True) -> tuple[DataFrame,
     if include_comments:
         head_score.append(head_list("comment"))
     head_tail = [F.lit("Submission Comments")] if include_comments else []
-    has_scores = F.col("rubric_id").isNotNull() & (hw > 0)
-    head_line = F.concat_ws(",", *head_cells, *[F.when(has_scores, c) for c in head_score], *head_tail)
+    has_rubric = F.col("rubric_id").isNotNull()
+    head_gated = [F.when(has_rubric, head_score[0])] + [F.when(has_rubric & (hw > 0), c) for c in head_score[1:]]
+    head_line = F.concat_ws(",", *head_cells, *head_gated, *head_tail)
     header = scopes.select("course_id", "assignment_id", F.lit(None).cast("long").alias("_key"),
                            head_line.alias("line"), F.lit(-1).cast("long").alias("_order"),
                            F.struct(F.lit(-1).cast("long").alias("t")).alias("_tie"))
