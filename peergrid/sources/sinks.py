@@ -94,3 +94,45 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
+
+
+def new_attempt() -> str:
+    """A fresh attempt name: later attempts sort after earlier ones."""
+    import time
+    import uuid
+
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_attempt(df: DataFrame, folder: str, attempt: str | None = None, fmt: str = "parquet") -> str:
+    """Write ``df`` once under ``<folder>/attempt=<name>`` and return that path.
+
+    Jobs that may be replayed after a stop (a streaming micro-batch, an
+    incremental batch) write each try to a new attempt folder instead of
+    overwriting: nothing written earlier is removed, and readers take one
+    committed attempt per folder (``committed_attempts``).
+    """
+    path = f"{folder.rstrip('/')}/attempt={attempt or new_attempt()}"
+    df.write.mode("errorifexists").format(fmt).save(path)
+    return path
+
+
+def committed_attempts(spark: SparkSession, folder: str) -> dict[str, str]:
+    """For each sub-folder ``<name>=<value>`` of ``folder``, the path of its
+    first attempt whose write committed (has ``_SUCCESS``).  Metadata only:
+    one entry per micro-batch or export batch."""
+    if not path_exists(spark, folder):
+        return {}
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = {}
+    for part in fs.listStatus(root):
+        if not part.isDirectory() or "=" not in part.getPath().getName():
+            continue
+        attempts = sorted(a.getPath().toString() for a in fs.listStatus(part.getPath())
+                          if a.isDirectory() and a.getPath().getName().startswith("attempt=")
+                          and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        if attempts:
+            out[part.getPath().getName().split("=", 1)[1]] = attempts[0]
+    return out

@@ -10,14 +10,16 @@ Layout: each export lands under ``<incoming>/<table>/batch=<k>/`` (k = 0,
    records, assignments whose rubric got new assessments, assignments of
    courses with new roster rows (everything when a reference table such as
    assignments or rubrics changes);
-3. the assessments, criterion and overview reports are recomputed for the
-   touched assignments only and written with dynamic partition overwrite,
-   replacing just those (course, assignment) partitions;
-4. a progress marker for batch k is written last.
-
-A stop at any point leaves batch k without a marker; the next run
-recomputes it from the same inputs and overwrites the same partitions, so
-no batch is skipped or counted twice.
+3. the current reviews and the assessments, criterion and overview reports
+   are recomputed for the touched assignments only and written, with the
+   touched list, to a new attempt folder of batch k;
+4. a progress marker naming that attempt is written last.
+
+The stored tables are read as, for every assignment, the rows of the latest
+applied batch that touched it.  A stop at any point leaves batch k without
+a marker; the next run recomputes it from the same inputs into a new
+attempt folder, so no batch is skipped or counted twice and nothing written
+earlier is removed.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from peergrid.operators.cleaning import current_reviews
 from peergrid.plans import reports
 from peergrid.sources.schemas import SCHEMAS
-from peergrid.sources.sinks import SCOPE, path_exists, rebalanced
+from peergrid.sources.sinks import SCOPE, committed_attempts, new_attempt, path_exists, rebalanced, write_attempt
 from peergrid.sources.tables import Tables
 
 REPORTS = {
@@ -91,40 +93,72 @@ def touched_assignments(spark: SparkSession, incoming: str, t: Tables, k: int) -
     return by_review.unionByName(by_rubric).unionByName(by_course).filter(F.col("assignment_id").isNotNull()).distinct()
 
 
+def _stored_rows(spark: SparkSession, state_dir: str, table: str, upto: int | None = None) -> DataFrame | None:
+    """The live rows of a stored table: for every assignment, the rows that
+    the latest applied batch touching it wrote (``upto`` limits the
+    batches).  Each batch writes only its touched assignments, to its own
+    attempt folder; nothing is overwritten."""
+    applied = {int(b): path for b, path in committed_attempts(spark, f"{state_dir}/progress").items()
+               if upto is None or int(b) <= upto}
+    if not applied:
+        return None
+    parts = []
+    for b, marker in applied.items():
+        attempt = marker.rsplit("attempt=", 1)[1]
+        base = f"{state_dir}/batches/batch={b}/attempt={attempt}"
+        touched = spark.read.parquet(f"{base}/touched").withColumn("_batch", F.lit(b))
+        parts.append((touched, f"{base}/{table}", b))
+    touched_all = parts[0][0]
+    for p in parts[1:]:
+        touched_all = touched_all.unionByName(p[0])
+    latest = touched_all.groupBy("assignment_id").agg(F.max("_batch").alias("_batch"))
+    rows = None
+    for _, path, b in parts:
+        if not path_exists(spark, path):
+            continue
+        r = spark.read.parquet(path).withColumn("_batch", F.lit(b))
+        rows = r if rows is None else rows.unionByName(r)
+    if rows is None:
+        return None
+    return rows.join(latest, ["assignment_id", "_batch"], "left_semi").drop("_batch")
+
+
 def upsert_current_reviews(spark: SparkSession, incoming: str, state_dir: str, k: int,
                            touched: DataFrame) -> DataFrame:
-    """Merge batch ``k``'s review records into the stored current review
-    table (latest ``updated_at`` per id wins) and return the current
-    reviews of the touched assignments.
-
-    The table is partitioned by course and assignment (a review keeps
-    both across versions), so only touched partitions are read and
-    replaced.  The merged rows are checkpointed before the write, so the
-    job never overwrites the files it reads; applying a batch twice gives
-    the same table.
+    """Batch ``k``'s review records merged into the stored current reviews
+    of the touched assignments (latest ``updated_at`` per id wins).
+
+    A review keeps its course and assignment across versions, so only the
+    touched assignments' current reviews are read; the merged rows are
+    checkpointed, and ``apply_batch`` stores them with the batch.
     """
-    table = f"{state_dir}/current_reviews"
     arrived = _batch_rows(spark, incoming, "peer_reviews", k)
-    if path_exists(spark, table):
-        held = spark.read.schema(SCHEMAS["peer_reviews"]).parquet(table).join(touched, "assignment_id", "left_semi")
-        arrived = held.unionByName(arrived)
-    merged = current_reviews(arrived).checkpoint()
-    (rebalanced(merged, SCOPE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("course_id", "assignment_id").parquet(table))
-    return merged
+    held = _stored_rows(spark, state_dir, "current_reviews", upto=k - 1)
+    if held is not None:
+        arrived = held.join(touched, "assignment_id", "left_semi").select(*arrived.columns).unionByName(arrived)
+    return current_reviews(arrived).checkpoint()
 
 
 def apply_batch(spark: SparkSession, incoming: str, state_dir: str, k: int) -> None:
-    """Recompute the touched scopes of batch ``k`` and mark it applied."""
+    """Recompute the touched scopes of batch ``k`` and mark it applied.
+
+    Everything the batch writes goes to a fresh attempt folder; the
+    progress marker, written last, names the attempt that counts.  A stop
+    before the marker leaves an unreferenced attempt, and the next run
+    writes a new one.
+    """
+    attempt = new_attempt()
+    base = f"{state_dir}/batches/batch={k}/attempt={attempt}"
     t = _inputs_upto(spark, incoming, k)
     touched = touched_assignments(spark, incoming, t, k).checkpoint()
+    touched.write.mode("errorifexists").parquet(f"{base}/touched")
     current = upsert_current_reviews(spark, incoming, state_dir, k, touched)
+    rebalanced(current, SCOPE).write.mode("errorifexists").parquet(f"{base}/current_reviews")
     scoped = t.replace(peer_reviews=current)
     for name, plan in REPORTS.items():
-        (rebalanced(plan(scoped), SCOPE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("course_id", "assignment_id").parquet(f"{state_dir}/reports/{name}"))
-    (spark.range(1).select(F.lit(k).alias("batch"), F.current_timestamp().alias("applied_at"))
-     .write.mode("overwrite").parquet(f"{state_dir}/progress/batch={k}"))
+        rebalanced(plan(scoped), SCOPE).write.mode("errorifexists").parquet(f"{base}/report_{name}")
+    write_attempt(spark.range(1).select(F.lit(k).alias("batch"), F.current_timestamp().alias("applied_at")),
+                  f"{state_dir}/progress/batch={k}", attempt)
 
 
 def refresh(spark: SparkSession, incoming: str, state_dir: str, upto: int | None = None) -> list[int]:
@@ -134,7 +168,7 @@ def refresh(spark: SparkSession, incoming: str, state_dir: str, upto: int | None
 
     ensure_checkpoint_dir(spark)
     landed = _batches(spark, f"{incoming}/peer_reviews")
-    done = set(_batches(spark, f"{state_dir}/progress"))
+    done = {int(b) for b in committed_attempts(spark, f"{state_dir}/progress")}
     applied = []
     for k in landed:
         if k in done or (upto is not None and k > upto):
@@ -158,5 +192,9 @@ REPORT_COLUMNS = {
 
 
 def read_report(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    """A stored report table, columns in report order."""
-    return spark.read.parquet(f"{state_dir}/reports/{name}").select(*REPORT_COLUMNS[name])
+    """A stored report table, columns in report order: every assignment's
+    rows from the latest applied batch that touched it."""
+    rows = _stored_rows(spark, state_dir, f"report_{name}")
+    if rows is None:
+        raise FileNotFoundError(f"no applied batch under {state_dir}")
+    return rows.select(*REPORT_COLUMNS[name])
