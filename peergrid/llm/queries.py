@@ -6,13 +6,24 @@ whole texts.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peergrid.llm import language_id, line_cleaning
+from peergrid.llm import language_id, line_cleaning, mixing, pseudonyms
 from peergrid.llm.text import read_table
 
 
+KEY_CONF = "spark.peergrid.pseudonym.key"
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret key of the session's settings; a new random one if unset,
+    under which pseudonyms agree within one run but not between runs."""
+    return spark.conf.get(KEY_CONF, None) or secrets.token_hex(32)
+
+
 def _fold(id_col: str, folds: int) -> Column:
     """A stable fold number of a row, from its id."""
     return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(folds))
@@ -30,3 +41,16 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     model = language_id.learn_languages(docs.filter(~held_out))
     found = language_id.identify_languages(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def private_data_pseudonyms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with pseudonyms for its personal data."""
+    docs = read_table(spark, base_dir, "documents")
+    return pseudonyms.pseudonymize(docs, pseudonym_key(spark), counts_col="n_replaced")
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that the training mix takes from every document, and when."""
+    mixed = mixing.mix_sources(read_table(spark, base_dir, "documents"), carry=["doc_id", "source"])
+    return (mixed.select("row.doc_id", "row.source", "size", "source_size", "target", "taken", "positions")
+            .sort(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "doc_id"))
