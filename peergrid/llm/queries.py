@@ -11,7 +11,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peergrid.llm import language_id, line_cleaning, mixing, pseudonyms
+from peergrid.llm import html_text, language_id, line_cleaning, mixing, packing, pseudonyms, url_blocks
 from peergrid.llm.text import read_table
 
 
@@ -54,3 +54,28 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     mixed = mixing.mix_sources(read_table(spark, base_dir, "documents"), carry=["doc_id", "source"])
     return (mixed.select("row.doc_id", "row.source", "size", "source_size", "target", "taken", "positions")
             .sort(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "doc_id"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_pages(read_table(spark, base_dir, "pages"))
+
+
+#: Verdicts on hosts (with their subdomains) and the paths below them.
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdict on every page by the URL rules and its aliases."""
+    return url_blocks.judge_urls(read_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return packing.pack_documents(read_table(spark, base_dir, "documents"))
