@@ -11,7 +11,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peergrid.llm import html_text, language_id, line_cleaning, mixing, packing, pseudonyms, url_blocks
+from peergrid.llm import html_text, language_id, line_cleaning, mixing, packing, pseudonyms, toxicity, url_blocks
 from peergrid.llm.text import read_table
 
 
@@ -79,3 +79,12 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packing.pack_documents(read_table(spark, base_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them is held out of the fit."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = _fold("doc_id", 5) == 0
+    model = toxicity.learn_toxicity(docs.filter(~held_out), read_table(spark, base_dir, "labels"))
+    return (toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
