@@ -11,7 +11,8 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peergrid.llm import html_text, language_id, line_cleaning, mixing, packing, pseudonyms, toxicity, url_blocks
+from peergrid.llm import (html_text, language_id, line_cleaning, mixing, near_duplicates, packing, pseudonyms, toxicity,
+                          url_blocks)
 from peergrid.llm.text import read_table
 
 
@@ -88,3 +89,8 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs.filter(~held_out), read_table(spark, base_dir, "labels"))
     return (toxicity.score_toxicity(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents on shingles of four words."""
+    return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"), width=4)
