@@ -150,7 +150,7 @@ def mix_sources(docs: DataFrame, plan: Curriculum = Curriculum(), id_col: str =
                     F.array_compact(F.array(*moments)).alias("positions"))
 
 
-def training_order(mixed: DataFrame, min_part: float = 0.5) -> DataFrame:
+def training_order(mixed: DataFrame, id_col: str = "doc_id", min_part: float = 0.5) -> DataFrame:
     """The mix as rows in reading order: a document once for every pass that
     takes it, with its original columns.
 
@@ -160,4 +160,4 @@ def training_order(mixed: DataFrame, min_part: float = 0.5) -> DataFrame:
     due = F.floor(F.col("taken") / F.col("size") + (1 - min_part)).cast("int")
     rows = (mixed.filter(F.col("size") > 0)
             .select("row", F.explode(F.slice("positions", F.lit(1), F.least(due, F.size("positions")))).alias("position")))
-    return rows.sort("position", "row").select("row.*")
+    return rows.sort("position", F.col("row")[id_col]).select("row.*")

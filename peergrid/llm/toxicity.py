@@ -26,7 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peergrid.session import scratch_path
@@ -246,14 +246,23 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     return ToxicityModel(lexicon, [float(c) for c in fit.coefficients], float(fit.intercept))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """All rows and columns with the toxicity of the whole text, from 0 to 1,
-    as ``score_col`` (replacing a column of that name).  Null and blank texts
-    score like a text without any insult."""
+def _score_column(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([shared.value.score(t) for t in texts], dtype=float)
 
-    return docs.withColumn(score_col, F.pandas_udf(score, "double")(F.col(text_col)))
+    return F.pandas_udf(score, "double")(F.col(text_col))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """All rows and columns with the toxicity of the whole text, from 0 to 1,
+    as ``score_col`` (replacing a column of that name).  Null and blank texts
+    score like a text without any insult."""
+    return docs.withColumn(score_col, _score_column(docs, model, text_col))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+    """The rows that score below ``threshold``, unchanged.  Null texts stay."""
+    return docs.filter(_score_column(docs, model, text_col) < threshold)
