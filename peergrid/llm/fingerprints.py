@@ -11,6 +11,7 @@ two documents are, whatever their lengths.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 
 from peergrid.llm.text import scramble, utf8, word_hashes
 
+#: Terms are counted in this many hash cells, sent in so many parts.
+CELLS, PARTS = 1 << 22, 64
+
 #: Random orders of the lexicon, and hexadecimal digits kept of each hash.
 ORDERS, DIGITS = 64, 4
 _FACTORS = np.random.default_rng(7).integers(1, 2 ** 63, ORDERS, dtype=np.uint64) | np.uint64(1)
@@ -31,39 +35,54 @@ def terms(text: str | None) -> np.ndarray:
     return np.unique(word_hashes(utf8(text).lower()))
 
 
+def _cells(own: np.ndarray) -> np.ndarray:
+    return (own & np.uint64(CELLS - 1)).astype(np.int64)
+
+
 def learn_lexicon(docs: DataFrame, text_col: str = "text", min_share: float = 0.0005,
                   max_share: float = 0.1) -> np.ndarray:
     """The terms that occur in between ``min_share`` and ``max_share`` of all
-    documents, and in two at least, as sorted hashes.
+    documents, and in two at least, as a table of hash cells.
 
-    Document frequencies are counted over all whole texts.  A document has a
-    few hundred distinct terms, so at most a few hundred / ``min_share`` terms
-    can reach the band: its size does not grow with the corpus, and it can be
-    shipped to every task.
+    Document frequencies are counted over all whole texts, by cell.  The rare
+    terms that share a cell with another add about distinct terms per
+    document / ``CELLS`` to its share, a seventh of ``min_share`` for documents of
+    300 terms, whatever the size of the corpus.  Each task sends one
+    compressed set of counts.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        waiting = 0
-
-        def tally() -> pa.RecordBatch:
-            term, n = np.unique(np.concatenate(held or [np.zeros(0, np.uint64)]), return_counts=True)
-            return pa.RecordBatch.from_pydict({"term": term.view(np.int64), "n": n.astype(np.int64)})
-
+        n = np.zeros(CELLS, np.uint32)
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                held.append(terms(text))
-                waiting += len(held[-1])
-                if waiting > 8_000_000:
-                    yield tally()
-                    held, waiting = [], 0
-        yield tally()
+                n[np.unique(_cells(terms(text)))] += 1
+        if n.any():
+            yield pa.RecordBatch.from_pydict({"part": np.arange(PARTS, dtype=np.int32),
+                                              "counts": [zlib.compress(x.tobytes(), 1) for x in np.split(n, PARTS)]})
 
     total = docs.count()
-    table = (docs.select(F.col(text_col).alias("text")).mapInArrow(count, "term long, n long")
-             .groupBy("term").agg(F.sum("n").alias("n"))
-             .filter(F.col("n").between(max(2.0, min_share * total), max(2.0, max_share * total))))
-    return np.sort(table.select("term").toPandas()["term"].to_numpy(np.int64).view(np.uint64))
+    low, high = max(2.0, min_share * total), max(2.0, max_share * total)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, n = None, np.zeros(0, np.uint64)
+
+        def band() -> pa.RecordBatch:
+            found = np.flatnonzero((n >= low) & (n <= high))
+            return pa.RecordBatch.from_pydict({"cell": found.astype(np.int64) + (part or 0) * (CELLS // PARTS)})
+
+        for batch in batches:
+            for number, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+                if number != part:
+                    yield band()
+                    part, n = number, np.zeros(CELLS // PARTS, np.uint64)
+                n += np.frombuffer(zlib.decompress(counts), np.uint32)
+        yield band()
+
+    cells = (docs.select(F.col(text_col).alias("text")).mapInArrow(count, "part int, counts binary")
+             .repartition("part").sortWithinPartitions("part").mapInArrow(select, "cell long").toPandas()["cell"])
+    lexicon = np.zeros(CELLS, bool)
+    lexicon[cells.to_numpy(np.int64)] = True
+    return lexicon
 
 
 def fingerprint(text: str | None, lexicon: np.ndarray) -> str:
@@ -72,9 +91,8 @@ def fingerprint(text: str | None, lexicon: np.ndarray) -> str:
     own = terms(text)
     if not len(own):
         return "0" * ORDERS * DIGITS
-    if len(lexicon):
-        known = own[lexicon[np.minimum(np.searchsorted(lexicon, own), len(lexicon) - 1)] == own]
-        own = known if len(known) else own
+    known = own[lexicon[_cells(own)]]
+    own = known if len(known) else own
     images = own[:, None] * _FACTORS
     # The subset is named by the leading zero bits of its smallest member.
     low = images.min(axis=0)
