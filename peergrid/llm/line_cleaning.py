@@ -34,7 +34,7 @@ BOILERPLATE = re.compile(
 MIN_UNPUNCTUATED = 6
 #: Share of a line's words that may be menu separators, symbol-ridden or upper case.
 MAX_NOISE = 0.3
-#: Least share of different words in a line of 10 words or more.
+#: Least share of different words in a line of 10 words or more; 100 words are enough to show it.
 MIN_DISTINCT = 0.2
 #: A document losing more than this share of its words is rejected.
 MAX_LOST = 0.5
@@ -52,7 +52,7 @@ def line_passes(line: str) -> bool:
         return False
     if n >= 5 and sum(w.isupper() and len(w) > 1 for w in words) > 2 * MAX_NOISE * n:
         return False
-    if n >= 10 and len(set(words)) < MIN_DISTINCT * n:
+    if n >= 10 and len(set(words)) < MIN_DISTINCT * min(n, 100):
         return False
     if n < 40 and BOILERPLATE.search(line):
         return False
