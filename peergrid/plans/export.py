@@ -60,24 +60,25 @@ def _max_position(headings: DataFrame) -> int:
     return int(m or 0)
 
 
-def _pivot(t, value: str, prefix: str) -> DataFrame:
+def _pivot(t, *values: str) -> DataFrame:
     headings = _headings(t)
     width = _max_position(headings)
     cells = _cells_with_position(t, headings)
     wide = (cells.groupBy("course_id", "assignment_id", "review_id", "assessment_id")
-            .pivot("position", list(range(1, width + 1))).agg(F.first(value)))
+            .pivot("position", list(range(1, width + 1))).agg(F.first(F.struct(*values))))
     return wide.select("course_id", "assignment_id", "review_id", "assessment_id",
-                       *[F.col(str(i)).alias(f"{prefix}_{i}") for i in range(1, width + 1)])
+                       *[F.col(str(i))[v].alias(f"{v}_{i}") for i in range(1, width + 1) for v in values])
 
 
 def pivot_criterion_points_wide(t) -> DataFrame:
     """One points column per heading position of the assignment's rubric."""
-    return _pivot(t, "points", "points")
+    return _pivot(t, "points")
 
 
 def pivot_criterion_comments_wide(t) -> DataFrame:
-    """One comment column per heading position of the assignment's rubric."""
-    return _pivot(t, "comment", "comment")
+    """Points and, beside them, the comment for each heading position of the
+    assignment's rubric."""
+    return _pivot(t, "points", "comment")
 
 
 def _write_lines(lines: DataFrame, path: str) -> None:

@@ -1,65 +1,58 @@
-"""The three reports on a small golden case and on edge cases."""
+"""The three reports on a small hand-worked case and on edge cases."""
 
 import pytest
 
 from peergrid.operators.names import NOT_FOUND
 from peergrid.plans import reports
+from peergrid.plans.export import pivot_criterion_comments_wide
 from tests.builders import assessment, assignment, course, review, rubric, submission, tables, user
 
-CRITERIA = [("_1", "Criteria #1", 10.0), ("_2", "Criteria #2", 20.0), ("_3", "Criteria #3", 15.0)]
-
-
-def student(n):
-    return 11110 + n
+ESSAY, LAB = 31, 32
 
 
 @pytest.fixture(scope="module")
-def golden(spark):
-    # Made-up course: six students, five reviews, three of them scored.
-    roster = [user(1, student(n), f"Student {n}", seq) for seq, n in enumerate([5, 4, 7, 3, 1, 2])]
-    rv = [
-        review(100, 1, 10, 0, student(1), student(7), 901, "assigned"),
-        review(101, 1, 10, 1, student(2), student(5), 902, "completed"),
-        review(102, 1, 10, 2, student(4), student(3), 904, "assigned"),
-        review(103, 1, 10, 3, student(5), student(1), 905, "completed"),
-        review(104, 1, 10, 4, student(7), student(4), 907, "assigned"),
+def two_scopes(spark):
+    """Made up for the test: an essay that Ada and Ben review for each other
+    and for Cem, and a lab without a rubric; Dov left the course."""
+    roster = [user(3, 71, "Ada", 2), user(3, 72, "Ben", 0), user(3, 73, "Cem", 1), user(3, 90, "Prof", 3, "teacher")]
+    reviews = [
+        review(1, 3, ESSAY, 5, 71, 72, 601, "completed"), review(2, 3, ESSAY, 6, 72, 71, 602, "completed"),
+        review(3, 3, ESSAY, 7, 73, 71, 603, "assigned"), review(4, 3, ESSAY, 4, 73, 72, 603, "completed"),
+        review(5, 3, LAB, 8, 74, 73, 701, "completed"),
     ]
-    ra = [
-        assessment(501, 77, 0, student(5), 902, 45.0, [("_1", "10", "fine"), ("_2", "20", "strong"), ("_3", "15", "flawless")]),
-        assessment(502, 77, 1, student(1), 905, 30.0, [("_1", "5", None), ("_2", "15", None), ("_3", "10", None)]),
-        assessment(503, 77, 2, student(4), 907, 35.0, [("_1", "5", None), ("_2", "20", None), ("_3", "10", None)]),
+    given = [
+        assessment(11, 8, 1, 72, 601, 3.5, [("_b", "1.5", "terse"), ("_a", "2", None)]),
+        assessment(12, 8, 2, 72, 603, 0.0, [("_a", "0", "blank page")]),
+        assessment(13, 8, 3, 90, 602, 4.0, [("_a", "4", None)], kind="grading"),
     ]
-    return tables(spark, courses=[course(1)], assignments=[assignment(10, 1, 77)], users=roster,
-                  rubrics=[rubric(77, 45.0, CRITERIA)], peer_reviews=rv, rubric_assessments=ra)
-
-
-def test_golden_assessments(golden):
-    rows = {r.review_id: r for r in reports.assessments_report(golden).collect()}
-    assert len(rows) == 5
-    assert rows[100].assessor == "Student 7" and rows[100].assessee == "Student 1"
-    assert rows[100].total_score is None and rows[101].total_score == 45.0
-    assert rows[104].state == "assigned" and rows[104].total_score == 35.0
-    assert all(r.points_possible == 45.0 for r in rows.values())
-
-
-def test_golden_overview(golden):
-    got = {r.user_id: (r.name, r.num_assigned, r.num_completed, r.review_scores)
-           for r in reports.overview_report(golden).collect()}
-    assert got == {
-        student(5): ("Student 5", 1, 1, [30.0]),
-        student(4): ("Student 4", 1, 0, [None]),
-        student(7): ("Student 7", 1, 0, [35.0]),
-        student(3): ("Student 3", 1, 0, []),
-        student(1): ("Student 1", 1, 1, [None]),
-        student(2): ("Student 2", 0, 0, [45.0]),
-    }
-
-
-def test_golden_criterion_labels(golden):
-    heads = {(r.kind, r.position): r.heading for r in reports.label_rubric_columns(golden).collect()}
-    assert heads[("total", 0)] == "Total Score (45.0)"
-    assert [heads[("points", i)] for i in (1, 2, 3)] == ["Criteria #1 (10.0)", "Criteria #2 (20.0)", "Criteria #3 (15.0)"]
-    assert heads[("comment", 1)] == "Criteria #1 comment"
+    return tables(spark, courses=[course(3)], assignments=[assignment(ESSAY, 3, 8), assignment(LAB, 3)], users=roster,
+                  rubrics=[rubric(8, 6.0, [("_a", "Argument", 4.0), ("_b", "Style", 2.0)])], peer_reviews=reviews,
+                  rubric_assessments=given)
+
+
+def test_assessments_of_two_scopes(two_scopes):
+    got = {r.review_id: (r.assessor, r.assessee, r.total_score) for r in reports.assessments_report(two_scopes).collect()
+           if r.assignment_id == ESSAY}
+    assert got == {1: ("Ben", "Ada", 3.5), 2: ("Ada", "Ben", None), 3: ("Ada", "Cem", None), 4: ("Ben", "Cem", 0.0)}
+    lab = [r for r in reports.assessments_report_unscored(two_scopes).collect() if r.assignment_id == LAB]
+    assert [(r.assessor, r.assessee) for r in lab] == [("Cem", NOT_FOUND)]
+
+
+def test_overview_of_two_scopes(two_scopes):
+    got = {r.user_id: (r.num_assigned, r.num_completed, r.review_scores)
+           for r in reports.overview_report(two_scopes).collect() if r.assignment_id == ESSAY}
+    assert got == {71: (2, 1, [3.5]), 72: (2, 2, [None]), 73: (0, 0, [0.0, None])}
+
+
+def test_headings_name_criteria_and_maxima(two_scopes):
+    heads = {(r.kind, r.position): r.heading for r in reports.label_rubric_columns(two_scopes).collect()}
+    assert heads[("total", 0)] == "Total Score (6.0)" and heads[("comment", 2)] == "Style comment"
+    assert [heads[("points", i)] for i in (1, 2)] == ["Argument (4.0)", "Style (2.0)"]
+
+
+def test_criterion_comments_stand_beside_points(two_scopes):
+    rows = {r.assessment_id: r for r in pivot_criterion_comments_wide(two_scopes).collect() if r.assessment_id}
+    assert (rows[11].points_1, rows[11].comment_1, rows[11].points_2, rows[11].comment_2) == (2.0, None, 1.5, "terse")
 
 
 def test_unscored_review_keeps_its_slot(spark):
