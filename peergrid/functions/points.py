@@ -3,8 +3,8 @@
 An assessment item stores ``points`` as the JSON token the reviewer's
 client sent.  The reports accept only JSON numbers:
 
-* a number token (``4``, ``2.5``, ``-1``, ``1e1``; white space around it is
-  ignored) is ``ok`` and gives its value as a double;
+* a number token (``4``, ``2.5``, ``-1``, ``1e1``; white space around it,
+  tabs and line ends included, is ignored) is ``ok`` and gives its value as a double;
 * the token ``NaN`` is ``nan`` and gives NULL;
 * anything else -- a quoted string such as ``"5"``, ``true``, ``null`` or a
   missing field (SQL NULL) -- is ``invalid`` and gives NULL.
@@ -21,7 +21,7 @@ OK, NAN, INVALID = "ok", "nan", "invalid"
 
 
 def _token(raw: Column) -> Column:
-    return F.trim(raw)
+    return F.trim(raw, F.lit(" \t\r\n"))
 
 
 def points_status(raw: Column) -> Column:

@@ -55,7 +55,8 @@ def _ingest(summary: Callable[..., DataFrame], name: str, partition_by=None, sto
         write_table((stored or summary)(t), table, partition_by)
         for sub, extra_plan in (extra or {}).items():
             write_table(extra_plan(t), f"{target}/{sub}.parquet", None)
-        return spark.read.parquet(table).select(*summary(t).columns)
+        # The written schema: ids in folder names would be read back by their size.
+        return spark.read.schema((stored or summary)(t).schema).parquet(table).select(*summary(t).columns)
 
     return run
 
@@ -68,7 +69,7 @@ def _stored(plan: Callable[..., DataFrame], name: str):
         df = plan(Tables.read(spark, base_dir))
         target = out_dir or scratch_path(spark, name)
         write_table(df, target, ("course_id", "assignment_id"))
-        return spark.read.parquet(target).select(*df.columns)
+        return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
     return run
 

@@ -71,6 +71,8 @@ def _solve_component(s: np.ndarray, a: np.ndarray, x: np.ndarray, comp: np.ndarr
         rz_new = res @ z
         p = z + (rz_new / rz) * p
         rz = rz_new
+    if np.abs(rhs - mult(y)).max(initial=0.0) > 1e-8 * scale:
+        raise RuntimeError("calibration did not converge")
     t, b = y[:ns], y[ns:]
     if comp is None:
         comp = np.zeros(len(s), dtype=np.int64)
@@ -113,15 +115,18 @@ def _distributed(obs: DataFrame, keys: list[str], tol: float = 1e-12, max_iter:
     g = keys + ["component"]
     t = obs.groupBy(*g, "s").agg(F.avg("x").alias("t"))
     b = obs.select(*g, "a").distinct().withColumn("b", F.lit(0.0))
-    for i in range(max_iter):
+    scale = max(1.0, obs.agg(F.max(F.abs("x"))).first()[0] or 0.0)
+    for _ in range(max_iter):
         b_new = (obs.join(t, g + ["s"]).groupBy(*g, "a").agg(F.avg(F.col("x") - F.col("t")).alias("b")))
         t_new = (obs.join(b_new, g + ["a"]).groupBy(*g, "s").agg(F.avg(F.col("x") - F.col("b")).alias("t")))
         t_new, b_new = t_new.checkpoint(), b_new.checkpoint()
         delta = (t_new.join(t.withColumnRenamed("t", "_o"), g + ["s"])
                  .agg(F.max(F.abs(F.col("t") - F.col("_o")))).first()[0])
         t, b = t_new, b_new
-        if delta is None or delta <= tol:
+        if delta is None or delta <= tol * scale:
             break
+    else:
+        raise RuntimeError("calibration did not converge")
     shift = b.groupBy(*g).agg(F.avg("b").alias("_c"))
     n_s = obs.groupBy(*g, "s").agg(F.count(F.lit(1)).alias("n_obs"))
     n_a = obs.groupBy(*g, "a").agg(F.count(F.lit(1)).alias("n_obs"))

@@ -1,6 +1,6 @@
 , items AS (
   SELECT ra.id AS assessment_id, ra.rubric_id, u.pos AS item_pos, u.it.criterion_id AS criterion_id,
-         trim(u.it.points) AS tok, u.it.comments AS comment
+         trim(u.it.points, E' \t\r\n') AS tok, u.it.comments AS comment
   FROM ra, (SELECT unnest(ra.data) AS it, generate_subscripts(ra.data, 1) AS pos) u),
 last AS (
   SELECT i.*, CASE WHEN regexp_full_match(coalesce(tok, ''), '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN 'ok'

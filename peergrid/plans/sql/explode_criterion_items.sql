@@ -1,6 +1,6 @@
 , items AS (
   SELECT ra.id AS assessment_id, ra.rubric_id, CAST(u.pos - 1 AS INTEGER) AS item_pos, u.it.criterion_id AS criterion_id,
-         u.it.points AS raw, trim(u.it.points) AS tok, u.it.comments AS comment
+         u.it.points AS raw, trim(u.it.points, E' \t\r\n') AS tok, u.it.comments AS comment
   FROM ra, (SELECT unnest(ra.data) AS it, generate_subscripts(ra.data, 1) AS pos) u),
 last AS (
   SELECT i.* FROM items i

@@ -1,5 +1,5 @@
 , items AS (
-  SELECT ra.id AS assessment_id, trim(u.it.points) AS tok
+  SELECT ra.id AS assessment_id, trim(u.it.points, E' \t\r\n') AS tok
   FROM ra, (SELECT unnest(ra.data) AS it) u),
 st AS (
   SELECT assessment_id,

@@ -1,6 +1,6 @@
 , items AS (
   SELECT ra.id AS assessment_id, ra.rubric_id, CAST(u.pos - 1 AS INTEGER) AS item_pos, u.it.criterion_id AS criterion_id,
-         trim(u.it.points) AS tok
+         trim(u.it.points, E' \t\r\n') AS tok
   FROM ra, (SELECT unnest(ra.data) AS it, generate_subscripts(ra.data, 1) AS pos) u),
 crit AS (
   SELECT rubric_id, criterion_id, arg_min(points, pos) AS max_points FROM (

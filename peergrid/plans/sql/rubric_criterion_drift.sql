@@ -1,7 +1,7 @@
 , pairs AS (
   SELECT DISTINCT course_id, assignment_id, assessment_id, rubric_id FROM rrows WHERE assessment_id IS NOT NULL),
 items AS (
-  SELECT ra.id AS assessment_id, u.pos AS item_pos, u.it.criterion_id AS criterion_id, trim(u.it.points) AS tok
+  SELECT ra.id AS assessment_id, u.pos AS item_pos, u.it.criterion_id AS criterion_id, trim(u.it.points, E' \t\r\n') AS tok
   FROM ra, (SELECT unnest(ra.data) AS it, generate_subscripts(ra.data, 1) AS pos) u),
 last AS (
   SELECT i.assessment_id, i.criterion_id, TRY_CAST(i.tok AS DOUBLE) AS points FROM items i

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peergrid.functions.timeutil import hours_between, utc_day, whole_days_between
+from peergrid.functions.timeutil import days_later, hours_between, utc_day, whole_days_between
 from peergrid.operators.cleaning import current_reviews, is_completed, student_roster
 from peergrid.operators.quantiles import exact_quantile
 from peergrid.plans.reports import workload
@@ -122,10 +122,10 @@ def cumulative_completion_curve(t) -> DataFrame:
     span = r.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total"), F.min(utc_day(F.col("created_at"))).alias("_first"),
         F.max(F.when(is_completed(), utc_day(F.col("updated_at")))).alias("_last"))
-    span = span.filter(F.col("_last").isNotNull())
+    span = span.filter(F.col("_last") >= F.col("_first"))
     daily = (r.filter(is_completed()).groupBy(*keys, utc_day(F.col("updated_at")).alias("day"))
              .agg(F.count(F.lit(1)).alias("_done")))
-    days = span.select(*keys, "total", F.explode(F.sequence(F.least("_first", "_last"), F.col("_last"))).alias("day"))
+    days = span.select(*keys, "total", F.explode(F.sequence("_first", "_last")).alias("day"))
     w = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Completions dated before the first creation date count on the first day.
     early = (daily.join(span.select(*keys, "_first"), keys)
@@ -154,7 +154,7 @@ def overdue_reviews(t, as_of=None, grace_days: int = 7) -> DataFrame:
                                  "user_id", F.lit(None).cast("timestamp").alias("due_at"),
                                  F.lit(None).cast("long").alias("days_overdue"))
     now = F.lit(as_of).cast("timestamp")
-    limit = F.col("due_at") + F.make_interval(days=F.lit(grace_days))
+    limit = days_later(F.col("due_at"), grace_days)
     return (r.filter(~is_completed()).join(due, "assignment_id")
             .filter(limit < now)
             .select("course_id", "assignment_id", F.col("id").alias("review_id"), "assessor_id", "user_id",

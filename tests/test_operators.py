@@ -133,3 +133,11 @@ def test_calibration_distributed_path_agrees(spark):
     big = {(r.g, r.kind, r.entity_id): r.value for r in calibrate(df, ["g"], max_task_obs=0).collect()}
     assert small.keys() == big.keys()
     assert max(abs(small[k] - big[k]) for k in small) < 1e-6
+
+
+def test_points_ignore_all_white_space_around(spark):
+    from peergrid.functions.points import points_status, points_value
+
+    rows = spark.createDataFrame([("\t4",), ("\n2.5\r\n",), (' "5"',)], "raw string")
+    got = [tuple(r) for r in rows.select(points_status(F.col("raw")), points_value(F.col("raw"))).collect()]
+    assert got == [("ok", 4.0), ("ok", 2.5), ("invalid", None)]
