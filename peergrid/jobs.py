@@ -78,6 +78,7 @@ def _stored(plan: Callable[..., DataFrame], name: str):
 assessments_report = _stored(reports.assessments_report, "assessments_report")
 assessments_report_unscored = on_files(reports.assessments_report_unscored)
 overview_report = on_files(reports.overview_report)
+compare_report_runs = on_files(reports.compare_report_runs)
 received_scores = on_files(reports.received_scores)
 criterion_scores_report = on_files(reports.criterion_scores_report)
 given_scores_report = on_files(reports.given_scores_report)
@@ -150,6 +151,8 @@ assignment_dashboard = on_files(scores.assignment_dashboard)
 approx_score_quantiles = on_files(scores.approx_score_quantiles)
 calibrated_peer_grades = on_files(scores.calibrated_peer_grades)
 rubric_criterion_drift = on_files(scores.rubric_criterion_drift)
+criterion_rater_reliability = on_files(scores.criterion_rater_reliability)
+grading_decision_sheet = on_files(scores.grading_decision_sheet)
 
 # Predictive models.
 predict_staff_score = on_files(models.predict_staff_score)
@@ -182,3 +185,4 @@ assessments_wide_csv_export = _on_files_writing(export.assessments_wide_csv_expo
 overview_wide_csv_export = _on_files_writing(export.overview_wide_csv_export, "overview_wide")
 export_report_csv = _on_files_writing(export.export_report_csv, "review_comments_csv")
 build_reports = _on_files_writing(export.build_reports, "reports")
+report_bundle_issues = _on_files_writing(export.report_bundle_issues, "reports")

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from peergrid.functions.text import csv_cell, double_text
 from peergrid.operators.cleaning import current_reviews
-from peergrid.operators.matching import assignment_rubrics
+from peergrid.operators.matching import assignment_rubrics, review_rows
 from peergrid.plans import quality, reports
 from peergrid.plans.comments import review_submission_comments
 from peergrid.session import ensure_checkpoint_dir
@@ -239,12 +239,36 @@ GIVEN_SCORES_HEADINGS = {"user_id": "user_id", "name": "Name", "score": "Score",
                          "grading_workflow_state": "GradingWorkflowState"}
 
 
+def report_issues(t) -> DataFrame:
+    """Per assignment, which reports a bundle leaves out and why, and how many
+    matching assessments hold an invalid points entry."""
+    flagged = quality.flag_invalid_points(t).select("assessment_id")
+    invalid = (review_rows(t, "inner").select("course_id", "assignment_id", "assessment_id").distinct()
+               .join(flagged, "assessment_id", "left_semi").groupBy("course_id", "assignment_id")
+               .agg(F.count(F.lit(1)).alias("n_assessments"))
+               .withColumns({"issue": F.lit("invalid_points"), "severity": F.lit(quality.WARNING)}))
+    found = quality.validate_inputs(t)
+    skipped = (found.filter(F.col("severity") == quality.ERROR).select("assignment_id").distinct()
+               .withColumn("skipped", F.lit(True)))
+    return (found.unionByName(invalid, allowMissingColumns=True).join(skipped, "assignment_id", "left")
+            .select("course_id", "assignment_id", "issue", "severity", F.coalesce("skipped", F.lit(False)).alias("skipped"),
+                    "n_assessments"))
+
+
+def report_bundle_issues(t, out_dir: str) -> DataFrame:
+    """Build a report bundle and return the issues table stored in it."""
+    stamp = run_stamp()
+    build_reports(t, out_dir, stamp=stamp)
+    schema = report_issues(t).schema
+    return t.spark.read.schema(schema).option("header", True).csv(f"{out_dir.rstrip('/')}/{stamp}/issues")
+
+
 def build_reports(t, out_dir: str, include_comments: bool = True, include_given_scores: bool = True,
                   stamp: str | None = None) -> DataFrame:
     """Validate, build and write the report bundle of every scope.
 
-    Scopes with an input error are skipped (their issues stay in
-    ``validate_inputs``); the others are written under
+    Scopes with an input error are skipped; ``<out_dir>/<run stamp>/issues``
+    says which and why (``report_issues``).  The others are written under
     ``<out_dir>/<run stamp>/<report>/course_id=../assignment_id=..``:
 
     * ``assessments``: the wide assessments report with the rubric's own
@@ -285,6 +309,7 @@ def build_reports(t, out_dir: str, include_comments: bool = True, include_given_
                       .select("course_id", "assignment_id", F.lit("given_scores").alias("report"), "rows")
                       .checkpoint())
         given.unpersist()
+    report_issues(t).write.option("header", True).csv(f"{run_dir}/issues")
     written = counts[0]
     for c in counts[1:]:
         written = written.unionByName(c)

@@ -246,3 +246,28 @@ def resolve_user_names(t) -> DataFrame:
     roster = student_roster(t.users)
     named = with_roster_name(with_roster_name(reviews, roster, "assessor_id", "assessor"), roster, "user_id", "assessee")
     return named.select("course_id", "assignment_id", "review_id", "assessor_id", "user_id", "assessor", "assessee")
+
+
+def compare_report_runs(t, earlier: str = "2026-04-01T00:00:00+00:00", later: str | None = None) -> DataFrame:
+    """Reviews that are new or changed between two runs of the assessments
+    report: one built from the records up to ``earlier``, one up to ``later``
+    (all records when not given)."""
+
+    def run(until: str | None) -> DataFrame:
+        def known(df: DataFrame, time: str) -> DataFrame:
+            return df if until is None else df.filter(F.col(time) <= F.lit(until).cast("timestamp"))
+
+        past = t.replace(peer_reviews=known(t.peer_reviews, "updated_at"),
+                         rubric_assessments=known(t.rubric_assessments, "created_at"))
+        entry = F.when(F.col("assessment_id").isNotNull(), F.struct("assessment_seq", "assessment_id", "total_score"))
+        return (review_rows(past, "left").groupBy("course_id", "assignment_id", "review_id", "workflow_state")
+                .agg(F.array_sort(F.collect_list(entry))["total_score"].alias("scores")))
+
+    before = run(earlier).select("review_id", F.struct(F.col("workflow_state").alias("state"), "scores").alias("b"))
+    now = run(later).join(before, "review_id", "left")
+    same = F.col("b.state").eqNullSafe(F.col("workflow_state")) & F.col("b.scores").eqNullSafe(F.col("scores"))
+    return (now.filter(F.col("b").isNull() | ~same)
+            .select("course_id", "assignment_id", "review_id",
+                    F.when(F.col("b").isNull(), "new").otherwise("changed").alias("change"),
+                    F.col("b.state").alias("state_before"), F.col("workflow_state").alias("state_after"),
+                    F.col("b.scores").alias("scores_before"), F.col("scores").alias("scores_after")))

@@ -18,6 +18,7 @@ from peergrid.operators.cleaning import (
 from peergrid.operators.matching import assignment_rubrics, matched_scores, review_rows
 from peergrid.operators.pairs import gaps_from_histogram, value_histogram
 from peergrid.operators.rubric_items import assessment_items, rubric_criteria, winning_items
+from peergrid.plans.quality import flag_invalid_points
 
 
 def _per_submission(t) -> DataFrame:
@@ -298,3 +299,61 @@ def rubric_criterion_drift(t) -> DataFrame:
             .select("rubric_id", "criterion_id", "criterion_pos", "course_id", "assignment_id", "n",
                     (F.col("_s") / F.col("n")).alias("mean_points"), "rubric_mean", drift.alias("drift"),
                     _ratio(drift, F.col("max_points")).alias("drift_pct")))
+
+
+def grading_decision_sheet(t) -> DataFrame:
+    """Per submission the median of its peer totals, as a share of the rubric's
+    maximum, and what to check before accepting it as the grade."""
+    flagged = flag_invalid_points(t).select("assessment_id", F.lit(True).alias("_invalid"))
+    given = (review_rows(t, "inner").select(F.col("asset_id").alias("submission_id"), "assessment_id", "total_score")
+             .distinct().join(flagged, "assessment_id", "left").groupBy("submission_id").agg(
+                 F.count("total_score").alias("n_scores"), F.median("total_score").alias("_median"),
+                 F.min("total_score").alias("_low"), F.max("total_score").alias("_high"),
+                 F.bool_or(F.col("total_score") == 0).alias("_zero"), F.max("_invalid").alias("_invalid")))
+    done = (current_reviews(t.peer_reviews).filter(is_completed()).groupBy(F.col("asset_id").alias("submission_id"))
+            .agg(F.count(F.lit(1)).alias("n_completed")))
+    rubric = assignment_rubrics(t.assignments, t.rubrics).select("assignment_id", "points_possible", "peer_review_count")
+    most = F.when(F.col("points_possible") > 0, F.col("points_possible"))
+    n_completed = F.coalesce("n_completed", F.lit(0))
+    checks = F.array(F.when(F.col("_zero"), "zero_score"),
+                     F.when((F.col("_high") - F.col("_low")) / most > 0.3, "inconsistent"),
+                     F.when(n_completed < F.col("peer_review_count"), "few_reviews"),
+                     F.when(F.col("_invalid"), "invalid_points"))
+    return (t.submissions.filter("workflow_state != 'unsubmitted'").withColumnRenamed("id", "submission_id")
+            .join(rubric, "assignment_id").join(given, "submission_id", "left").join(done, "submission_id", "left")
+            .select("course_id", "assignment_id", "submission_id", "user_id",
+                    F.coalesce("n_scores", F.lit(0)).alias("n_scores"), (F.col("_median") / most).alias("suggested_pct"),
+                    n_completed.alias("n_completed"), F.col("score").alias("staff_score"),
+                    F.array_compact(checks).alias("checks")))
+
+
+def criterion_rater_reliability(t) -> DataFrame:
+    """Krippendorff's alpha (interval data) of each rubric criterion.
+
+    The squared differences of all pairs of values follow from their number,
+    sum and sum of squares, so no pairs are formed.
+    """
+    peers = distinct_assessments(t.rubric_assessments).filter(
+        (F.col("assessment_type") == "peer_review") & F.col("assessor_id").isNotNull())
+    latest = peers.groupBy("rubric_id", "artifact_id", "assessor_id").agg(
+        F.max_by(F.struct("id", "data"), "assessment_seq").alias("a"))
+    items = winning_items(assessment_items(latest.select("rubric_id", "a.*")))
+    owner = latest.select(F.col("a.id").alias("assessment_id"), "artifact_id")
+
+    def spread(n, total, squares):
+        return 2 * F.greatest(F.lit(0.0), n * squares - total * total)
+
+    v = F.col("points")
+    per = (items.filter(F.col("points_status") == OK).join(owner, "assessment_id")
+           .groupBy("rubric_id", "criterion_id", "artifact_id")
+           .agg(F.count(v).alias("m"), F.sum(v).alias("s"), F.sum(v * v).alias("q"), F.min(v).alias("lo"), F.max(v).alias("hi"))
+           .filter("m > 1"))
+    within = F.when(F.col("lo") < F.col("hi"), spread(F.col("m"), F.col("s"), F.col("q"))).otherwise(0.0) / (F.col("m") - 1)
+    total = per.groupBy("rubric_id", "criterion_id").agg(
+        F.count(F.lit(1)).alias("n_submissions"), F.sum("m").alias("n_values"), F.sum(within).alias("within"),
+        F.sum("s").alias("s"), F.sum("q").alias("q"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    n = F.col("n_values")
+    alpha = F.when(F.col("lo") < F.col("hi"), 1 - (F.col("within") / n) / (spread(n, F.col("s"), F.col("q")) / (n * (n - 1))))
+    return (rubric_criteria(t.rubrics).join(total, ["rubric_id", "criterion_id"], "left")
+            .select("rubric_id", "criterion_pos", "criterion_id", F.coalesce("n_submissions", F.lit(0)).alias("n_submissions"),
+                    F.coalesce("n_values", F.lit(0)).alias("n_values"), alpha.alias("alpha")))

@@ -136,3 +136,9 @@ def test_current_review_is_latest_version(spark):
                              review(1, 1, 10, 5, 1, 2, 50, "completed", hours=5)])
     (row,) = reports.count_reviews_by_assessor(t).collect()
     assert (row.num_assigned, row.num_completed) == (1, 1)
+
+
+def test_a_run_compared_with_itself_has_no_changes(two_scopes):
+    moment = "2026-03-02T12:00:00+00:00"
+    assert reports.compare_report_runs(two_scopes, moment, moment).count() == 0
+    assert {r.change for r in reports.compare_report_runs(two_scopes, "2000-01-01T00:00:00+00:00").collect()} == {"new"}
