@@ -25,20 +25,11 @@ from peergrid.plans.comments import review_submission_comments
 from peergrid.session import ensure_checkpoint_dir
 from peergrid.sources import sinks
 
-ROWS_PER_FILE = 1_000_000
-
 
 def _headings(t) -> DataFrame:
     """The heading table, kept in memory: it is small (rows per rubric
-    criterion) and several parts of one export read it.  Ids the rubric
-    lacks get a comment heading ``<id> comment`` for the wide report."""
-    labels = reports.label_rubric_columns(t)
-    sizes = t.rubrics.select(F.col("id").alias("rubric_id"), F.size(F.coalesce("data", F.array())).alias("_n"))
-    unknown_comments = (labels.filter(F.col("kind") == "points").join(sizes, "rubric_id")
-                        .filter(F.col("position") > F.col("_n"))
-                        .select("rubric_id", F.lit("comment").alias("kind"), "criterion_id", "position",
-                                F.concat(F.col("criterion_id"), F.lit(" comment")).alias("heading")))
-    return labels.unionByName(unknown_comments).persist()
+    criterion) and several parts of one export read it."""
+    return reports.label_rubric_columns(t).persist()
 
 
 def _cells_with_position(t, headings: DataFrame) -> DataFrame:
@@ -90,14 +81,6 @@ def _write_lines(lines: DataFrame, path: str) -> None:
      .write.mode("errorifexists").partitionBy("course_id", "assignment_id", "part").text(path))
 
 
-def _parts(rows: DataFrame, key: str) -> DataFrame:
-    """Split a scope into files of at most ROWS_PER_FILE rows."""
-    sizes = rows.groupBy("course_id", "assignment_id").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(ROWS_PER_FILE)).cast("int").alias("_nparts"))
-    return (rows.join(sizes, ["course_id", "assignment_id"])
-            .withColumn("part", F.pmod(F.xxhash64(key), F.col("_nparts")).cast("int")))
-
-
 def _manifest(lines: DataFrame) -> DataFrame:
     return lines.groupBy("course_id", "assignment_id").agg(
         F.count_if(F.col("_order") >= 0).alias("rows"), F.max(F.when(F.col("_order") < 0, F.col("line"))).alias("header"))
@@ -138,7 +121,7 @@ def assessments_wide_lines(t, include_comments: bool = True) -> tuple[DataFrame,
     # The total needs a rubric; criterion columns also need criteria (NULL cells drop out of the line).
     gated = [F.when(scored, score_cells[0])] + [F.when(scored & (F.col("_w") > 0), c) for c in score_cells[1:]]
     line = F.concat_ws(",", *data_cells, *gated, *tail)
-    data = rows.select("course_id", "assignment_id", F.col("review_id").alias("_key"), line.alias("line"),
+    data = rows.select("course_id", "assignment_id", line.alias("line"),
                        F.col("review_seq").alias("_order"),
                        F.struct(F.coalesce("assessment_id", F.lit(-1)).cast("long").alias("t")).alias("_tie"))
     head_map = headings.groupBy("rubric_id").agg(
@@ -160,22 +143,29 @@ def assessments_wide_lines(t, include_comments: bool = True) -> tuple[DataFrame,
     has_rubric = F.col("rubric_id").isNotNull()
     head_gated = [F.when(has_rubric, head_score[0])] + [F.when(has_rubric & (hw > 0), c) for c in head_score[1:]]
     head_line = F.concat_ws(",", *head_cells, *head_gated, *head_tail)
-    header = scopes.select("course_id", "assignment_id", F.lit(None).cast("long").alias("_key"),
+    header = scopes.select("course_id", "assignment_id",
                            head_line.alias("line"), F.lit(-1).cast("long").alias("_order"),
                            F.struct(F.lit(-1).cast("long").alias("t")).alias("_tie"))
     return data, header
 
 
 def _with_headers(data: DataFrame, header: DataFrame) -> DataFrame:
-    """Data lines split into parts, plus the heading line once per part."""
-    parted = _parts(data, "_key")
+    """Data lines in parts, plus the heading line once per part.
+
+    Parts are ranges of the export order, so the files of an assignment
+    follow each other and a large one is spread over several tasks.  The
+    lines are stored, since writing and counting both read them.
+    """
+    parted = (data.repartitionByRange("course_id", "assignment_id", "_order", "_tie")
+              .withColumn("part", F.spark_partition_id()).checkpoint())
     parts = parted.select("course_id", "assignment_id", "part").distinct()
-    return parted.drop("_nparts").unionByName(header.join(parts, ["course_id", "assignment_id"]))
+    return parted.unionByName(header.join(parts, ["course_id", "assignment_id"]))
 
 
 def assessments_wide_csv_export(t, out_dir: str, include_comments: bool = True) -> DataFrame:
     """Write the wide assessments report per assignment; return a manifest
     of (course_id, assignment_id, rows, header)."""
+    ensure_checkpoint_dir(t.spark)
     data, header = assessments_wide_lines(t, include_comments)
     lines = _with_headers(data, header)
     _write_lines(lines, out_dir)
@@ -195,13 +185,13 @@ def overview_wide_lines(t) -> tuple[DataFrame, DataFrame]:
     line = F.concat_ws(",", csv_cell(F.col("user_id").cast("string")), csv_cell(F.col("name")),
                        F.col("num_assigned").cast("string"), F.col("num_completed").cast("string"),
                        F.when(F.col("_n") > 0, scores))
-    data = rows.select("course_id", "assignment_id", F.col("user_id").alias("_key"), line.alias("line"),
+    data = rows.select("course_id", "assignment_id", line.alias("line"),
                        F.col("roster_seq").alias("_order"), F.struct(F.col("user_id").alias("t")).alias("_tie"))
     heads = F.array_join(F.transform(F.filter(slots, lambda i: i <= F.col("_n")),
                                      lambda i: F.concat(F.lit("Review: "), i.cast("string"))), ",")
     head_line = F.concat_ws(",", F.lit("user_id,Name,Num Assigned Peer Reviews,Num Completed Peer Reviews"),
                             F.when(F.col("_n") > 0, heads))
-    header = order.select("course_id", "assignment_id", F.lit(None).cast("long").alias("_key"),
+    header = order.select("course_id", "assignment_id",
                           head_line.alias("line"), F.lit(-1).cast("long").alias("_order"),
                           F.struct(F.lit(-1).cast("long").alias("t")).alias("_tie"))
     return data, header
@@ -209,6 +199,7 @@ def overview_wide_lines(t) -> tuple[DataFrame, DataFrame]:
 
 def overview_wide_csv_export(t, out_dir: str) -> DataFrame:
     """Write the wide overview (``Review: 1`` .. ``Review: n``) per assignment."""
+    ensure_checkpoint_dir(t.spark)
     data, header = overview_wide_lines(t)
     lines = _with_headers(data, header)
     _write_lines(lines, out_dir)
@@ -295,11 +286,10 @@ def build_reports(t, out_dir: str, include_comments: bool = True, include_given_
     counts = []
     for name, (data, header) in (("assessments", assessments_wide_lines(t, include_comments)),
                                  ("overview", overview_wide_lines(t))):
-        lines = _with_headers(keep(data), keep(header)).persist()
+        lines = _with_headers(keep(data), keep(header))
         _write_lines(lines, f"{run_dir}/{name}")
         counts.append(_manifest(lines).select("course_id", "assignment_id", F.lit(name).alias("report"), "rows")
                       .checkpoint())
-        lines.unpersist()
     if include_given_scores:
         given = keep(reports.given_scores_report(t)).persist()
         sinks.write_report_csv(given.select("course_id", "assignment_id",

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peergrid.functions.points import points_value
 from peergrid.functions.text import double_text, none_text
 from peergrid.operators.cleaning import (
     current_reviews, distinct_assessments, is_completed, student_roster,
@@ -22,6 +23,7 @@ from peergrid.operators.cleaning import (
 from peergrid.operators.matching import assignment_rubrics, review_rows
 from peergrid.operators.names import with_roster_name
 from peergrid.operators.rubric_items import assessment_items, rubric_criteria, winning_items
+from peergrid.plans.comments import review_submission_comments
 
 LONG_MIN = -(2 ** 63)
 
@@ -90,6 +92,8 @@ def overview_report(t) -> DataFrame:
     ``num_assigned``/``num_completed`` count reviews the student gives;
     ``review_scores`` lists the totals of the report rows they received,
     ordered by review then assessment export order (NULL when unscored).
+    It is empty for everyone in an assignment without a rubric, or whose
+    rubric has no assessment: that report has no score columns.
     """
     reviews = current_reviews(t.peer_reviews)
     scopes = reviews.select("course_id", "assignment_id").distinct()
@@ -97,7 +101,8 @@ def overview_report(t) -> DataFrame:
                                             "roster_seq")
     base = scopes.join(roster, "course_id")
     counts = workload(reviews).withColumnRenamed("assessor_id", "user_id")
-    received = _ordered_scores(review_rows(t, "left"))
+    scored = t.rubric_assessments.select("rubric_id").distinct()
+    received = _ordered_scores(review_rows(t, "left").join(scored, "rubric_id", "left_semi"))
     empty = F.array().cast("array<double>")
     return (base.join(counts, ["course_id", "assignment_id", "user_id"], "left")
             .join(received, ["course_id", "assignment_id", "user_id"], "left")
@@ -149,6 +154,35 @@ def criterion_scores_report(t) -> DataFrame:
     return known.select(*cols).unionByName(unknown.select(*cols))
 
 
+def full_assessments_report(t) -> DataFrame:
+    """The assessments report with all criteria and submission comments in
+    the same row.
+
+    ``criteria`` lists the rubric's criteria in order, then the ids that only
+    the assessment has, sorted.  An assessment's items are matched to its
+    rubric within the row, so they are never shuffled one by one.
+    """
+    rubrics = t.rubrics.select(F.col("id").alias("rubric_id"), F.coalesce("data", F.array()).alias("defined"))
+    items = F.filter(F.coalesce("data", F.array()), lambda i: i["criterion_id"].isNotNull())
+    given = (distinct_assessments(t.rubric_assessments)
+             .select(F.col("id").alias("assessment_id"), "rubric_id", F.reverse(items).alias("items"))
+             .join(rubrics, "rubric_id"))
+
+    def cell(criterion_id, heading):
+        last = F.get(F.filter("items", lambda i: i["criterion_id"] == criterion_id), F.lit(0))
+        return F.struct(criterion_id.alias("criterion_id"), heading.alias("heading"),
+                        points_value(last["points"]).alias("points"), last["comments"].alias("comment"))
+
+    known = F.transform("defined", lambda c: cell(c["id"], F.concat(
+        none_text(c["description"]), F.lit(" ("), double_text(c["points"]), F.lit(")"))))
+    others = F.array_sort(F.array_except(F.col("items.criterion_id"), F.col("defined.id")))
+    criteria = given.select("assessment_id", F.concat(known, F.transform(others, lambda i: cell(i, i))).alias("criteria"))
+    comments = review_submission_comments(t).select("review_id", F.col("comments").alias("submission_comments"))
+    return (assessments_report(t).join(criteria, "assessment_id", "left").join(comments, "review_id", "left")
+            .select("course_id", "assignment_id", "review_id", "assessment_id", "user_id", "assessor_id", "state",
+                    "assessor", "assessee", "total_score", "criteria", "submission_comments"))
+
+
 def given_scores_report(t) -> DataFrame:
     """The staff grade of each submission with the name the submission carries."""
     s = t.submissions
@@ -177,8 +211,8 @@ def label_rubric_columns(t) -> DataFrame:
 
     Position 0 is the total; criteria follow in rubric order (a points and a
     comment heading each), then ids that assessments use but the rubric
-    lacks (sorted; one points heading, the raw id).  Headings of one kind
-    that clash get `` [id]`` appended.
+    lacks (sorted; headed by the raw id).  Headings of one kind that clash get
+    `` [id]`` appended.
     """
     rubrics = t.rubrics
     total = rubrics.select(F.col("id").alias("rubric_id"), F.lit("total").alias("kind"),
@@ -203,8 +237,11 @@ def label_rubric_columns(t) -> DataFrame:
     order = Window.partitionBy("rubric_id").orderBy("criterion_id")
     unknown = used.select("rubric_id", "criterion_id",
                           (F.col("_n") + F.row_number().over(order)).alias("position"))
-    unknown_rows = unknown.select("rubric_id", F.lit("points").alias("kind"), "criterion_id", "position",
-                                  F.col("criterion_id").alias("heading"))
+    unknown_rows = unknown.select(
+        "rubric_id", "criterion_id", "position",
+        F.inline(F.array(F.struct(F.lit("points").alias("kind"), F.col("criterion_id").alias("heading")),
+                         F.struct(F.lit("comment").alias("kind"),
+                                  F.concat("criterion_id", F.lit(" comment")).alias("heading")))))
     allrows = total.unionByName(points).unionByName(comments).unionByName(unknown_rows)
     clash = Window.partitionBy("rubric_id", "kind", "heading")
     return allrows.select(

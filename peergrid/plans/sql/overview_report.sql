@@ -6,7 +6,7 @@ wl AS (
 rec AS (
   SELECT course_id, assignment_id, user_id,
          list(total_score ORDER BY review_seq, assessment_seq NULLS FIRST, assessment_id NULLS FIRST) AS review_scores
-  FROM rrows GROUP BY ALL)
+  FROM rrows WHERE rubric_id IN (SELECT rubric_id FROM ra) GROUP BY ALL)
 SELECT s.course_id, s.assignment_id, r.id AS user_id, r.name,
        coalesce(wl.n, 0) AS num_assigned, coalesce(wl.d, 0) AS num_completed,
        coalesce(rec.review_scores, []::DOUBLE[]) AS review_scores
