@@ -77,6 +77,7 @@ def _stored(plan: Callable[..., DataFrame], name: str):
 # Reports.
 assessments_report = _stored(reports.assessments_report, "assessments_report")
 assessments_report_unscored = on_files(reports.assessments_report_unscored)
+full_assessments_report = on_files(reports.full_assessments_report)
 overview_report = on_files(reports.overview_report)
 compare_report_runs = on_files(reports.compare_report_runs)
 received_scores = on_files(reports.received_scores)
@@ -150,6 +151,7 @@ rubric_usage = on_files(scores.rubric_usage)
 assignment_dashboard = on_files(scores.assignment_dashboard)
 approx_score_quantiles = on_files(scores.approx_score_quantiles)
 calibrated_peer_grades = on_files(scores.calibrated_peer_grades)
+assessor_reliability = on_files(scores.assessor_reliability)
 rubric_criterion_drift = on_files(scores.rubric_criterion_drift)
 criterion_rater_reliability = on_files(scores.criterion_rater_reliability)
 grading_decision_sheet = on_files(scores.grading_decision_sheet)

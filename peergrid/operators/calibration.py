@@ -6,171 +6,88 @@ constant between the t's and b's of one connected component of the
 assessor-submission graph, so the biases of each component are made to
 sum to zero.
 
-Components are found with the DataFrame connected-components operator.
-A component whose observation count is within ``max_task_obs`` is solved
-in one task by preconditioned conjugate gradients on its normal
-equations (numpy, vectorised with ``bincount``); larger components are
-solved by alternating least squares on DataFrames, so no task ever holds
-more than the checked bound.
+For given biases the best grade of a submission is the mean of x - b_a, so
+only the biases are unknown.  They are found by conjugate gradients on
+DataFrames, for all groups at once.  Observations are laid out twice, by
+assessor and by submission, so that a step shuffles only partial sums.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from peergrid.operators.graph import connected_components
-from peergrid.session import ensure_checkpoint_dir, ship_package
-
-MAX_TASK_OBS = 2_000_000
+from peergrid.session import ensure_checkpoint_dir, scratch_path
+from peergrid.sources.sinks import delete_path
 
 SUBMISSION, ASSESSOR = "submission", "assessor"
 
 
-def _solve_component(s: np.ndarray, a: np.ndarray, x: np.ndarray, comp: np.ndarray | None = None,
-                     tol: float = 1e-13, max_iter: int | None = None):
-    """Least-squares t (per submission) and b (per assessor), the biases of
-    each connected component (``comp`` per observation; one component when
-    absent) summing to zero.  Returns (s_ids, t, s_counts, a_ids, b, a_counts).
-
-    Preconditioned conjugate gradients on the normal equations; the system
-    is block diagonal over components, so several components are solved
-    together."""
-    s_ids, si = np.unique(s, return_inverse=True)
-    a_ids, ai = np.unique(a, return_inverse=True)
-    ns, na = len(s_ids), len(a_ids)
-    cs = np.bincount(si, minlength=ns).astype(float)
-    ca = np.bincount(ai, minlength=na).astype(float)
-
-    def mult(y):
-        r = y[si] + y[ns + ai]
-        return np.concatenate([np.bincount(si, r, ns), np.bincount(ai, r, na)])
-
-    rhs = np.concatenate([np.bincount(si, x, ns), np.bincount(ai, x, na)])
-    diag = np.concatenate([cs, ca])
-    y = np.zeros(ns + na)
-    res = rhs - mult(y)
-    z = res / diag
-    p = z.copy()
-    rz = res @ z
-    scale = max(float(np.abs(rhs).max(initial=0.0)), 1.0)
-    for _ in range(max_iter or 20 * (ns + na) + 100):
-        if np.abs(res).max(initial=0.0) <= tol * scale:
-            break
-        q = mult(p)
-        pq = p @ q
-        if pq <= 0:
-            break
-        alpha = rz / pq
-        y += alpha * p
-        res -= alpha * q
-        z = res / diag
-        rz_new = res @ z
-        p = z + (rz_new / rz) * p
-        rz = rz_new
-    if np.abs(rhs - mult(y)).max(initial=0.0) > 1e-8 * scale:
-        raise RuntimeError("calibration did not converge")
-    t, b = y[:ns], y[ns:]
-    if comp is None:
-        comp = np.zeros(len(s), dtype=np.int64)
-    c_ids, ci = np.unique(comp, return_inverse=True)
-    s_comp = np.zeros(ns, dtype=np.int64)
-    s_comp[si] = ci
-    a_comp = np.zeros(na, dtype=np.int64)
-    a_comp[ai] = ci
-    per = np.bincount(a_comp, minlength=len(c_ids))
-    shift = np.bincount(a_comp, b, len(c_ids)) / np.maximum(per, 1)
-    return s_ids, t + shift[s_comp], cs, a_ids, b - shift[a_comp], ca
-
-
-OUT_FIELDS = [StructField("kind", StringType()), StructField("entity_id", LongType()),
-              StructField("value", DoubleType()), StructField("n_obs", LongType())]
+def _biases(obs: DataFrame, keys: list[str], tolerance: float, max_steps: int) -> DataFrame:
+    """keys + ``a``, ``b`` (bias) and ``n`` (observations), up to a constant per component.
 
-
-def _in_task(keys_schema: list[StructField]):
-    schema = StructType(keys_schema + OUT_FIELDS)
-    key_names = [f.name for f in keys_schema]
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        s_ids, t, cs, a_ids, b, ca = _solve_component(pdf["s"].to_numpy(), pdf["a"].to_numpy(),
-                                                      pdf["x"].to_numpy(dtype=float), pdf["component"].to_numpy())
-        first = {k: pdf[k].iloc[0] for k in key_names}
-        out = pd.concat([
-            pd.DataFrame({"kind": SUBMISSION, "entity_id": s_ids, "value": t, "n_obs": cs.astype("int64")}),
-            pd.DataFrame({"kind": ASSESSOR, "entity_id": a_ids, "value": b, "n_obs": ca.astype("int64")}),
-        ], ignore_index=True)
-        for k in key_names:
-            out[k] = first[k]
-        return out[[f.name for f in schema.fields]]
-
-    return schema, solve
-
-
-def _distributed(obs: DataFrame, keys: list[str], tol: float = 1e-12, max_iter: int = 10_000) -> DataFrame:
-    """Alternating least squares over DataFrames for oversized components."""
-    ensure_checkpoint_dir(obs.sparkSession)
-    g = keys + ["component"]
-    t = obs.groupBy(*g, "s").agg(F.avg("x").alias("t"))
-    b = obs.select(*g, "a").distinct().withColumn("b", F.lit(0.0))
-    scale = max(1.0, obs.agg(F.max(F.abs("x"))).first()[0] or 0.0)
-    for _ in range(max_iter):
-        b_new = (obs.join(t, g + ["s"]).groupBy(*g, "a").agg(F.avg(F.col("x") - F.col("t")).alias("b")))
-        t_new = (obs.join(b_new, g + ["a"]).groupBy(*g, "s").agg(F.avg(F.col("x") - F.col("b")).alias("t")))
-        t_new, b_new = t_new.checkpoint(), b_new.checkpoint()
-        delta = (t_new.join(t.withColumnRenamed("t", "_o"), g + ["s"])
-                 .agg(F.max(F.abs(F.col("t") - F.col("_o")))).first()[0])
-        t, b = t_new, b_new
-        if delta is None or delta <= tol * scale:
+    Raises when the largest remaining correction of a bias is still above
+    ``tolerance`` after ``max_steps`` steps.
+    """
+    tasks = int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    assessor, submission = keys + ["a"], keys + ["s"]
+    by_assessor = obs.repartition(tasks, *assessor).persist()
+    by_submission = obs.repartition(tasks, *submission).persist()
+
+    means = by_submission.groupBy(*submission).agg(F.avg("x").alias("m"))
+    start = (by_submission.join(means, submission).groupBy(*assessor)
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("x") - F.col("m")).alias("r")))
+    state = start.select(*assessor, "n", F.lit(0.0).alias("b"), "r", (F.col("r") / F.col("n")).alias("p")).checkpoint()
+    r, p, q, n = (F.col(c) for c in "rpqn")
+    folder, stored = scratch_path(obs.sparkSession, "calibration"), None
+    for step in range(max_steps):
+        # The normal equations applied to the search direction p.
+        shared = by_assessor.join(state.select(*assessor, "p"), assessor).groupBy(*submission).agg(F.avg("p").alias("u"))
+        moved = by_submission.join(shared, submission).groupBy(*assessor).agg(F.sum("u").alias("w"))
+        sums = Observation()
+        (state.join(moved, assessor).select(*assessor, "n", "b", "r", "p", (n * p - F.col("w")).alias("q"))
+         .observe(sums, F.max(F.abs(r / n)).alias("left"), F.sum(p * q).alias("pq"), F.sum(r * r / n).alias("rr"),
+                  F.sum(r * q / n).alias("rq"), F.sum(q * q / n).alias("qq"))
+         .write.parquet(f"{folder}/{step}"))
+        if stored is not None:
+            delete_path(obs.sparkSession, stored)
+        stored = f"{folder}/{step}"
+        state, d = obs.sparkSession.read.parquet(stored), sums.get
+        if d["left"] is None or d["left"] <= tolerance:
             break
+        length = d["rr"] / d["pq"]
+        turn = max(0.0, 1 - 2 * length * d["rq"] / d["rr"] + length * length * d["qq"] / d["rr"])
+        rest = r - F.lit(length) * q
+        state = state.select(*assessor, "n", (F.col("b") + F.lit(length) * p).alias("b"), rest.alias("r"),
+                             (rest / n + F.lit(turn) * p).alias("p"))
     else:
-        raise RuntimeError("calibration did not converge")
-    shift = b.groupBy(*g).agg(F.avg("b").alias("_c"))
-    n_s = obs.groupBy(*g, "s").agg(F.count(F.lit(1)).alias("n_obs"))
-    n_a = obs.groupBy(*g, "a").agg(F.count(F.lit(1)).alias("n_obs"))
-    subs = (t.join(shift, g).join(n_s, g + ["s"])
-            .select(*g, F.lit(SUBMISSION).alias("kind"), F.col("s").alias("entity_id"),
-                    (F.col("t") + F.col("_c")).alias("value"), "n_obs"))
-    assessors = (b.join(shift, g).join(n_a, g + ["a"])
-                 .select(*g, F.lit(ASSESSOR).alias("kind"), F.col("a").alias("entity_id"),
-                         (F.col("b") - F.col("_c")).alias("value"), "n_obs"))
-    return subs.unionByName(assessors)
+        raise RuntimeError(f"calibration did not converge in {max_steps} steps")
+    by_assessor.unpersist()
+    by_submission.unpersist()
+    return state.select(*assessor, "b", "n")
 
 
-def calibrate(obs: DataFrame, keys: list[str], max_task_obs: int = MAX_TASK_OBS) -> DataFrame:
+def calibrate(obs: DataFrame, keys: list[str], tolerance: float = 1e-9, max_steps: int = 10_000) -> DataFrame:
     """``obs``: keys + ``s`` (submission), ``a`` (assessor), ``x`` (total).
 
     Returns keys + kind ('submission' | 'assessor'), entity_id, value, n_obs.
     """
-    ship_package(obs.sparkSession)
+    ensure_checkpoint_dir(obs.sparkSession)
+    obs = obs.select(*keys, "s", "a", F.col("x").cast("double").alias("x")).checkpoint()
     node_s, node_a = F.col("s") * 2, F.col("a") * 2 + 1
     nodes = (obs.select(*keys, node_s.alias("node"))
              .unionByName(obs.select(*keys, node_a.alias("node"))))
-    edges = obs.select(*keys, node_s.alias("src"), node_a.alias("dst"))
-    comp = connected_components(nodes, edges, keys)
-    labels = comp.select(*keys, F.col("node").alias("_n"), "component")
-    labelled = (obs.withColumn("_n", node_s).join(labels, keys + ["_n"])
-                .select(*keys, "component", "s", "a", "x"))
-    # A task solves a whole group (all components of it) when the group is
-    # within the bound, else one component; components beyond the bound are
-    # solved on DataFrames.
-    group_size = labelled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_gsize"))
-    comp_size = labelled.groupBy(*keys, "component").agg(F.count(F.lit(1)).alias("_csize"))
-    sized = labelled.join(group_size, keys).join(comp_size, keys + ["component"])
-    unit = F.when(F.col("_gsize") <= max_task_obs, F.lit(-1)).otherwise(F.col("component"))
-    small = (sized.filter(F.col("_csize") <= max_task_obs).withColumn("_unit", unit)
-             .drop("_gsize", "_csize"))
-    large = sized.filter(F.col("_csize") > max_task_obs).drop("_gsize", "_csize")
-    key_fields = [f for f in small.schema.fields if f.name in keys]
-    schema, solve = _in_task(key_fields)
-    # Spread units over the configured number of tasks (adaptive execution
-    # would otherwise pack these small but CPU-heavy groups into one task).
-    n_tasks = int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    solved = (small.repartition(n_tasks, *keys, "_unit")
-              .groupBy(*keys, "_unit").applyInPandas(solve, schema))
-    out = solved
-    if not large.isEmpty():
-        out = out.unionByName(_distributed(large, keys).drop("component"))
-    return out
+    component = connected_components(nodes, obs.select(*keys, node_s.alias("src"), node_a.alias("dst")), keys)
+    biases = (_biases(obs, keys, tolerance, max_steps).withColumn("node", node_a)
+              .join(component, keys + ["node"]).drop("node"))
+    centre = biases.groupBy(*keys, "component").agg(F.avg("b").alias("c"))
+    biases = biases.join(centre, keys + ["component"]).select(*keys, "a", (F.col("b") - F.col("c")).alias("b"), "n")
+    grades = obs.join(biases, keys + ["a"]).groupBy(*keys, "s").agg(
+        F.avg(F.col("x") - F.col("b")).alias("t"), F.count(F.lit(1)).alias("n"))
+
+    def rows(df: DataFrame, kind: str, entity: str, value: str) -> DataFrame:
+        return df.select(*keys, F.lit(kind).alias("kind"), F.col(entity).alias("entity_id"),
+                         F.col(value).alias("value"), F.col("n").alias("n_obs"))
+
+    return rows(grades, SUBMISSION, "s", "t").unionByName(rows(biases, ASSESSOR, "a", "b"))

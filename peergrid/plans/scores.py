@@ -274,6 +274,24 @@ def calibrated_peer_grades(t) -> DataFrame:
         "course_id", "assignment_id", "kind", "entity_id", "value", "n_obs")
 
 
+def assessor_reliability(t) -> DataFrame:
+    """How far each assessor's totals sit from the calibrated grades of the
+    submissions, as a share of the rubric's maximum, over all courses."""
+    from peergrid.operators.calibration import SUBMISSION, calibrate
+
+    keys = ["course_id", "assignment_id"]
+    obs = (matched_scores(t).filter(F.col("points_possible") > 0)
+           .select(*keys, F.col("asset_id").alias("s"), F.col("assessor_id").alias("a"), F.col("total_score").alias("x"),
+                   "points_possible"))
+    grades = (calibrate(obs, keys).filter(F.col("kind") == SUBMISSION)
+              .select(*keys, F.col("entity_id").alias("s"), F.col("value").alias("t")))
+    deviation = (F.col("x") - F.col("t")) / F.col("points_possible")
+    return obs.join(grades, keys + ["s"]).groupBy(F.col("a").alias("assessor_id")).agg(
+        F.count_distinct("course_id").alias("n_courses"), F.count_distinct("assignment_id").alias("n_assignments"),
+        F.count(F.lit(1)).alias("n_scores"), F.avg(deviation).alias("mean_deviation"),
+        F.avg(F.abs(deviation)).alias("mean_abs_deviation"))
+
+
 def rubric_criterion_drift(t) -> DataFrame:
     """How each criterion of a shared rubric is scored in each assignment
     that uses it, against the rubric-wide mean.

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from peergrid.operators.calibration import _solve_component, calibrate
+from peergrid.operators.calibration import calibrate
 from peergrid.operators.graph import connected_components
 from peergrid.operators.pairs import pairwise_abs_gaps
 from peergrid.operators.quantiles import exact_quantile
@@ -101,6 +101,7 @@ def _obs(seed):
             for a in rnd.choice(list(assessors), size=3, replace=False):
                 rows.append((g, s, int(a), float(50 + 5 * rnd.normal() + bias[a])))
     rows.append((3, 1, 2, 7.0))                                      # a lone observation
+    rows += [(4, i // 2, (i + 1) // 2, float(rnd.normal())) for i in range(40)]  # one long chain
     return rows
 
 
@@ -108,9 +109,8 @@ def test_calibration_matches_dense_solution(spark):
     rows = _obs(0)
     df = spark.createDataFrame(rows, "g long, s long, a long, x double")
     got = {(r.g, r.kind, r.entity_id): r.value for r in calibrate(df, ["g"]).collect()}
-    for g in (1, 2, 3):
+    for g in (1, 2, 3, 4):
         obs = [(s, a, x) for h, s, a, x in rows if h == g]
-        s_ids, t, _, a_ids, b, _ = _solve_component(*map(np.array, zip(*obs)))
         S, A = sorted({o[0] for o in obs}), sorted({o[1] for o in obs})
         m = np.zeros((len(obs) + 1, len(S) + len(A)))
         y = np.zeros(len(obs) + 1)
@@ -126,13 +126,10 @@ def test_calibration_matches_dense_solution(spark):
         assert abs(sum(got[(g, "assessor", a)] for a in A)) < 1e-7
 
 
-def test_calibration_distributed_path_agrees(spark):
-    rows = _obs(1)
-    df = spark.createDataFrame(rows, "g long, s long, a long, x double")
-    small = {(r.g, r.kind, r.entity_id): r.value for r in calibrate(df, ["g"]).collect()}
-    big = {(r.g, r.kind, r.entity_id): r.value for r in calibrate(df, ["g"], max_task_obs=0).collect()}
-    assert small.keys() == big.keys()
-    assert max(abs(small[k] - big[k]) for k in small) < 1e-6
+def test_calibration_says_when_it_does_not_converge(spark):
+    chain = spark.createDataFrame([r for r in _obs(1) if r[0] == 4], "g long, s long, a long, x double")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        calibrate(chain, ["g"], max_steps=2)
 
 
 def test_points_ignore_all_white_space_around(spark):
