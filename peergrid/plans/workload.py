@@ -242,3 +242,22 @@ def review_reminders(t, as_of=None) -> DataFrame:
     named = with_roster_name(per, student_roster(t.users), "assessor_id", "name")
     return named.select("course_id", "assessor_id", "name", "n_open", "n_open_assignments", "n_past_due",
                         "next_due_at")
+
+
+def fully_reviewed_submissions(t) -> DataFrame:
+    """Submissions with all the completed reviews their assignment asks for,
+    and when the required number was reached."""
+    done = current_reviews(t.peer_reviews).filter(is_completed())
+    times = done.groupBy("course_id", "assignment_id", F.col("asset_id").alias("submission_id")).agg(
+        F.count(F.lit(1)).alias("n_completed"), F.array_sort(F.collect_list("updated_at")).alias("times"))
+    asked = t.assignments.select(F.col("id").alias("assignment_id"), F.col("peer_review_count").cast("int").alias("asked"))
+    return (times.join(asked, "assignment_id").filter((F.col("asked") >= 1) & (F.col("n_completed") >= F.col("asked")))
+            .select("course_id", "assignment_id", "submission_id", "n_completed",
+                    F.get("times", F.col("asked") - 1).alias("ready_at")))
+
+
+def stored_reviews_by_course(reviews: DataFrame) -> DataFrame:
+    """Per course, the size and the latest change of a table of current reviews."""
+    return reviews.groupBy("course_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count_if(is_completed()).alias("n_completed"),
+        F.max("updated_at").alias("last_updated"))

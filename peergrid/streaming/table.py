@@ -1,0 +1,90 @@
+"""A stored table with one row per key, kept up to date by small batches.
+
+Each batch adds one folder of rows (a part).  Reading takes, per key, the row
+with the greatest order columns over the parts in use.  After every
+``parts_kept`` batches the parts are rewritten as one, so reading never
+depends on how many batches there were.
+
+A small state record names the parts in use and the last batch applied.  It
+is written after the part, so a stop in between changes nothing, and a batch
+that is applied again is ignored.  There may be one writer at a time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from peergrid.sources.sinks import committed_folders, delete_path, new_attempt
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: list[str], order: list[str],
+                 parts_kept: int = 8):
+        self.spark, self.folder, self.schema = spark, folder.rstrip("/"), schema
+        self.keys, self.order, self.parts_kept = keys, order, parts_kept
+        self._written: list[str] = []
+
+    def _state(self) -> tuple[int, list[str]]:
+        """The last batch applied (-1: none) and the parts in use."""
+        newest = max(committed_folders(self.spark, f"{self.folder}/state"), default=None)
+        if newest is None:
+            return -1, []
+        row = self.spark.read.schema("batch long, parts array<string>").json(f"{self.folder}/state/{newest}").first()
+        return row["batch"], row["parts"]
+
+    def _publish(self, batch: int, parts: list[str]) -> None:
+        record = self.spark.range(1).select(F.lit(batch).alias("batch"), F.array(*map(F.lit, parts)).alias("parts"))
+        record.coalesce(1).write.json(self._new("state"))
+
+    def _new(self, kind: str) -> str:
+        path = f"{self.folder}/{kind}/{new_attempt()}"
+        self._written.append(path)
+        return path
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        """One of ``rows`` per key: the one with the greatest order columns."""
+        columns = rows.columns
+        return (rows.groupBy(*[F.col(k).alias(f"_{k}") for k in self.keys])
+                .agg(F.max_by(F.struct(*columns), F.struct(*self.order)).alias("r")).select("r.*"))
+
+    def last_batch(self) -> int:
+        return self._state()[0]
+
+    def read(self) -> DataFrame:
+        parts = self._state()[1]
+        rows = self.spark.read.schema(self.schema).parquet(*parts) if parts else self.spark.createDataFrame([], self.schema)
+        return self.newest(rows) if len(parts) > 1 else rows
+
+    def merge(self, rows: DataFrame, batch: int) -> None:
+        """Insert or replace the rows' keys; older rows than the stored ones change nothing."""
+        last, parts = self._state()
+        if batch <= last:
+            return
+        part = self._new("parts")
+        self.newest(rows).write.parquet(part)
+        self._publish(batch, [*parts, part])
+        if len(parts) >= self.parts_kept:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the parts as one, ordered by key.
+
+        Replaced parts stay until the next compaction or ``clean``, for
+        readers that have started on them.
+        """
+        batch, parts = self._state()
+        if len(parts) > 1:
+            self.clean()
+            part = self._new("parts")
+            self.read().repartitionByRange(*self.keys).sortWithinPartitions(*self.keys).write.parquet(part)
+            self._publish(batch, [part])
+
+    def clean(self) -> None:
+        """Delete the parts and state records that this object wrote and no reader needs any more."""
+        newest = f"{self.folder}/state/{max(committed_folders(self.spark, f'{self.folder}/state'), default='')}"
+        needed = {newest, *self._state()[1]}
+        for path in self._written:
+            if path not in needed:
+                delete_path(self.spark, path)
+        self._written = [path for path in self._written if path in needed]
