@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peergrid.plans import comments, export, graphs, ingest, models, quality, reports, scores, workload
+from peergrid.plans import comments, export, graphs, ingest, models, quality, reports, research, scores, workload
 from peergrid.session import scratch_path
 from peergrid.sources.sinks import write_table
 from peergrid.sources.tables import Tables
@@ -186,5 +186,6 @@ pivot_criterion_comments_wide = on_files(export.pivot_criterion_comments_wide)
 assessments_wide_csv_export = _on_files_writing(export.assessments_wide_csv_export, "assessments_wide")
 overview_wide_csv_export = _on_files_writing(export.overview_wide_csv_export, "overview_wide")
 export_report_csv = _on_files_writing(export.export_report_csv, "review_comments_csv")
+pseudonymised_research_export = _on_files_writing(research.pseudonymised_research_export, "research")
 build_reports = _on_files_writing(export.build_reports, "reports")
 report_bundle_issues = _on_files_writing(export.report_bundle_issues, "reports")

@@ -1,0 +1,50 @@
+"""A keyed table gives the same rows however its batches arrive or repeat."""
+
+import pytest
+
+from peergrid.session import scratch_path
+from peergrid.sources.sinks import committed_folders
+from peergrid.streaming.table import KeyedTable
+
+SCHEMA = "id long, seen long, value string"
+
+
+@pytest.fixture
+def table(spark):
+    return KeyedTable(spark, scratch_path(spark, "keyed"), SCHEMA, ["id"], ["seen"], parts_kept=3)
+
+
+def _merge(table, batch, *rows):
+    table.merge(table.spark.createDataFrame(rows, SCHEMA), batch)
+
+
+def _rows(table):
+    return sorted(tuple(r) for r in table.read().collect())
+
+
+def test_latest_row_wins_and_repeats_change_nothing(table):
+    assert _rows(table) == []
+    _merge(table, 0, (1, 5, "new"), (1, 4, "old"), (2, 1, None))
+    _merge(table, 1, (1, 3, "late"), (2, 2, "b"))
+    _merge(table, 1, (2, 9, "same batch again"))
+    assert _rows(table) == [(1, 5, "new"), (2, 2, "b")]
+
+
+def test_compaction_keeps_rows_and_removes_old_parts(table):
+    for k in range(6):
+        _merge(table, k, (k, 0, "x"), (0, k, "y"))
+    before = _rows(table)
+    table.compact()
+    table.compact()
+    table.clean()
+    assert _rows(table) == before == [(0, 5, "y")] + [(k, 0, "x") for k in range(1, 6)]
+    assert len(committed_folders(table.spark, f"{table.folder}/parts")) == 1
+
+
+def test_a_part_without_its_state_record_is_ignored(table):
+    _merge(table, 0, (1, 0, "a"))
+    # Made-up leftover of a merge that stopped before its state record.
+    table.spark.createDataFrame([(1, 9, "lost")], SCHEMA).write.parquet(f"{table.folder}/parts/stopped")
+    assert _rows(table) == [(1, 0, "a")]
+    _merge(table, 1, (1, 9, "again"))
+    assert _rows(table) == [(1, 9, "again")]

@@ -138,3 +138,16 @@ def test_points_ignore_all_white_space_around(spark):
     rows = spark.createDataFrame([("\t4",), ("\n2.5\r\n",), (' "5"',)], "raw string")
     got = [tuple(r) for r in rows.select(points_status(F.col("raw")), points_value(F.col("raw"))).collect()]
     assert got == [("ok", 4.0), ("ok", 2.5), ("invalid", None)]
+
+
+def test_assessor_reliability_by_hand(spark):
+    from peergrid.plans.scores import assessor_reliability
+    from tests.builders import assessment, assignment, review, rubric, tables
+
+    # Both assessors scored both submissions; 8 is always 2 points above 9.
+    given = [(8, 50, 7.0), (9, 50, 5.0), (8, 51, 4.0), (9, 51, 2.0)]
+    t = tables(spark, assignments=[assignment(10, 1, 7)], rubrics=[rubric(7, 10.0, [])],
+               peer_reviews=[review(i, 1, 10, i, 1, a, s) for i, (a, s, _) in enumerate(given)],
+               rubric_assessments=[assessment(i, 7, i, a, s, x) for i, (a, s, x) in enumerate(given)])
+    got = {r.assessor_id: tuple(round(v, 6) for v in r[1:]) for r in assessor_reliability(t).collect()}
+    assert got == {8: (1, 1, 2, 0.1, 0.1), 9: (1, 1, 2, -0.1, 0.1)}
