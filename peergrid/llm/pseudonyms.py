@@ -91,12 +91,21 @@ def _spread(digits: str, shape: str) -> str:
     return "".join(next(new) if c.isdigit() else c for c in shape)
 
 
+#: First digits of card numbers; years have others.
+ISSUED = r"(?:[3-6]|2[2-7])"
+_ISSUED = re.compile(ISSUED)
+
+
 def _card(value: str, p: Permutation, inverse: bool) -> str | None:
     digits = re.sub(r"\D", "", value)
     if not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != digits[-1]:
         return None
-    body = p.symbols(digits[:-1], (DIGITS,), "card", inverse)
-    return _spread(body + luhn_digit(body), value)
+    # Numbers that card issuers use turn into such numbers, and others into others.
+    body, issued = digits[:-1], bool(_ISSUED.match(digits))
+    while True:
+        body = p.symbols(body, (DIGITS,), "card", inverse)
+        if bool(_ISSUED.match(body)) == issued:
+            return _spread(body + luhn_digit(body), value)
 
 
 def _phone(value: str, p: Permutation, inverse: bool) -> str | None:
@@ -176,22 +185,30 @@ class Kind:
     replace: Callable[[str, Permutation, bool], str | None]
 
 
-#: Tried in this order where candidates start at the same place.
+#: Tried in this order.  The usual layouts of cards and phones come before the
+#: looser ones, which would run on into a number that follows.
 KINDS = (
     Kind("secret", r"(?i:\b(?:api[_-]?key|access[_-]?key|token|secret|password|passwd)\s*[=:]\s*[\"']?[0-9a-f]{16,}\b)",
          _secret),
     Kind("email", r"(?<![\w.+-])[A-Za-z0-9][\w.+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b", _email),
     Kind("account", r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _account),
     Kind("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
-    Kind("date", r"(?<![\d/.-])(?:\d{4}([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?![/.-]?\d)", _date),
+    Kind("date", r"(?<![\d/.-])(?:\d{4}([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?!\d)", _date),
     Kind("social", r"(?<![\d-])\d{3}-\d\d-\d{4}(?![-\d])", _social),
+    Kind("card", r"(?<![\d+])\d{13,19}(?!\d)", _card),
+    Kind("card", rf"(?<![\d+])(?={ISSUED})\d{{4}}([ -])(?:\d{{4}}\1\d{{4}}\1\d{{4}}|\d{{6}}\1\d{{4,5}})(?!\d)", _card),
+    Kind("phone", r"(?<![\w+])\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)", _phone),
+    Kind("phone", r"(?<![\w+(])(?<!\+\d )(?<!\+\d\d )(?<!\+\d{3} )(?:\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
+                  r"|(?<!-)\d{3}[.-]\d{3}[.-]\d{4}(?![\d-]))", _phone),
     Kind("card", r"(?<![\d+])\d(?:[ -]?\d){12,18}(?![ -]?\d)", _card),
-    Kind("phone", r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
-                  r"|(?<![\w+(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])", _phone),
+    Kind("phone", r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)", _phone),
 )
 
 
-_ANY_DIGITS = re.compile(r"\d[ ()./-]{0,2}\d")
+#: Every kind but e-mail addresses has two digits close to each other or a long token.
+_ANY_VALUE = re.compile(r"\d[ ()./-]{0,2}\d|[0-9A-Fa-f]{16}")
+#: What joins two values belongs to neither.
+_JOINTS = " -/.,;\"'"
 
 
 class Pseudonymizer:
@@ -201,23 +218,47 @@ class Pseudonymizer:
         self.permutation = Permutation(key.encode() if isinstance(key, str) else key)
         self.kinds = [(k, re.compile(k.pattern)) for k in kinds]
 
+    def _values(self, kind: Kind, pattern: re.Pattern, text: str, inverse: bool) -> Iterator[tuple[int, int, str]]:
+        """Values of a kind as (start, end, pseudonym).  A candidate that does not
+        validate is tried again without its last groups, then from its next one."""
+        at = 0
+        while m := pattern.search(text, at):
+            start, end = m.span()
+            at = start + 1
+            for stop in range(end, start, -1):
+                if stop < end and (text[stop].isalnum() or not text[stop - 1].isalnum()
+                                   or not pattern.fullmatch(text, start, stop)):
+                    continue
+                new = kind.replace(text[start:stop], self.permutation, inverse)
+                if new is not None:
+                    yield start, stop, new
+                    at = stop
+                    break
+
     def replace(self, text: str, inverse: bool = False) -> tuple[str, dict[str, int]]:
         """The text with pseudonyms, and how many values of each kind it had.
         With ``inverse`` pseudonyms turn back into the values."""
-        found: list[tuple[int, int, str, str]] = []
-        # Every kind has an at sign or two digits close to each other.
-        if "@" not in text and not _ANY_DIGITS.search(text):
+        if "@" not in text and not _ANY_VALUE.search(text):
             return text, {}
-        for kind, pattern in self.kinds:
-            if kind.name == "email" and "@" not in text:
-                continue
-            for m in pattern.finditer(text):
-                a, b = m.span()
-                if any(a < d and c < b for c, d, _, _ in found):
+        found: list[tuple[int, int, str, str]] = []
+        free, before = [(0, len(text))], -1
+        # A value that is found parts its neighbours from each other, so they are looked for again.
+        while len(found) > before:
+            before = len(found)
+            for kind, pattern in self.kinds:
+                if kind.name == "email" and "@" not in text:
                     continue
-                new = kind.replace(m.group(), self.permutation, inverse)
-                if new is not None:
-                    found.append((a, b, new, kind.name))
+                rest = []
+                for a, b in free:
+                    at = a
+                    for i, j, new in self._values(kind, pattern, text[a:b], inverse):
+                        found.append((a + i, a + j, new, kind.name))
+                        rest.append((at, at + len(text[at:a + i].rstrip(_JOINTS))))
+                        at = a + j
+                        while at < b and text[at] in _JOINTS:
+                            at += 1
+                    rest.append((at, b))
+                free = [(a, b) for a, b in rest if b - a > 6]
         if not found:
             return text, {}
         parts, at, counts = [], 0, {}

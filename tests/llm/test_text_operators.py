@@ -124,6 +124,29 @@ def test_pseudonyms_keep_format_and_turn_back(value):
     assert pseudonyms.Pseudonymizer("other").replace(text)[0] != new
 
 
+@pytest.mark.parametrize("joint", [" ", "\n", ", ", "/"])
+def test_neighbours_are_all_replaced(joint):
+    worker = pseudonyms.Pseudonymizer("key")
+    for a in PRIVATE:
+        for b in PRIVATE:
+            text = f"see {a}{joint}{b} there"
+            new, counts = worker.replace(text)
+            alone = [worker.replace(x)[0] for x in (a, b)]
+            assert (new, sum(counts.values())) == (f"see {joint.join(alone)} there", 2)
+            assert worker.replace(new, inverse=True)[0] == text
+
+
+def test_values_beside_other_numbers():
+    worker = pseudonyms.Pseudonymizer("key")
+    for value in ("4539578763621486", "4845 1681 1440 7329", "+1 (017) 555-7713", "ES91 2100 0418 4502 0005 1332"):
+        for text in ("{} 123", "{} 2027", "{} 12/27", "2027 {}", "{} CODE 7"):
+            assert worker.replace(text.format(value))[0] == text.format(worker.replace(value)[0])
+    # A token made up for the test, without two digits side by side.
+    assert worker.replace("token=abcdefabcdefabcdef")[1] == {"secret": 1}
+    years = " ".join(map(str, range(1950, 2030)))
+    assert worker.replace(years)[1].get("card", 0) <= 1
+
+
 def test_invalid_numbers_stay(spark, odd, empty):
     worker = pseudonyms.Pseudonymizer("key")
     for text in ("4539578763621487", "10.0.0.256", "31/02/1999", "version 1.2.3", "a @ b", ""):
