@@ -3,8 +3,9 @@
 Pages of one host share a template.  Each page scores its containers by the
 running text they hold and votes for their *paths*: the chain of tags and
 classes from the body down, with digits generalised.  The votes are summed
-per host in Spark, and every page is read again at the path that won on its
-host.  One odd page, such as one with a long comment thread, then follows the
+per host in Spark.  The path that won is widened to the article around it, or
+to what holds the title and nearly all text, and every page is read again
+there.  One odd page, such as one with a long comment thread, then follows the
 template instead of its own statistics.
 """
 
@@ -36,6 +37,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "strike strong sub sup time tt u var wbr".split())
 #: Part of a text's score that a container passes up to the one around it.
 PASSED_UP = 0.5
+#: Share of a page's running text that counts as nearly all.
+NEARLY_ALL = 0.9
 
 
 class _Page(HTMLParser):
@@ -45,14 +48,18 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.paths, self.parents = ["body"], [-1]
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters in links
+        self.titles: list[int] = []  # containers of top headings
         self._open = [("", 0, False)]  # tag, container, dropped
         self._parts: list[str] = []
         self._linked = self._in_link = 0
+        self._in_title = False
 
     def _flush(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
             self.blocks.append((self._open[-1][1], text, self._linked))
+            if self._in_title and len(text) > 2 * self._linked:
+                self.titles.append(self._open[-1][1])
         self._parts, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -60,6 +67,7 @@ class _Page(HTMLParser):
             self._in_link += tag == "a"
             return
         self._flush()
+        self._in_title = tag == "h1"
         _, container, dropped = self._open[-1]
         if tag == "body":
             self._open = self._open[:1]
@@ -70,7 +78,7 @@ class _Page(HTMLParser):
             furniture = tag not in ("article", "main") and any(FURNITURE.match(n) for n in names)
             dropped = dropped or tag in DROPPED or furniture or (tag == "header" and not within)
             if tag in CONTAINERS and not dropped:
-                classes = sorted({re.sub(r"\d+", "#", c) for c in given.get("class", "").split()})
+                classes = sorted({re.sub(r"\d+", "#", c).replace(">", "_") for c in given.get("class", "").split()})
                 self.paths.append(f"{self.paths[container]}>{'.'.join([tag, *classes])}")
                 self.parents.append(container)
                 container = len(self.paths) - 1
@@ -81,6 +89,7 @@ class _Page(HTMLParser):
             self._in_link = max(0, self._in_link - (tag == "a"))
             return
         self._flush()
+        self._in_title = False
         for i in range(len(self._open) - 1, 0, -1):
             if self._open[i][0] == tag:
                 del self._open[i:]
@@ -114,25 +123,60 @@ def container_scores(page: _Page) -> list[float]:
     return scores
 
 
-def page_votes(html: str | None) -> list[tuple[str, float]]:
-    """Share of the page's score by container path; empty without text."""
-    page = parse_page(html)
-    votes: dict[str, float] = {}
-    for path, score in zip(page.paths, container_scores(page)):
-        if score:
-            votes[path] = votes.get(path, 0.0) + score
-    total = sum(votes.values())
-    return [(path, score / total) for path, score in votes.items()]
+def page_votes(page: _Page) -> list[tuple[str, float, float, float]]:
+    """By container path: its share of the page's score, its share of the
+    running text, and 1 if it holds a title or the page has none, else 0.
+    Empty without text."""
+    scores = container_scores(page)
+    held, titled = [0.0] * len(scores), [not page.titles] * len(scores)
+    for at, text, linked in page.blocks:
+        held[at] += max(0, len(text) - 2 * linked)
+    for at in page.titles:
+        titled[at] = True
+    for at in range(len(scores) - 1, 0, -1):  # a container stands before those in it
+        held[page.parents[at]] += held[at]
+        titled[page.parents[at]] |= titled[at]
+    votes: dict[str, tuple[float, float, float]] = {}
+    total = sum(scores)
+    for at, path in enumerate(page.paths):
+        if held[at]:
+            score, share, title = votes.get(path, (0.0, 0.0, 0.0))
+            votes[path] = score + scores[at] / total, share + held[at] / held[0], max(title, float(titled[at]))
+    return [(path, *v) for path, v in votes.items()]
+
+
+def path_and_outer(path: str) -> list[str]:
+    """A path and those of all containers around it, from the body down."""
+    steps = path.split(">")
+    return [">".join(steps[:i + 1]) for i in range(len(steps))]
+
+
+def widened(path: str, shares: dict[str, tuple[float, float]]) -> str:
+    """The path of the whole main text around the best container.
+
+    That is the outermost article around it, else the main element, else the
+    smallest container with nearly all running text; where the title stands
+    outside, the smallest one around that has it.  ``shares`` holds the share
+    of the running text and of the titles by path.
+    """
+    outer = path_and_outer(path)
+    tags = [p.rpartition(">")[2].partition(".")[0] for p in outer]
+    marked = next((tags.index(t) for t in ("article", "main") if t in tags), None)
+    for p in reversed(outer if marked is None else outer[:marked + 1]):
+        held, titled = shares[p]
+        if titled > 0.5 and (marked is not None or held >= NEARLY_ALL):
+            return p
+    return outer[0]
 
 
 def main_text(html: str | None, path: str | None) -> str:
     """Text of the containers at ``path``; if the page has none there, of its
-    own best container.  Blocks are joined by one space, in page order."""
+    own best container, widened.  Blocks are joined by one space, in page order."""
     page = parse_page(html)
+    if path not in page.paths:
+        votes = page_votes(page)
+        path = widened(max(votes, key=lambda v: v[1])[0], {v[0]: v[2:] for v in votes}) if votes else "body"
     chosen = [p == path for p in page.paths]
-    if not any(chosen):
-        scores = container_scores(page)
-        chosen[max(range(len(scores)), key=scores.__getitem__)] = True
     for i, parent in enumerate(page.parents):
         chosen[i] = chosen[i] or (parent >= 0 and chosen[parent])
     return " ".join(text for at, text, _ in page.blocks if chosen[at])
@@ -140,7 +184,14 @@ def main_text(html: str | None, path: str | None) -> str:
 
 def _vote_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for pages in batches:
-        yield pd.Series([[{"path": p, "score": s} for p, s in page_votes(html)] for html in pages], dtype=object)
+        yield pd.Series([[dict(zip(("path", "score", "held", "titled"), v)) for v in page_votes(parse_page(html))]
+                         for html in pages], dtype=object)
+
+
+def _widened_batches(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    for paths, outer in batches:
+        yield pd.Series([widened(path, {o["path"]: (o["held"], o["titled"]) for o in around})
+                         for path, around in zip(paths, outer)], dtype=object)
 
 
 def _text_batches(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -149,12 +200,22 @@ def _text_batches(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd
 
 
 def host_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """The container path with most votes of each host's pages: ``host`` and
-    ``path``.  Of equal paths the last by name wins."""
-    votes = F.pandas_udf(_vote_batches, "array<struct<path: string, score: double>>")(F.col(html_col))
-    return (pages.select(url_host(F.col(url_col)).alias("host"), F.explode(votes).alias("v"))
-            .groupBy("host", "v.path").agg(F.sum("v.score").alias("score"))
-            .groupBy("host").agg(F.max_by("path", F.struct(F.round("score", 6), "path")).alias("path")))
+    """The container path with most votes of each host's pages, widened to the
+    whole main text: ``host`` and ``path``.  Of equal paths the last by name wins."""
+    spark = pages.sparkSession
+    kind = "array<struct<path: string, score: double, held: double, titled: double>>"
+    votes = F.pandas_udf(_vote_batches, kind)(F.col(html_col))
+    stored = scratch_path(spark, "path-votes")
+    (pages.select(url_host(F.col(url_col)).alias("host"), F.explode(votes).alias("v"))
+     .groupBy("host", "v.path").agg(F.sum("v.score").alias("score"), F.avg("v.held").alias("held"),
+                                    F.avg("v.titled").alias("titled")).write.parquet(stored))
+    voted = spark.read.parquet(stored)
+    best = voted.groupBy("host").agg(F.max_by("path", F.struct(F.round("score", 6), "path")).alias("best"))
+    steps = F.split("best", ">")
+    outer = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), ">"))
+    around = (best.select("host", "best", F.explode(outer).alias("path")).join(voted, ["host", "path"])
+              .groupBy("host", "best").agg(F.collect_list(F.struct("path", "held", "titled")).alias("outer")))
+    return around.select("host", F.pandas_udf(_widened_batches, "string")("best", "outer").alias("path"))
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -255,6 +255,22 @@ def test_pages_follow_their_host(spark):
     assert (out[7]["text"], out[8]["text"], out[9]["text"]) == ("alone", "", "")
 
 
+LONG = "Running text of the page that goes on and on. " * 20
+
+
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><p>Lead</p><div class=entry>{}</div></article><div>beside</div>",
+    "<main><h1>Title</h1><p>Lead</p><article>{}</article></main><div>beside</div>",
+    "<article><section class=a>Title</section><section class=b>Lead</section><section class=c>{}</section></article>",
+    "<div class=page><h1>Title</h1><p>Lead</p><div class=entry>{}</div></div><div>beside</div>"])
+def test_title_and_lead_outside_the_content_stay(spark, page):
+    html = page.format(LONG)
+    assert html_text.main_text(html, None) == f"Title Lead {LONG.strip()}"
+    rows = [(i, f"http://a.example/{i}", html) for i in range(3)] + [(3, None, html)]
+    out = html_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r["text"] for r in out] == [f"Title Lead {LONG.strip()}"] * 4
+
+
 def test_url_rules_reach_aliases(spark):
     def canonical(to):
         return f'<head><link rel="canonical" href="{to}"></head>'
