@@ -243,6 +243,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """One document of each group of near duplicates, with its columns: the
-    one with the smallest id, and of repeated rows one."""
-    kept = near_duplicates(docs, width, percent, id_col, text_col).filter("kept").select(id_col)
-    return docs.join(kept.distinct(), id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns)
+    one with the smallest id, and of equal rows one.
+
+    Ids may be null, repeated or of any type that sorts: rows are told apart by
+    all their columns but maps.  A null id comes after all others.
+    """
+    told = [F.col(c) for c, kind in docs.dtypes if "map<" not in kind]
+    # The hash passes over nulls, so their places are hashed too.
+    keyed = docs.withColumn("_row", F.xxhash64(*told, *map(F.isnull, told)))
+    groups = near_duplicates(keyed, width, percent, "_row", text_col).select("_row", "component_id").distinct()
+    ids = keyed.select("_row", F.col(id_col).alias("_id")).distinct()
+    kept = (groups.join(ids, "_row").groupBy("component_id")
+            .agg(F.min(F.struct(F.isnull("_id").alias("none"), "_id", "_row")).alias("first")).select("first._row"))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)

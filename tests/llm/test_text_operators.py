@@ -210,6 +210,15 @@ def test_near_duplicates_match_brute_force(spark, odd, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_documents_without_own_id_are_kept(spark):
+    a, b, c, d = (prose(ONE + TWO, 60, i) for i in range(4))
+    rows = [(None, a, "s", None, None), (None, b, "s", None, None), (None, None, "s", None, None), (None, None, None, "s", None),
+            (7, c, "s", None, None), (7, d, "s", None, None), (9, c, "s", None, None), (None, c, "s", None, None),
+            (3, b, "t", None, None), (3, b, "t", None, None)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [rows[i] for i in (0, 2, 3, 4, 5, 8)]))
+
+
 def test_packing_keeps_every_word_and_conflict(spark, odd, empty):
     rows = [(i, prose(ONE, 3 + i * 7 % 90, i % 50), f"s{i % 3}", None, None) for i in range(200)]
     rows += [(900 + i, "same text here", "hot", None, None) for i in range(30)]
