@@ -50,7 +50,7 @@ AIMED, WEAK, THREAT = "I", "_", "T"
 FACTORS = {INSULT: 1.0, AIMED: 1.25, WEAK: 0.4}
 THREAT_WEIGHT = 8.0
 
-TOKEN = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?|[.!?;:\n]")
+TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*|[.!?;:\n]")
 LETTERS = re.compile(r"[^\W\d_]+")
 STEM = range(3, 9)
 
@@ -126,15 +126,26 @@ class Lexicon:
         return max(stem, self.weights.get(word, 0.0))
 
 
+def _tokens(text: str, insults: dict[str, float]) -> Iterator[str]:
+    """Words and ends of clauses.  Of words joined by an apostrophe, such as an
+    elided article or a possessive ending and its noun, those that mean something
+    to the grammar; contractions that it lists stay whole."""
+    for token in TOKEN.findall(text):
+        if "'" in token and token not in FUNCTION_WORDS:
+            yield from [w for w in token.split("'") if w in insults or w in FUNCTION_WORDS] or [token]
+        else:
+            yield token
+
+
 def clause_scores(text: str | None, lexicon: Lexicon) -> list[float]:
     """Scores of the clauses of a text that have one."""
-    text = (text or "").lower()
+    text = (text or "").lower().replace("’", "'")
     words = set(LETTERS.findall(text))
     insults = {w: x for w in words if (x := lexicon.weight(w))}
     if not insults and words.isdisjoint(HARM):
         return []
     scores, total, state = [], 0.0, 0
-    for token in TOKEN.findall(text + "\n"):
+    for token in _tokens(text + "\n", insults):
         if token in insults:
             symbol = INSULT
         elif len(token) == 1 and not token.isalpha():

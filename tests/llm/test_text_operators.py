@@ -94,6 +94,9 @@ def test_toxicity_grammar_and_learning(spark, odd, empty):
     assert score("You are a zorkhead.") > score("A zorkhead walked in.") > score("You are not a zorkhead.") > 0
     assert score("She said that you are a zorkhead.") < score("You are a zorkhead.")
     assert score("I will hurt you!") == toxicity.THREAT_WEIGHT and score("It will not hurt.") == 0
+    for joined in ("d'zorkhead", "l’zorkhead", "zorkhead's", "qu'l'zorkhead"):
+        assert score(f"You are {joined}.") == score("You are zorkhead.")
+    assert score("You aren’t a zorkhead.") == score("You aren't a zorkhead.") < score("You're a zorkhead.")
     assert score("zorkish") == 4.0 and score(None) == score("") == 0
     rows = [(i, prose(ONE, 30, i) + (" zorkhead zorkheads" if i % 3 == 0 else ""), "s", None, None) for i in range(300)]
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)] + [(1, 0), (None, 1), (5000, None)],
