@@ -6,13 +6,14 @@ whole texts.
 
 from __future__ import annotations
 
+import os
 import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peergrid.llm import (html_text, language_id, line_cleaning, mixing, near_duplicates, packing, pseudonyms, toxicity,
-                          url_blocks)
+from peergrid.llm import (byte_pairs, html_text, language_id, line_cleaning, mixing, near_duplicates, packing, periodic_runs,
+                          pseudonyms, ranked_search, toxicity, url_blocks)
 from peergrid.llm.text import read_table
 
 
@@ -94,3 +95,33 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicate documents on shingles of four words."""
     return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"), width=4)
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark passage best."""
+    return ranked_search.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Size and digests of every document's token ids and of the text that they
+    decode to.  ``vocabulary`` is a rank file; by default the 50k byte-level one
+    in the folder that the environment variable TOKENIZER_DIR names."""
+    ranks = byte_pairs.read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokenizer = byte_pairs.Tokenizer(ranks)
+    ids = byte_pairs.encode_texts(read_table(spark, base_dir, "documents").select("doc_id", "text"), tokenizer)
+    both = byte_pairs.decode_ids(ids.select("doc_id", "ids"), tokenizer)
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the longest one (of equally
+    long ones the first), and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text")).drop("text")
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"),
+                                                              (-r["period"]).alias("period"))))
+    start, length, period = -best["start"], best["length"], -best["period"]
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
+                        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+                        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
