@@ -44,7 +44,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 BLOCK = 1 << 20
 _BETWEEN_WORDS = regex.compile(r"(?<=[a-z])(?= [a-z])")
 #: Characters of the distinct matches whose ids a task remembers.
-REMEMBERED = 10_000_000
+REMEMBERED = 2_000_000
 
 #: The characters that stand for the bytes 0 to 255.
 _BYTE_CHARS = "".join(chr(0x100 + b) for b in range(256))
