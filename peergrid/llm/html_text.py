@@ -24,9 +24,10 @@ from peergrid.session import scratch_path
 
 CONTAINERS = frozenset("body main article section div td".split())
 #: Elements that never hold main text.
-DROPPED = frozenset("head title script style noscript template nav footer aside form button select textarea "
+DROPPED = frozenset("head title script style noscript template nav footer aside button select textarea "
                     "iframe object svg canvas dialog menu".split())
-#: Names of classes, ids and roles of page furniture.
+#: Names of classes, ids and roles of page furniture.  An element of such a name
+#: is dropped, and so is a form, unless it is wrapped around the main text.
 FURNITURE = re.compile(
     r"^(?!no-|has-|with-)(?:.*[-_])?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?"
     r"|sidebar|footer|masthead|cookies?|consent|notice|popup|modal|overlay|comments?|disqus|respond|share|sharing|social"
@@ -39,6 +40,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 PASSED_UP = 0.5
 #: Share of a page's running text that counts as nearly all.
 NEARLY_ALL = 0.9
+#: Containers nested deeper count as part of the one at this depth.
+MAX_DEPTH = 64
 
 
 class _Page(HTMLParser):
@@ -46,10 +49,11 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.paths, self.parents = ["body"], [-1]
+        self.paths, self.parents, self.depths = ["body"], [-1], [0]
+        self.doubtful: dict[int, bool] = {}  # containers that furniture is named like, and whether they are forms
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters in links
         self.titles: list[int] = []  # containers of top headings
-        self._open = [("", 0, False)]  # tag, container, dropped
+        self._open = [("", 0, False, False)]  # tag, container, dropped, inside an article
         self._parts: list[str] = []
         self._linked = self._in_link = 0
         self._in_title = False
@@ -68,21 +72,25 @@ class _Page(HTMLParser):
             return
         self._flush()
         self._in_title = tag == "h1"
-        _, container, dropped = self._open[-1]
+        _, container, dropped, within = self._open[-1]
         if tag == "body":
             self._open = self._open[:1]
-        elif tag in CONTAINERS or tag in DROPPED or tag in ("header", "ul", "ol", "table"):
+        elif tag in CONTAINERS or tag in DROPPED or tag in ("form", "header", "ul", "ol", "table"):
             given = {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
             names = " ".join(given.values()).split()
-            within = any(t in ("article", "main") for t, _, _ in self._open)
-            furniture = tag not in ("article", "main") and any(FURNITURE.match(n) for n in names)
-            dropped = dropped or tag in DROPPED or furniture or (tag == "header" and not within)
-            if tag in CONTAINERS and not dropped:
+            doubtful = tag == "form" or tag not in ("article", "main") and any(FURNITURE.match(n) for n in names)
+            dropped = dropped or tag in DROPPED or (tag == "header" and not within)
+            if (tag in CONTAINERS or doubtful) and not dropped and self.depths[container] < MAX_DEPTH:
                 classes = sorted({re.sub(r"\d+", "#", c).replace(">", "_") for c in given.get("class", "").split()})
                 self.paths.append(f"{self.paths[container]}>{'.'.join([tag, *classes])}")
                 self.parents.append(container)
+                self.depths.append(self.depths[container] + 1)
                 container = len(self.paths) - 1
-            self._open.append((tag, container, dropped))
+                if doubtful:
+                    self.doubtful[container] = tag == "form"
+            else:
+                dropped = dropped or doubtful
+            self._open.append((tag, container, dropped, within or tag in ("article", "main")))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -103,11 +111,33 @@ class _Page(HTMLParser):
                 self._linked += len(data)
 
 
+    def drop_furniture(self) -> None:
+        """Drop the text of doubtful containers but for one that is wrapped around
+        the main text: it has most of the page's running text and, unless it is a
+        form, the title."""
+        held, titled = [0] * len(self.paths), [False] * len(self.paths)
+        for at, text, linked in self.blocks:
+            held[at] += max(0, len(text) - 2 * linked)
+        for at in self.titles:
+            titled[at] = True
+        for at in range(len(held) - 1, 0, -1):  # a container stands before those in it
+            held[self.parents[at]] += held[at]
+            titled[self.parents[at]] |= titled[at]
+        gone = [False] * len(held)
+        for at in range(1, len(held)):
+            wrapper = at not in self.doubtful or 2 * held[at] > held[0] and (titled[at] or self.doubtful[at])
+            gone[at] = gone[self.parents[at]] or not wrapper
+        self.blocks = [b for b in self.blocks if not gone[b[0]]]
+        self.titles = [at for at in self.titles if not gone[at]]
+
+
 def parse_page(html: str | None) -> _Page:
     page = _Page()
     page.feed(html or "")
     page.close()
     page._flush()
+    if page.doubtful:
+        page.drop_furniture()
     return page
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peergrid.llm.text import slices
+from peergrid.llm.text import sampled, slices
 
 UNDETERMINED = "und"
 
@@ -149,17 +149,13 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     ``max_rows`` bounds the sample in expectation: with more labelled rows,
     each is taken with the same probability, by a hash of its text.  The
     counts are summed in Spark; what reaches the driver has a fixed size per
-    language.  Raises ``ValueError`` when no row can be learned from.
+    language.  A model learned from no row answers ``und`` to every text.
     """
     rows = (docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
             .filter(F.col("lang").isNotNull() & F.col("text").isNotNull()))
-    share = max_rows / max(1, rows.count())
-    if share < 1:
-        rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = sampled(rows, F.col("text"), max_rows / max(1, rows.count()))
     table = (rows.mapInArrow(_count_batches, "lang string, cell int, n long")
              .groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas())
-    if table.empty:
-        raise ValueError("no labelled text to learn languages from")
     languages = sorted(table["lang"].unique())
     n = np.zeros((CELLS + OTHER_SCRIPT + 1, len(languages)))
     n[table["cell"], table["lang"].map({x: i for i, x in enumerate(languages)})] = table["n"]
@@ -205,7 +201,7 @@ def label_texts(texts: list[str], model: LanguageModel, penalty: float = SWITCH_
     ``und`` with share 0 and no span."""
     w = _words(texts)
     out: list[tuple] = [(UNDETERMINED, 0.0, [])] * len(texts)
-    if not len(w.first):
+    if not len(w.first) or not model.languages:
         return out
     score = np.add.reduceat(model.logp[w.cell], w.first, axis=0)
     score = np.where(model.allowed[w.script], score, score.min() - 1000)

@@ -250,9 +250,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_
     """
     told = [F.col(c) for c, kind in docs.dtypes if "map<" not in kind]
     # The hash passes over nulls, so their places are hashed too.
-    keyed = docs.withColumn("_row", F.xxhash64(*told, *map(F.isnull, told)))
-    groups = near_duplicates(keyed, width, percent, "_row", text_col).select("_row", "component_id").distinct()
-    ids = keyed.select("_row", F.col(id_col).alias("_id")).distinct()
-    kept = (groups.join(ids, "_row").groupBy("component_id")
-            .agg(F.min(F.struct(F.isnull("_id").alias("none"), "_id", "_row")).alias("first")).select("first._row"))
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    key = "_row"
+    while key in docs.columns:
+        key += "_"
+    keyed = docs.withColumn(key, F.xxhash64(*told, *map(F.isnull, told)))
+    groups = near_duplicates(keyed, width, percent, key, text_col).select(key, "component_id").distinct()
+    ids = keyed.select(key, F.col(id_col).alias("_id")).distinct()
+    kept = (groups.join(ids, key).groupBy("component_id")
+            .agg(F.min(F.struct(F.isnull("_id").alias("none"), "_id", key)).alias("first")).select(f"first.{key}"))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)

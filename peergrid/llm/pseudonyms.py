@@ -11,9 +11,12 @@ whoever holds the key can turn a pseudonym back.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 import math
 import re
+import struct
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -21,7 +24,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DIGITS = "0123456789"
 HEX = "0123456789abcdef"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
@@ -60,22 +62,58 @@ class Permutation:
             if value < size:
                 return value
 
-    def symbols(self, text: str, alphabets: tuple[str, ...], label: str, inverse: bool = False) -> str:
-        """Permute the characters of a text, each within its own alphabet.
-        Other characters and the case of letters are format and stay."""
-        places = [(i, a) for i, c in enumerate(text.lower()) for a in alphabets if c in a]
-        value, size = 0, 1
-        for i, a in places:
-            value = value * len(a) + a.index(text[i].lower())
-            size *= len(a)
-        value = self.apply(value, size, label, inverse)
+    def symbols(self, text: str, label: str, inverse: bool = False, alphabet: Callable[[str], str] | None = None) -> str:
+        """Permute the characters of a text of any length, each within its own
+        alphabet: a digit stays a digit of its script, a letter a letter of its
+        script and case.  Other characters are format and stay.
+
+        The two halves of the text shift each other in turns, by a stream that
+        is drawn from the key and the other half.
+        """
+        alphabets = [(i, a) for i, c in enumerate(text) if len(a := (alphabet or alphabet_of)(c)) > 1]
+        held = [a.index(text[i]) for i, a in alphabets]
+        sizes = [len(a) for _, a in alphabets]
+        halves = slice(0, len(held) // 2), slice(len(held) // 2, None)
+        for i in reversed(range(ROUNDS)) if inverse else range(ROUNDS):
+            turned, other = halves[i % 2], held[halves[1 - i % 2]]
+            seed = self.key + f"{label}|{i}|{len(held)}|".encode() + struct.pack(f"<{len(other)}I", *other)
+            n = len(held) - len(other)
+            stream = struct.unpack(f"<{n}I", hashlib.shake_256(seed).digest(4 * n))
+            held[turned] = [(x - y if inverse else x + y) % size for x, y, size in zip(held[turned], stream, sizes[turned])]
         out = list(text)
-        for i, a in reversed(places):
-            value, k = divmod(value, len(a))
-            out[i] = a[k].upper() if text[i].isupper() else a[k]
+        for (i, a), k in zip(alphabets, held):
+            out[i] = a[k]
         return "".join(out)
 
 
+@functools.lru_cache(maxsize=10_000)
+def alphabet_of(c: str) -> str:
+    """The characters that may stand for one: the digits of its script, or the
+    letters of its kind (lower case, upper case, other) among the 128 code points
+    around it; a-z and A-Z stand apart.  Empty for other characters."""
+    if c.isdecimal():
+        zero = ord(c) - unicodedata.decimal(c)
+        return "".join(map(chr, range(zero, zero + 10)))
+    if c.isascii():
+        return LETTERS if c in LETTERS else LETTERS.upper() if c.isalpha() else ""
+    first = ord(c) & ~127
+    return "".join(x for x in map(chr, range(first, first + 128))
+                   if x.isalpha() and unicodedata.category(x) == unicodedata.category(c)) if c.isalpha() else ""
+
+
+def plain_digits(value: str) -> str:
+    """The digits of a value, whatever their script, as 0-9."""
+    return "".join(str(unicodedata.decimal(c)) for c in value if c.isdecimal())
+
+
+def _in_script(new: str, value: str) -> str | None:
+    """``new`` with the digits of the value's script; None if it mixes scripts."""
+    zeros = {ord(c) - unicodedata.decimal(c) for c in value if c.isdecimal()}
+    if len(zeros) != 1:
+        return None
+    return new.translate({48 + i: zero + i for zero in zeros for i in range(10)})
+
+
 def luhn_digit(digits: str) -> str:
     """Check digit that completes a card number."""
     total = 0
@@ -86,9 +124,10 @@ def luhn_digit(digits: str) -> str:
 
 
 def _spread(digits: str, shape: str) -> str:
-    """Put digits back into the places that digits had in ``shape``."""
+    """Put digits back into the places that digits had in ``shape``, each in
+    the script of the one before."""
     new = iter(digits)
-    return "".join(next(new) if c.isdigit() else c for c in shape)
+    return "".join(alphabet_of(c)[int(next(new))] if c.isdecimal() else c for c in shape)
 
 
 #: First digits of card numbers; years have others.
@@ -97,24 +136,24 @@ _ISSUED = re.compile(ISSUED)
 
 
 def _card(value: str, p: Permutation, inverse: bool) -> str | None:
-    digits = re.sub(r"\D", "", value)
+    digits = plain_digits(value)
     if not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != digits[-1]:
         return None
     # Numbers that card issuers use turn into such numbers, and others into others.
     body, issued = digits[:-1], bool(_ISSUED.match(digits))
     while True:
-        body = p.symbols(body, (DIGITS,), "card", inverse)
+        body = p.symbols(body, "card", inverse)
         if bool(_ISSUED.match(body)) == issued:
             return _spread(body + luhn_digit(body), value)
 
 
 def _phone(value: str, p: Permutation, inverse: bool) -> str | None:
-    digits = re.sub(r"\D", "", value)
+    digits = plain_digits(value)
     if not 8 <= len(digits) <= 15:
         return None
     # The country code is part of the format.
     keep = len(digits) - 10 if value.startswith("+") and len(digits) > 10 else 2 if value.startswith("+") else 0
-    return _spread(digits[:keep] + p.symbols(digits[keep:], (DIGITS,), "phone", inverse), value)
+    return _spread(digits[:keep] + p.symbols(digits[keep:], "phone", inverse), value)
 
 
 def _address(value: str, p: Permutation, inverse: bool) -> str | None:
@@ -122,14 +161,17 @@ def _address(value: str, p: Permutation, inverse: bool) -> str | None:
     if max(parts) > 255:
         return None
     number = p.apply(int.from_bytes(bytes(parts), "big"), 2 ** 32, "ip", inverse)
-    return ".".join(map(str, number.to_bytes(4, "big")))
+    return _in_script(".".join(map(str, number.to_bytes(4, "big"))), value)
 
 
 def _email(value: str, p: Permutation, inverse: bool) -> str | None:
     name, _, host = value.rpartition("@")
     host, _, top = host.rpartition(".")
-    both = (LETTERS, DIGITS)
-    return f"{p.symbols(name, both, 'mail', inverse)}@{p.symbols(host, both, 'host', inverse)}.{top}"
+    return f"{p.symbols(name, 'mail', inverse)}@{p.symbols(host, 'host', inverse)}.{top}"
+
+
+def _only_digits(c: str) -> str:
+    return alphabet_of(c) if c.isdecimal() else ""
 
 
 def _account(value: str, p: Permutation, inverse: bool) -> str | None:
@@ -141,37 +183,38 @@ def _account(value: str, p: Permutation, inverse: bool) -> str | None:
 
     if not 15 <= len(plain) <= 34 or (98 - check(plain[:2], plain[4:])) != int(plain[2:4]):
         return None
-    body = p.symbols(plain[4:], (DIGITS,), "iban", inverse)
+    body = p.symbols(plain[4:], "iban", inverse, _only_digits)
     new = iter(f"{plain[:2]}{98 - check(plain[:2], body):02d}{body}")
     return "".join(c if c == " " else next(new) for c in value)
 
 
 def _social(value: str, p: Permutation, inverse: bool) -> str | None:
-    return _spread(p.symbols(re.sub(r"\D", "", value), (DIGITS,), "social", inverse), value)
+    return _spread(p.symbols(plain_digits(value), "social", inverse), value)
 
 
 def _date(value: str, p: Permutation, inverse: bool) -> str | None:
     """Year, month, day or day, month, year; where that is no date, month, day,
     year.  The last form only turns into dates that can't be read otherwise."""
-    first, sep, second, third = re.match(r"(\d+)([-/.])(\d+)[-/.](\d+)", value).groups()
+    plain = "".join(plain_digits(c) or c for c in value)
+    first, sep, second, third = re.match(r"(\d+)([-/.])(\d+)[-/.](\d+)", plain).groups()
     orders = (("%Y", "%m", "%d"),) if len(first) == 4 else (("%d", "%m", "%Y"), ("%m", "%d", "%Y"))
     for k, order in enumerate(orders):
         form = sep.join(order)
         try:
-            number = (dt.datetime.strptime(value, form).date() - FIRST_DAY).days
+            number = (dt.datetime.strptime(plain, form).date() - FIRST_DAY).days
         except ValueError:
             continue
         while 0 <= number < N_DAYS:
             number = p.apply(number, N_DAYS, f"date{k}", inverse)
             day = FIRST_DAY + dt.timedelta(number)
             if k == 0 or day.day > 12:
-                return day.strftime(form)
+                return _in_script(day.strftime(form), value)
     return None
 
 
 def _secret(value: str, p: Permutation, inverse: bool) -> str | None:
     head, token = re.match(r"(?s)(.*?[\"'=:\s])([0-9A-Fa-f]{16,})$", value).groups()
-    new = p.symbols(token.lower(), (HEX,), "secret", inverse)
+    new = p.symbols(token.lower(), "secret", inverse, lambda c: HEX)
     return head + (new.upper() if token.upper() == token else new)
 
 
@@ -185,13 +228,21 @@ class Kind:
     replace: Callable[[str, Permutation, bool], str | None]
 
 
+#: Characters of words, but for scripts that put no spaces between words: there
+#: an address would take the text beside it along.
+_W = r"[^\W\u0E00-\u0EFF\u1000-\u107F\u1780-\u17FF\u3000-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF]"
+#: Accents that stand as characters of their own.
+_MARKS = r"\u0300-\u036F"
+_EMAIL = (rf"(?<![.+{_MARKS}-])(?<!{_W})(?=[^\W_]){_W}(?:{_W}|[.+{_MARKS}-]){{0,63}}"
+          rf"@(?:(?:{_W}|[{_MARKS}-]){{1,63}}\.){{1,8}}(?:(?![\d_]){_W}){{2,24}}(?!{_W})")
+
 #: Tried in this order.  The usual layouts of cards and phones come before the
 #: looser ones, which would run on into a number that follows.
 KINDS = (
     Kind("secret", r"(?i:\b(?:api[_-]?key|access[_-]?key|token|secret|password|passwd)\s*[=:]\s*[\"']?[0-9a-f]{16,}\b)",
          _secret),
-    Kind("email", r"(?<![\w.+-])[A-Za-z0-9][\w.+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b", _email),
-    Kind("account", r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _account),
+    Kind("email", _EMAIL, _email),
+    Kind("account", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _account),
     Kind("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
     Kind("date", r"(?<![\d/.-])(?:\d{4}([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?!\d)", _date),
     Kind("social", r"(?<![\d-])\d{3}-\d\d-\d{4}(?![-\d])", _social),

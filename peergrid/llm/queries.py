@@ -33,7 +33,8 @@ def _fold(id_col: str, folds: int) -> Column:
 
 def line_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality statistics and verdict of every document."""
-    return line_cleaning.quality_report(read_table(spark, base_dir, "documents"))
+    judged = line_cleaning.quality_report(read_table(spark, base_dir, "documents"))
+    return judged.select(*[c for c in judged.columns if c != "lost_share"], "lost_share")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def private_data_pseudonyms(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that the training mix takes from every document, and when."""
     mixed = mixing.mix_sources(read_table(spark, base_dir, "documents"), carry=["doc_id", "source"])
-    return (mixed.select("row.doc_id", "row.source", "size", "source_size", "target", "taken", "positions")
+    return (mixed.select("row.doc_id", "size", "source_size", "target", "taken", "row.source", "positions")
             .sort(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "doc_id"))
 
 

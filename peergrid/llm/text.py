@@ -35,6 +35,13 @@ def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def sampled(rows: DataFrame, by: Column, share: float) -> DataFrame:
+    """About the given share of the rows, however small, by a hash of ``by``."""
+    if share >= 1:
+        return rows
+    return rows.filter(F.xxhash64(by) < F.lit(int((2 * share - 1) * 2 ** 63)))
+
+
 def slices(lengths: list[int], limit: int) -> Iterator[slice]:
     """Cut a batch into runs of texts of about ``limit`` characters, so that
     per-character arrays stay small whatever the batch holds.  A longer text

@@ -29,6 +29,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peergrid.llm.text import sampled
 from peergrid.session import scratch_path
 
 #: Function words of the grammar in English, German, French and Spanish.
@@ -49,6 +50,8 @@ AIMED, WEAK, THREAT = "I", "_", "T"
 #: What each symbol that is left at the end counts; insults by their own weight.
 FACTORS = {INSULT: 1.0, AIMED: 1.25, WEAK: 0.4}
 THREAT_WEIGHT = 8.0
+#: Intercept of a model that was learned from nothing.
+NOTHING_TOXIC = -10.0
 
 TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*|[.!?;:\n]")
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -226,17 +229,17 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     ``max_rows`` bounds the labelled rows used: beyond it each is taken with
     the same probability, by a hash of its id.  Three quarters teach the
     lexicon, the rest the logistic model.  Rows without a label or text are
-    left out.  Raises ``ValueError`` unless there are texts of both labels.
+    left out; an id with both labels counts as toxic.  Without texts of both
+    labels there is nothing to tell apart, and the model finds nothing toxic.
     """
     spark = docs.sparkSession
     marked = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
-              .filter(F.col("id").isNotNull() & F.col("toxic").isin(0, 1)).dropDuplicates(["id"]))
-    share = min(1.0, max_rows / max(1, marked.count()))
-    draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
+              .filter(F.col("id").isNotNull() & F.col("toxic").isin(0, 1)).groupBy("id").agg(F.max("toxic").alias("toxic")))
+    share = max_rows / max(1, marked.count())
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.col("text").isNotNull())
-    taken = draw < int(share * 1_000_000) + (share == 1)
     # The labels taken are at most about max_rows, so they can go to every task.
-    sample = texts.filter(taken).join(F.broadcast(marked.filter(taken)), "id")
+    taken = F.broadcast(sampled(marked, F.col("id"), share))
+    sample = sampled(texts, F.col("id"), share).join(taken, "id")
     stored = scratch_path(spark, "toxicity-sample")
     sample.withColumn("part", F.pmod(F.crc32(F.col("id").cast("string").cast("binary")), F.lit(64)) % 4).write.parquet(stored)
     sample = spark.read.parquet(stored)
@@ -250,7 +253,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     rows = sample.filter("part = 3").select(seen.alias("features"), F.col("toxic").alias("label")).persist()
     try:
         if rows.select("label").distinct().count() < 2:
-            raise ValueError("toxicity needs labelled texts of both kinds")
+            return ToxicityModel(Lexicon({}), [0.0, 0.0], NOTHING_TOXIC)
         fit = LogisticRegression(regParam=0.001).fit(rows)
     finally:
         rows.unpersist()

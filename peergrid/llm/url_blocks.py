@@ -44,14 +44,47 @@ def _node(url: Column) -> Column:
     return F.when(F.contains(url, F.lit("://")), F.concat(url_host(url), url_path(url), query))
 
 
+#: Character references by name that an address may hold.
+_NAMED = {"amp": "&", "quot": '"', "apos": "'", "lt": "<", "gt": ">"}
+
+
+def _decoded(text: Column) -> Column:
+    """Text of an attribute without character references; those of characters
+    beyond ASCII stay, since addresses write such characters otherwise."""
+    def piece(p: Column) -> Column:
+        number = F.regexp_extract(p, r"^#0*(\d{2,3});", 1).try_cast("int")
+        hexadecimal = F.conv(F.regexp_extract(p, r"(?i)^#x0*([0-7][0-9a-f]);", 1), 16, 10).try_cast("int")
+        code = F.coalesce(number, hexadecimal)
+        rest = F.regexp_replace(p, r"^[^;]*;", "")
+        out = F.when(code < 128, F.concat(F.char(code), rest))
+        for name, sign in _NAMED.items():
+            out = out.when(F.startswith(p, F.lit(f"{name};")), F.concat(F.lit(sign), rest))
+        return out.otherwise(F.concat(F.lit("&"), p))
+
+    pieces = F.split(text, "&")
+    return F.concat(pieces[0], F.array_join(F.transform(F.slice(pieces, F.lit(2), F.size(pieces)), piece), ""))
+
+
+def _without_dots(path: Column) -> Column:
+    """A path whose ``.`` and ``..`` steps are taken."""
+    steps = F.split(path, "/")
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda taken, step: (
+        F.when(step == "..", F.slice(taken, F.lit(1), F.greatest(F.size(taken) - 1, F.lit(1))))
+        .when(step == ".", taken).otherwise(F.array_append(taken, step))))
+    at_folder = F.element_at(steps, -1).isin(".", "..")
+    return F.concat(F.array_join(walked, "/"), F.when(at_folder, F.lit("/")).otherwise(F.lit("")))
+
+
 def _absolute(target: Column, url: Column) -> Column:
     """A link target as a full URL, seen from the page that holds it."""
     site = F.concat(F.lit("http://"), url_host(url))
     folder = F.regexp_replace(url_path(url), r"[^/]*$", "")
-    return (F.when(F.contains(target, F.lit("://")), target)
+    full = (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
             .when(F.startswith(target, F.lit("//")), F.concat(F.lit("http:"), target))
             .when(F.startswith(target, F.lit("/")), F.concat(site, target))
+            .when(F.startswith(target, F.lit("?")), F.concat(site, url_path(url), target))
             .otherwise(F.concat(site, F.when(folder == "", F.lit("/")).otherwise(folder), target)))
+    return F.concat(F.lit("http://"), url_host(full), _without_dots(url_path(full)), F.regexp_extract(full, _PARTS, 3))
 
 
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -63,7 +96,7 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     t = p.select("url", F.explode(tags).alias("tag"))
     target = (F.when(F.col("tag").rlike(r"(?i)\brel\s*=\s*[\"']?\s*canonical\b"), F.regexp_extract("tag", _HREF, 1))
               .when(F.col("tag").rlike(r"(?i)\bhttp-equiv\s*=\s*[\"']?\s*refresh\b"), F.regexp_extract("tag", _REFRESH, 1)))
-    return (t.select("url", target.alias("to")).filter(F.col("to") != "")
+    return (t.select("url", _decoded(target).alias("to")).filter(F.col("to") != "")
             .select(F.col("url").alias("source"), _absolute(F.col("to"), F.col("url")).alias("target")))
 
 
@@ -99,7 +132,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] | DataFrame, l
     """
     spark = pages.sparkSession
     if not isinstance(rules, DataFrame):
-        rules = spark.createDataFrame([(r, v) for v, r in rules], "rule string, verdict string")
+        listed = F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(v).alias("verdict")) for v, r in rules])
+        rules = spark.range(1).select(F.inline(listed))
     own = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"),
                        _node(F.col(url_col)).alias("node"))
 

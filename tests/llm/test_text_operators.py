@@ -1,13 +1,19 @@
 """Text operators on small tables that the tests build, odd rows included."""
 
+import html
+import itertools
 import random
+import re
+import urllib.parse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from peergrid.llm import (fingerprints, html_text, language_id, line_cleaning, mixing, near_duplicates, packing,
-                          pseudonyms, toxicity, url_blocks)
+                          pseudonyms, queries, toxicity, url_blocks)
+from peergrid.llm.text import sampled
 
 DOCS = "doc_id long, text string, source string, lang string, n_words string"
 
@@ -67,8 +73,8 @@ def test_languages_of_mixed_text(spark, odd, empty):
     found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_languages(odd, model).collect()}
     assert found == {1: "und", 2: "und", 3: "und", 4: "one", 5: "two", 6: "und"}
     assert language_id.identify_languages(empty, model).count() == 0
-    with pytest.raises(ValueError):
-        language_id.learn_languages(empty)
+    nothing = language_id.learn_languages(empty)
+    assert {r["lang_pred"] for r in language_id.identify_languages(odd, nothing).collect()} == {"und"}
 
 
 def test_viterbi_matches_brute_force():
@@ -220,6 +226,8 @@ def test_documents_without_own_id_are_kept(spark):
             (3, b, "t", None, None), (3, b, "t", None, None)]
     kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
     assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [rows[i] for i in (0, 2, 3, 4, 5, 8)]))
+    clash = spark.createDataFrame(rows, DOCS).withColumn("_row", F.lit("own"))
+    assert {r["_row"] for r in near_duplicates.drop_near_duplicates(clash).collect()} == {"own"}
 
 
 def test_packing_keeps_every_word_and_conflict(spark, odd, empty):
@@ -276,13 +284,58 @@ LONG = "Running text of the page that goes on and on. " * 20
     "<article><section class=a>Title</section><section class=b>Lead</section><section class=c>{}</section></article>",
     "<div class=page><h1>Title</h1><p>Lead</p><div class=entry>{}</div></div><div>beside</div>"])
 def test_title_and_lead_outside_the_content_stay(spark, page):
-    html = page.format(LONG)
-    assert html_text.main_text(html, None) == f"Title Lead {LONG.strip()}"
-    rows = [(i, f"http://a.example/{i}", html) for i in range(3)] + [(3, None, html)]
+    source = page.format(LONG)
+    assert html_text.main_text(source, None) == f"Title Lead {LONG.strip()}"
+    rows = [(i, f"http://a.example/{i}", source) for i in range(3)] + [(3, None, source)]
     out = html_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r["text"] for r in out] == [f"Title Lead {LONG.strip()}"] * 4
 
 
+@pytest.mark.parametrize("page", [
+    "<form id=f action=/x>{}</form>", "<form><div class=page>{}</div><div class=comments><p>reader</p></div></form>",
+    "<div class=article-with-comments>{}</div>", "<div class='content has-sidebar'>{}<div class=sidebar>other</div></div>",
+    "<div class=main-content-area><div class=post-comments>{}<div class=comments>reader</div></div></div>"])
+def test_wrappers_of_the_article_are_kept(page):
+    body = f"<h1>Title</h1><p>{LONG}</p>"
+    assert html_text.main_text(f"<nav>n</nav>{page.format(body)}<form><p>Search here</p></form><footer>f</footer>", None) == f"Title {LONG.strip()}"
+
+
+def test_long_comments_stay_out():
+    page = f"<article><h1>Title</h1><p>{LONG}</p></article><div class=comments>{f'<p>{LONG}</p>' * 9}</div>"
+    assert html_text.main_text(page, None) == f"Title {LONG.strip()}"
+
+
+def test_memory_of_nested_pages_grows_with_their_size():
+    page = html_text.parse_page("<table>" + "<td>word" * 8000)
+    assert sum(map(len, page.paths)) < 100_000 and len(page.blocks) == 8000
+
+
+def test_aliases_match_union_find(spark):
+    rng = random.Random(2)
+    urls = [f"http://{h}.example{p}" for h in "abcd" for p in ("/", "/x/", "/x/y", "/x/y?q=1&r=2", "/x/z/w")]
+    forms = [lambda u: u.replace("&", "&amp;"), lambda u: u.replace("/", "&#x2F;"), lambda u: u.replace("&", "&#38;"),
+             lambda u: u[5:], lambda u: u.replace("/x", "/no/../x/./", 1)]
+    tails = ["../x/y", "./", "y", "/x/y?q=1&amp;r=2", "?q=1&amp;r=2", "../../..", "z/../z/w"]
+    rows = []
+    for i in range(14):
+        url = rng.choice(urls)
+        to = rng.choice(tails) if rng.random() < 0.5 else rng.choice(forms)(rng.choice(urls))
+        rows.append((i, url, f'<link rel="canonical" href="{to}">'))
+    rows += [(100 + i, u, None) for i, u in enumerate(urls)]
+    label = {}
+    for _, url, link in rows:
+        ends = {url}
+        if link:
+            ends.add(urllib.parse.urljoin(url, html.unescape(re.search('href="(.*)"', link)[1])))
+        group = set().union(*(label.get(e, {e}) for e in ends))
+        label |= {e: group for e in group}
+    blocked = "http://a.example/x/y"
+    out = url_blocks.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), [("block", "a.example/x/y")])
+    for r, (_, url, _) in zip(sorted(out.collect()), rows):
+        hit = any(e.startswith(blocked) for e in label[url])
+        assert (r["verdict"] == "block") == hit, url
+
+
 def test_url_rules_reach_aliases(spark):
     def canonical(to):
         return f'<head><link rel="canonical" href="{to}"></head>'
@@ -299,3 +352,80 @@ def test_url_rules_reach_aliases(spark):
     assert (out[1]["host"], out[1]["path"], out[1]["rule"]) == ("www.bad.example", "/x", "bad.example/")
     assert out[8]["host"] == out[9]["path"] == "" and out[4]["rule"] is None
     assert url_blocks.judge_urls(table.limit(0), rules).count() == 0
+
+
+#: Made-up values in capitals with dots, accents and scripts of their own.
+FOREIGN = ["ALİ@FIRMA.COM", "özgür.şahin@örnek.com", "иван@почта.рф", "josé+x@correo.es", "zoë@post.example",
+           "٤٥٣٩٥٧٨٧٦٣٦٢١٤٨٦", "+١ (٠١٧) ٥٥٥-٧٧١٣", "२९/०२/१९८४", "१०.०.०.२५"]
+
+
+@pytest.mark.parametrize("value", FOREIGN)
+def test_values_in_all_scripts_turn_back(value):
+    worker = pseudonyms.Pseudonymizer("key")
+    text = f"see {value}, please"
+    new, counts = worker.replace(text)
+    assert sum(counts.values()) == 1 and new != text and worker.replace(new, inverse=True)[0] == text
+    shared = sum(a == b for a, b in zip(new, text) if a.isalnum()) - len("seeplease")
+    assert shared <= max(6, len(value) // 2)
+
+
+def test_addresses_between_words_without_spaces():
+    worker = pseudonyms.Pseudonymizer("key")
+    new, counts = worker.replace("联系jo.doe@mail.example.com请")
+    assert counts == {"email": 1} and new.startswith("联系") and new.endswith(".com请") and "doe" not in new
+
+
+@pytest.mark.parametrize("size", [16, 20, 511, 1024, 6000, 100_000])
+def test_long_secrets_change_throughout(size):
+    # Random digits, made up for the test.
+    token = "".join(random.Random(size).choice("0123456789abcdef") for _ in range(size))
+    worker = pseudonyms.Pseudonymizer("key")
+    text = f"token={token} end"
+    new, counts = worker.replace(text)
+    assert counts == {"secret": 1} and worker.replace(new, inverse=True)[0] == text
+    same = [a == b for a, b in zip(new[6:-4], token)]
+    assert all(sum(same[i:i + 256]) < 0.25 * 256 for i in range(0, max(1, size - 255), 256)) and (size < 50 or sum(same) < size / 8)
+
+
+def test_random_texts_turn_back():
+    rng = random.Random(11)
+    worker = pseudonyms.Pseudonymizer("key")
+    signs = "@@@...---+ 0123456789٣٤५İıßŒaBcé联̈\n/:=(\"'"
+    for _ in range(3000):
+        text = "".join(rng.choice(signs) if rng.random() < 0.9 else chr(rng.randrange(0xD800)) for _ in range(rng.randrange(60)))
+        new, _ = worker.replace(text)
+        assert len(new) >= len(text) - 12
+
+
+def test_short_texts_are_permuted_one_to_one():
+    p = pseudonyms.Permutation(b"k")
+    for shape in ("7", "42", "a1", "Zz", "é9"):
+        texts = ["".join(x) for x in itertools.product(*map(pseudonyms.alphabet_of, shape))]
+        new = [p.symbols(t, "x") for t in texts]
+        assert sorted(new) == sorted(texts) and [p.symbols(t, "x", inverse=True) for t in new] == texts
+
+
+def test_labels_of_one_kind_find_nothing_toxic(spark, odd, empty):
+    labels = spark.createDataFrame([(4, 0), (5, 0), (6, 0)], "doc_id long, toxic int")
+    for docs, marks in ((odd, labels), (odd, labels.limit(0)), (empty, labels)):
+        model = toxicity.learn_toxicity(docs, marks)
+        assert toxicity.drop_toxic(odd, model).count() == 7
+
+
+def test_samples_of_any_share(spark):
+    rows = spark.range(20_000)
+    for share in (1.0, 0.5, 0.01):
+        assert abs(sampled(rows, F.col("id"), share).count() - 20_000 * share) <= 300 * (share < 1)
+    assert sampled(rows, F.col("id"), 1e-15).count() == 0
+
+
+def test_corpus_of_odd_tables(spark, tmp_path):
+    """The whole pipeline on no rows, and on odd rows with clashing names."""
+    for name, rows in (("none", []), ("odd", odd_rows() + [(None, prose(ONE, 50, i), "a", None, None) for i in range(3)])):
+        docs = spark.createDataFrame(rows, DOCS).withColumns({c: F.lit("x") for c in ("_row", "score", "size")})
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        packed = corpus_pipeline.run(spark, f"{tmp_path}/{name}")
+        assert (packed.count() > 0) == bool(rows)
+        assert queries.document_languages(spark, f"{tmp_path}/{name}").count() == len(rows)
+        assert queries.document_toxicity(spark, f"{tmp_path}/{name}").count() == len(rows)
