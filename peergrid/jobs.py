@@ -13,7 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peergrid.plans import comments, export, graphs, ingest, models, quality, reports, research, scores, workload
+from peergrid.plans import (comments, conduct, export, graphs, ingest, models, patterns, proposals, quality, reports, research,
+                            scores, workload)
 from peergrid.session import scratch_path
 from peergrid.sources.sinks import write_table
 from peergrid.sources.tables import Tables
@@ -163,6 +164,17 @@ predict_review_completion = on_files(models.predict_review_completion)
 # Review graphs.
 review_graph_components = on_files(graphs.review_graph_components)
 
+# New reviewers, reviewing habits and patterns in scores.
+assign_further_reviewers = on_files(proposals.assign_further_reviewers)
+review_rings = on_files(conduct.review_rings)
+pasted_review_comments = on_files(conduct.pasted_review_comments)
+rushed_review_sittings = on_files(conduct.rushed_review_sittings)
+score_anchoring = on_files(conduct.score_anchoring)
+reviewer_trust = on_files(conduct.reviewer_trust)
+submission_ranking = on_files(patterns.submission_ranking)
+criteria_failing_together = on_files(patterns.criteria_failing_together)
+score_level_shifts = on_files(patterns.score_level_shifts)
+
 # Comments.
 review_submission_comments = on_files(comments.review_submission_comments)
 explode_submission_comments = on_files(comments.explode_submission_comments)

@@ -54,7 +54,7 @@ def assessments_for_matching(t) -> DataFrame:
         F.col("id").alias("assessment_id"), F.col("rubric_id").alias("_m_rubric"),
         F.col("assessor_id").alias("_m_assessor"), F.col("artifact_id").alias("_m_artifact"),
         "assessment_seq", F.col("score").alias("total_score"), F.col("data").alias("items"),
-        "assessment_type",
+        "assessment_type", F.col("created_at").alias("assessed_at"),
     )
 
 
@@ -79,3 +79,9 @@ def review_rows(t, how: str = "left", with_items: bool = False) -> DataFrame:
 def matched_scores(t) -> DataFrame:
     """Matched pairs with a non-null total score: one observation each."""
     return review_rows(t, "inner").filter(F.col("total_score").isNotNull())
+
+
+def single_scores(t) -> DataFrame:
+    """Matching assessments with a total, each once per assignment, however many
+    review records it matches."""
+    return matched_scores(t).dropDuplicates(["assignment_id", "assessment_id"])

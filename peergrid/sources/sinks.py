@@ -102,13 +102,6 @@ def delete_path(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def committed_folders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the sub-folders of ``folder`` whose write committed."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return [f.getPath().getParent().getName() for f in found or []]
-
-
 def new_attempt() -> str:
     """A fresh attempt name: later attempts sort after earlier ones."""
     import time
