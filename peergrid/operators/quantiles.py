@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peergrid.session import ensure_checkpoint_dir
+
 NEG_INF = float("-inf")
 POS_INF = float("inf")
 
@@ -31,7 +33,7 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, out: st
 
     With q = 0.5 this is the lower median (the lower middle value for an
     even count).  Groups with no value give no row.  With ``settle`` the
-    per-group answers are computed once (kept in memory) and the fallback
+    per-group answers are computed once (stored as a checkpoint) and the fallback
     branch joins the plan only if some bracket missed; otherwise the
     fallback stays in the lazy plan.
     """
@@ -54,9 +56,10 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, out: st
              .groupBy(*keys).agg(F.min("_y").alias(out)))
     if not settle:
         return _with_fallback(found, vals, stats, keys, out)
-    # One row per group: keep it, and add the fallback plan only when a
-    # bracket actually missed (checked on the kept rows).
-    found = found.persist()
+    # One row per group: store it, and add the fallback plan only when a
+    # bracket actually missed (checked on the stored rows).
+    ensure_checkpoint_dir(df.sparkSession)
+    found = found.checkpoint()
     if found.filter(F.col(out).isin(NEG_INF, POS_INF)).isEmpty():
         return found
     return _with_fallback(found, vals, stats, keys, out)

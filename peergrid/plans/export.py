@@ -27,9 +27,10 @@ from peergrid.sources import sinks
 
 
 def _headings(t) -> DataFrame:
-    """The heading table, kept in memory: it is small (rows per rubric
-    criterion) and several parts of one export read it."""
-    return reports.label_rubric_columns(t).persist()
+    """The heading table, stored as a checkpoint: several parts of one export
+    read it."""
+    ensure_checkpoint_dir(t.spark)
+    return reports.label_rubric_columns(t).checkpoint()
 
 
 def _cells_with_position(t, headings: DataFrame) -> DataFrame:

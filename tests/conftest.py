@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import SparkSession
 
 from peergrid.session import build_session
 
@@ -22,3 +23,12 @@ def data_root():
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root
+
+
+@pytest.fixture(scope="module", autouse=True)
+def released():
+    """Frames that a module's tests have kept in memory go with it."""
+    yield
+    session = SparkSession.getActiveSession()
+    if session:
+        session.catalog.clearCache()

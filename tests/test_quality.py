@@ -42,13 +42,23 @@ def test_last_entry_wins_and_unknown_ids(spark):
     assert cells["_99"] == (None, "_99", 1.0, "ok", "odd")
     heads = {(r.kind, r.position): r.heading for r in reports.label_rubric_columns(t).collect()}
     assert heads[("points", 1)] == "Same (5.0) [_1]" and heads[("points", 2)] == "Same (5.0) [_2]"
-    assert heads[("points", 4)] == "_99" and ("comment", 4) not in heads
+    assert heads[("points", 4)] == "_99" and heads[("comment", 4)] == "_99 comment"
+
     mism = quality.score_total_mismatch(t).collect()
     assert [(r.assessment_id, r.item_sum) for r in mism] == [(9, 1.0)]
     unknown = [(r.rubric_id, r.criterion_id, r.n_items) for r in quality.unknown_criteria_usage(t).collect()]
     assert unknown == [(7, "_99", 1)]
 
 
+def test_scope_of_one_assignment(spark):
+    t = tables(spark, courses=[course(1, "Writing"), course(2)], assignments=[assignment(10, 1, name="Essay"), assignment(20, 2)],
+               users=[user(1, 1, "a", 0), user(1, 1, "A", 1), user(1, 2, "b", 2), user(1, 3, "c", 3, "ta"), user(2, 4, "d", 4)],
+               peer_reviews=[review(1, 1, 10, 0, 1, 2, 50, "assigned"), review(1, 1, 10, 1, 1, 2, 50, "completed", hours=1),
+                             review(2, 1, 10, 2, 2, 1, 51), review(3, 2, 20, 3, 4, 4, 52)])
+    assert [tuple(r) for r in reports.select_scope(t, 1, 10).collect()] == [(1, "Writing", 10, "Essay", 2, 2, 1)]
+    assert reports.select_scope(t, 1, 20).count() == reports.select_scope(t, 1, 99).count() == 0
+
+
 def test_validate_inputs_per_scope(spark):
     t = tables(spark, courses=[course(1), course(2)],
                assignments=[assignment(10, 1, 7), assignment(11, 9, 7), assignment(12, 2), assignment(13, 1, 8),
