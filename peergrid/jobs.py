@@ -13,8 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peergrid.plans import (comments, conduct, export, graphs, ingest, models, patterns, proposals, quality, reports, research,
-                            scores, workload)
+from peergrid.plans import (comments, conduct, export, feedback, graphs, ingest, models, patterns, proposals, quality,
+                            reports, research, scores, workload)
 from peergrid.session import scratch_path
 from peergrid.sources.sinks import write_table
 from peergrid.sources.tables import Tables
@@ -157,6 +157,10 @@ rubric_criterion_drift = on_files(scores.rubric_criterion_drift)
 criterion_rater_reliability = on_files(scores.criterion_rater_reliability)
 grading_decision_sheet = on_files(scores.grading_decision_sheet)
 
+# Grades and feedback for authors.
+staff_grading_turnaround = on_files(feedback.staff_grading_turnaround)
+student_feedback_digest = on_files(feedback.student_feedback_digest)
+
 # Predictive models.
 predict_staff_score = on_files(models.predict_staff_score)
 predict_review_completion = on_files(models.predict_review_completion)

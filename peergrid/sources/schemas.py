@@ -1,4 +1,4 @@
-"""Declared schemas of the seven exports.
+"""Declared schemas of the eight exports.
 
 Reading with a declared schema (never inferring) keeps the column types
 stable whatever the files hold, lets Parquet prune nested fields, and makes
@@ -65,6 +65,9 @@ RUBRIC_ASSESSMENTS = _s(
     ("data", ArrayType(ASSESSMENT_ITEM, True)), ("created_at", TimestampType()),
 )
 
+GRADE_ENTRIES = _s(("id", LongType()), ("submission_id", LongType()), ("grader_id", LongType()),
+                   ("score", DoubleType()), ("graded_at", TimestampType()))
+
 SCHEMAS: dict[str, StructType] = {
     "courses": COURSES,
     "assignments": ASSIGNMENTS,
@@ -73,4 +76,5 @@ SCHEMAS: dict[str, StructType] = {
     "submissions": SUBMISSIONS,
     "peer_reviews": PEER_REVIEWS,
     "rubric_assessments": RUBRIC_ASSESSMENTS,
+    "grade_entries": GRADE_ENTRIES,
 }

@@ -1,4 +1,4 @@
-"""Table access: the seven exports as lazily read DataFrames."""
+"""Table access: the eight exports as lazily read DataFrames."""
 
 from __future__ import annotations
 
@@ -73,3 +73,4 @@ class Tables:
     submissions = property(lambda self: self["submissions"])
     peer_reviews = property(lambda self: self["peer_reviews"])
     rubric_assessments = property(lambda self: self["rubric_assessments"])
+    grade_entries = property(lambda self: self["grade_entries"])

@@ -39,6 +39,8 @@ REPORTS = {
     "overview": reports.overview_report,
 }
 SCOPED_TABLES = ("peer_reviews", "rubric_assessments", "users")
+#: The exports that the reports read.
+LANDED_TABLES = [name for name in SCHEMAS if name != "grade_entries"]
 
 
 def _batches(spark: SparkSession, folder: str) -> list[int]:
@@ -59,7 +61,7 @@ def _batches(spark: SparkSession, folder: str) -> list[int]:
 
 def _inputs_upto(spark: SparkSession, incoming: str, k: int) -> Tables:
     frames = {}
-    for name in SCHEMAS:
+    for name in LANDED_TABLES:
         df = spark.read.schema(_with_batch(name)).parquet(f"{incoming}/{name}")
         frames[name] = df.filter(F.col("batch") <= k).drop("batch")
     return Tables.of(spark, **frames)
@@ -77,7 +79,7 @@ def _batch_rows(spark: SparkSession, incoming: str, name: str, k: int) -> DataFr
 
 def touched_assignments(spark: SparkSession, incoming: str, t: Tables, k: int) -> DataFrame:
     """Assignment ids whose reports batch ``k`` can change."""
-    reference = [n for n in SCHEMAS if n not in SCOPED_TABLES]
+    reference = [n for n in LANDED_TABLES if n not in SCOPED_TABLES]
     if any(not _batch_rows(spark, incoming, n, k).isEmpty() for n in reference):
         every = t.assignments.select(F.col("id").alias("assignment_id")).unionByName(
             t.peer_reviews.select("assignment_id"))

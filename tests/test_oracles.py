@@ -10,7 +10,8 @@ from peergrid import jobs
 from peergrid.plans.oracles import ORACLES
 from tests.compare import assert_same_rows
 
-TABLES = ["courses", "assignments", "users", "rubrics", "submissions", "peer_reviews", "rubric_assessments"]
+TABLES = ["courses", "assignments", "users", "rubrics", "submissions", "peer_reviews", "rubric_assessments",
+          "grade_entries"]
 
 
 def _duck(base):
