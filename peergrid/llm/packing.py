@@ -7,8 +7,9 @@ source.  Open sequences are ordered by their free words and carry their
 clusters and sources as bitmaps; the search moves on from the tightest fit
 until it finds a compatible one.
 
-Pieces are dealt at random to shards of bounded size, which are packed
-independently of each other, each in one stream over its sorted rows.
+Pieces are dealt at random to shards with a bounded number of documents and
+bytes, which are packed independently of each other, each in one stream over
+its sorted rows.
 """
 
 from __future__ import annotations
@@ -115,7 +116,8 @@ class Packer:
 
 def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 4, id_col: str = "doc_id",
                    text_col: str = "text", source_col: str = "source", cluster: Column | None = None,
-                   separator: str = "\n\n", shard_docs: int = 5000) -> DataFrame:
+                   separator: str = "\n\n", shard_docs: int = 5000,
+                   shard_bytes: int = 1 << 25) -> DataFrame:
     """Pack whole texts into sequences of at most ``capacity`` words.
 
     ``cluster`` tells duplicates apart; by default equal texts, whatever
@@ -125,10 +127,14 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 4, i
     ``separator``.  Every word of every row is packed once; repeated rows are
     duplicates of each other and go to different sequences.  Null and blank
     texts take no room but keep their place as an empty piece.  A null source
-    is never full.
+    is never full.  Rows with a null or shared id are spread by their texts.
+
+    A shard holds about ``shard_docs`` documents or ``shard_bytes`` of text,
+    whichever is less, so that long books do not fill a worker's memory.
     """
     spark = docs.sparkSession
-    shards = max(1, -(-docs.count() // shard_docs))
+    n_docs, n_bytes = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()
+    shards = max(1, -(-n_docs // shard_docs), -(-n_bytes // shard_bytes))
     same = cluster if cluster is not None else F.xxhash64(F.lower(text_col))
     rows = docs.select(F.col(id_col).cast("long").alias("id"),
                        F.when(F.col(source_col).isNotNull(), F.xxhash64(source_col)).alias("source"),
@@ -170,7 +176,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 4, i
 
     tasks = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     dealt = (rows.mapInArrow(cut, PIECES)
-             .withColumn("shard", F.pmod(F.xxhash64("id", "start"), F.lit(shards)))
+             .withColumn("shard", F.pmod(F.xxhash64("id", "start", "text"), F.lit(shards)))
              .repartition(tasks, "shard").sortWithinPartitions("shard", F.desc("size"), "id", "start"))
     return dealt.mapInArrow(pack, SEQUENCES)
 

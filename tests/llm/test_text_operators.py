@@ -246,6 +246,36 @@ def test_packing_keeps_every_word_and_conflict(spark, odd, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_packer_takes_the_tightest_compatible_sequence(seed):
+    rng = random.Random(seed)
+    pieces = sorted(((rng.randint(0, 60), i, rng.choice([None, 0, 1, 2]), rng.choice([None, *range(9)])) for i in range(400)), reverse=True)
+    packer, opened = packing.Packer(64, per_source=2), []
+    for size, i, source, cluster in pieces:
+        free = [64 - sum(p[0] for p in s) for s in opened]
+        fits = [room for s, room in zip(opened, free) if room and room >= size
+                and (source is None or sum(p[2] == source for p in s) < 2)
+                and (cluster is None or all(p[3] != cluster for p in s))]
+        full = packer.add(size, i, source, cluster, 0, "")
+        place = (full or next(s for s in packer.rest() if s.pieces[-1][0] == i)).number
+        if place == len(opened):
+            assert not fits
+            opened.append([])
+        else:
+            assert free[place] == min(fits)
+        opened[place].append((size, i, source, cluster))
+
+
+def test_packing_spreads_long_texts_and_rows_without_ids(spark):
+    book = prose(ONE, 30_000, 1)
+    rows = [(None, prose(ONE, 20, i), "a", None, None) for i in range(300)] + [(1, book, "b", None, None)]
+    out = packing.pack_documents(spark.createDataFrame(rows, DOCS), capacity=256, shard_bytes=20_000).collect()
+    shards = {}
+    for r in out:
+        shards[r["sequence_id"] >> 32] = shards.get(r["sequence_id"] >> 32, 0) + r["n_words"]
+    assert sum(shards.values()) == 36_000 and len(shards) > 5 and max(shards.values()) < 12_000
+
+
 def test_fingerprints_follow_edits(spark, odd, empty):
     docs = spark.createDataFrame([(i, prose(ONE + TWO, 150, i), None, None, None) for i in range(60)], DOCS)
     lexicon = fingerprints.learn_lexicon(docs, min_share=0.05, max_share=0.9)
