@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from peergrid.llm import (fingerprints, html_text, language_id, line_cleaning, mixing, near_duplicates, packing,
                           pseudonyms, queries, toxicity, url_blocks)
-from peergrid.llm.text import sampled
+from peergrid.llm.text import sampled, scramble
 
 DOCS = "doc_id long, text string, source string, lang string, n_words string"
 
@@ -283,10 +283,63 @@ def test_fingerprints_follow_edits(spark, odd, empty):
     half = a[:len(a) // 2] + b[len(b) // 2:]
     rows = spark.createDataFrame([(a, a), (a, half), (a, b), ("", ""), (None, "")], "x string, y string")
     both = rows.select(*[fingerprints.fingerprint_column(spark, F.col(c), lexicon).alias(c) for c in "xy"])
-    near = [r[0] for r in both.select(fingerprints.likeness(F.col("x"), F.col("y"))).collect()]
+    near = [fingerprints.likeness(*r) for r in both.collect()]
     assert near[0] == near[3] == near[4] == 1 and 1 > near[1] > near[2]
-    assert not fingerprints.learn_lexicon(empty).any() and len(fingerprints.fingerprint(None, lexicon)) == 256
-    assert fingerprints.learn_lexicon(odd).dtype == bool
+    assert not len(fingerprints.learn_lexicon(empty)) and len(fingerprints.fingerprint(None, lexicon)) == 1024
+    assert fingerprints.learn_lexicon(odd).dtype == np.uint64
+
+
+def test_fingerprints_hash_fixed_subsets_of_the_exact_lexicon(spark):
+    texts = [prose(ONE + TWO, 5 + 3 * i, i) for i in range(40)] + ["", None, "once only"]
+    docs = spark.createDataFrame([(i, x, None, None, None) for i, x in enumerate(texts)], DOCS).repartition(3)
+    lexicon = fingerprints.learn_lexicon(docs, min_share=0.1, max_share=0.6)
+    held = [set((x or "").lower().split()) for x in texts]
+    counts = {w: sum(w in h for h in held) for w in set().union(*held)}
+    band = {w for w, n in counts.items() if 4.3 <= n <= 25.8}
+    assert 0 < len(band) < len(counts)
+    term = {w: int(fingerprints.terms(w)[0]) for w in counts}
+    assert sorted(term[w] for w in band) == lexicon.tolist()
+
+    # Each subset is named by its place alone; a text's digits change there if
+    # and only if its terms in that subset do.
+    def inside(word, order, depth):
+        with np.errstate(over="ignore"):
+            image = int(scramble(np.array([term[word]], np.uint64) * fingerprints._FACTORS[order])[0])
+        return image < 2 ** (63 - 2 * depth)
+
+    subsets = [{w for w in band if inside(w, o, d)} for o in range(fingerprints.ORDERS) for d in range(fingerprints.DEPTHS)]
+    digits = {}
+    for text, own in zip(texts, held):
+        if own & band:
+            found = bytes.fromhex(fingerprints.fingerprint(text, lexicon))
+            for place, (subset, value) in enumerate(zip(subsets, found)):
+                assert (value == 0) == (not own & subset)
+                assert digits.setdefault((place, frozenset(own & subset)), value) == value
+
+
+def test_likeness_estimates_common_terms():
+    words = [f"w{i}" for i in range(3000)]
+    for size in (40, 400, 2000):
+        for common in (0.0, 0.5, 0.9):
+            n = int(size * common)
+            a, b = words[:size], words[size - n:2 * size - n] if size < 1500 else words[size - n:size] + ["x" + w for w in words[n:size]]
+            share = len(set(a) & set(b)) / len(set(a) | set(b))
+            near = fingerprints.likeness(*(fingerprints.fingerprint(" ".join(x), np.zeros(0, np.uint64)) for x in (a, b)))
+            assert abs(near - share) < 0.15
+
+
+def test_versions_are_compared_with_the_next_row(spark):
+    rows = [(g, i, prose(ONE, 60, 10 * g + i), prose(TWO, 60, i), "kept") for g in range(3) for i in range(g + 1)]
+    lexicon = np.zeros(0, np.uint64)
+    out = fingerprints.fingerprint_versions(spark.createDataFrame(rows, "g int, i int, text string, edited string, near string")
+                                            .withColumn("near_next", F.lit("old")), lexicon, "g", ["i"]).collect()
+    prints = {(g, i): fingerprints.fingerprint(text, lexicon) for g, i, text, _, _ in rows}
+    assert len(out) == len(rows) and {r["near"] for r in out} == {"kept"}
+    for r in out:
+        after = prints.get((r["g"], r["i"] + 1))
+        assert r["fingerprint"] == prints[r["g"], r["i"]]
+        assert r["near_next"] == (after and fingerprints.likeness(r["fingerprint"], after))
+        assert r["near_edited"] == fingerprints.likeness(r["fingerprint"], r["edited_fingerprint"])
 
 
 PAGE = """<html><head><title>t</title><script>var a = "<p>no</p>";</script></head><body><nav><a href=/>Home</a></nav>
