@@ -129,13 +129,13 @@ def fingerprint(text: str | None, lexicon: np.ndarray) -> str:
     if len(lexicon) and len(own):
         known = own[lexicon[np.minimum(np.searchsorted(lexicon, own), len(lexicon) - 1)] == own]
         own = known if len(known) else own
-    images = scramble(own[:, None] * _FACTORS)
+    images = own[:, None] * _FACTORS
     # A term stands in the first half of an order if its image has a leading
     # zero bit, in the first eighth if it has three, and so on.
     zeros = 64 - np.frexp(images.astype(np.float64))[1]
     depth = np.minimum((zeros + 1) // 2, DEPTHS)
     place = (depth + np.arange(ORDERS) * (DEPTHS + 1)).ravel()
-    values = (scramble(images) >> np.uint64(32)).astype(np.float64).ravel()
+    values = (images & np.uint64(0xFFFFFFFF)).astype(np.float64).ravel()
     sums, n = (np.bincount(place, w, ORDERS * (DEPTHS + 1)).reshape(ORDERS, -1)[:, :0:-1].cumsum(axis=1)[:, ::-1]
                for w in (values, None))
     hashes = scramble(sums.astype(np.uint64)) % np.uint64(255) + np.uint64(1)

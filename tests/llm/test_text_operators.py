@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from peergrid.llm import (fingerprints, html_text, language_id, line_cleaning, mixing, near_duplicates, packing,
                           pseudonyms, queries, toxicity, url_blocks)
-from peergrid.llm.text import sampled, scramble
+from peergrid.llm.text import sampled
 
 DOCS = "doc_id long, text string, source string, lang string, n_words string"
 
@@ -303,9 +303,7 @@ def test_fingerprints_hash_fixed_subsets_of_the_exact_lexicon(spark):
     # Each subset is named by its place alone; a text's digits change there if
     # and only if its terms in that subset do.
     def inside(word, order, depth):
-        with np.errstate(over="ignore"):
-            image = int(scramble(np.array([term[word]], np.uint64) * fingerprints._FACTORS[order])[0])
-        return image < 2 ** (63 - 2 * depth)
+        return term[word] * int(fingerprints._FACTORS[order]) % 2 ** 64 < 2 ** (63 - 2 * depth)
 
     subsets = [{w for w in band if inside(w, o, d)} for o in range(fingerprints.ORDERS) for d in range(fingerprints.DEPTHS)]
     digits = {}
