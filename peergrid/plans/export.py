@@ -46,30 +46,30 @@ def _cells_with_position(t, headings: DataFrame) -> DataFrame:
             .filter(F.col("position").isNotNull()))
 
 
-def _max_position(headings: DataFrame) -> int:
-    # Metadata only: the widest heading list over all rubrics.
-    m = headings.agg(F.max("position")).first()[0]
-    return int(m or 0)
-
-
 def _pivot(t, *values: str) -> DataFrame:
-    headings = _headings(t)
-    width = _max_position(headings)
-    cells = _cells_with_position(t, headings)
-    wide = (cells.groupBy("course_id", "assignment_id", "review_id", "assessment_id")
-            .pivot("position", list(range(1, width + 1))).agg(F.first(F.struct(*values))))
+    """One row per matched assessment with ``values`` for each criterion of its
+    rubric.  Ids that the rubric lacks share the map ``other_criteria``, so
+    stray ids in one rubric's assessments never add columns to all rows."""
+    width = t.rubrics.agg(F.max(F.size(F.coalesce("data", F.array())))).first()[0] or 0
+    cell, own = F.struct(*values), F.col("criterion_pos").isNotNull()
+    wide = (reports.criterion_scores_report(t).filter(own | F.col("criterion_id").isNotNull())
+            .groupBy("course_id", "assignment_id", "review_id", "assessment_id")
+            .agg(F.map_from_entries(F.collect_list(F.when(own, F.struct(F.col("criterion_pos") + 1, cell)))).alias("_own"),
+                 F.map_from_entries(F.collect_list(F.when(~own, F.struct("criterion_id", cell)))).alias("other_criteria")))
     return wide.select("course_id", "assignment_id", "review_id", "assessment_id",
-                       *[F.col(str(i))[v].alias(f"{v}_{i}") for i in range(1, width + 1) for v in values])
+                       *[F.col("_own")[i][v].alias(f"{v}_{i}") for i in range(1, width + 1) for v in values],
+                       "other_criteria")
 
 
 def pivot_criterion_points_wide(t) -> DataFrame:
-    """One points column per heading position of the assignment's rubric."""
+    """One points column per criterion of the assignment's rubric, in its
+    order, and a map of the points for ids that the rubric lacks."""
     return _pivot(t, "points")
 
 
 def pivot_criterion_comments_wide(t) -> DataFrame:
-    """Points and, beside them, the comment for each heading position of the
-    assignment's rubric."""
+    """Points and, beside them, the comment for each criterion of the
+    assignment's rubric, and a map of both for ids that the rubric lacks."""
     return _pivot(t, "points", "comment")
 
 
@@ -91,7 +91,6 @@ def assessments_wide_lines(t, include_comments: bool = True) -> tuple[DataFrame,
     """CSV lines of the wide assessments report: (data lines, heading line per scope)."""
     base = reports.assessments_report(t)
     headings = _headings(t)
-    width = _max_position(headings)
     cells = _cells_with_position(t, headings).select("review_id", "assessment_id", "position", "points", "comment")
     packed = cells.groupBy("review_id", "assessment_id").agg(
         F.map_from_entries(F.collect_list(F.struct("position", F.struct("points", "comment")))).alias("_m"))
@@ -100,7 +99,6 @@ def assessments_wide_lines(t, include_comments: bool = True) -> tuple[DataFrame,
     if include_comments:
         sc = review_submission_comments(t).select("review_id", "comments_json")
         rows = rows.join(sc, "review_id", "left")
-    positions = F.sequence(F.lit(1), F.lit(max(width, 1)))
     n_heads = headings.filter(F.col("kind") == "points").groupBy("rubric_id").agg(
         F.max("position").alias("_w"))
     rub = assignment_rubrics(t.assignments, t.rubrics).select("assignment_id", "rubric_id").join(
@@ -109,7 +107,7 @@ def assessments_wide_lines(t, include_comments: bool = True) -> tuple[DataFrame,
     scored = F.col("rubric_id").isNotNull()
 
     def cell_list(field: str, as_text):
-        vals = F.transform(F.filter(positions, lambda i: i <= F.col("_w")),
+        vals = F.transform(F.sequence(F.lit(1), F.greatest("_w", F.lit(1))),
                            lambda i: csv_cell(as_text(F.col("_m")[i][field])))
         return F.array_join(vals, ",")
 
@@ -133,7 +131,7 @@ def assessments_wide_lines(t, include_comments: bool = True) -> tuple[DataFrame,
     hw = F.coalesce(F.col("_hw"), F.lit(0))
 
     def head_list(kind: str):
-        return F.array_join(F.transform(F.filter(positions, lambda i: i <= hw),
+        return F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(hw, F.lit(1))),
                                         lambda i: csv_cell(F.col("_h")[F.concat(F.lit(kind + ":"), i.cast("string"))])), ",")
 
     head_cells = [F.lit("user_id,assessor_id,State,Assessor,Assessee")]

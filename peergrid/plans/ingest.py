@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peergrid.functions.points import OK, points_status
-from peergrid.operators.cleaning import current_reviews, distinct_assessments, first_roster_entries
+from peergrid.operators.cleaning import REVIEW_COLUMNS, distinct_assessments, first_roster_entries
 from peergrid.operators.rubric_items import rubric_criteria
 
 
@@ -28,26 +28,29 @@ def current_review_table(t) -> DataFrame:
     plus ``versions``; it reads back as a ``peer_reviews`` export whose
     repeats are already resolved."""
     pr = t.peer_reviews
-    versions = pr.groupBy("id").agg(F.count_distinct("review_seq").alias("versions"))
-    return current_reviews(pr).join(versions, "id")
+    cols = [c for c in REVIEW_COLUMNS if c in pr.columns]
+    latest = F.max_by(F.struct(*cols), F.struct("updated_at", "review_seq"))
+    return (pr.groupBy("id").agg(latest.alias("_r"), F.count_distinct("review_seq").alias("versions"))
+            .select("_r.*", "versions"))
 
 
 def ingest_rubric_assessments(t) -> DataFrame:
     """One row per assessment id; the item list is kept in entry order with
     raw points text, and counted."""
-    a = distinct_assessments(t.rubric_assessments)
-    items = F.coalesce(F.col("data"), F.array())
-    not_ok = F.filter(items, lambda it: points_status(it["points"]) != F.lit(OK))
-    return a.select("id", "rubric_id", "assessment_seq", "assessor_id", "artifact_id", "assessment_type", "score",
-                    F.size(items).cast("long").alias("n_items"), F.size(not_ok).cast("long").alias("n_invalid"))
+    return ingest_rubric_assessments_table(t).drop("data", "artifact_type", "created_at")
 
 
 def ingest_rubric_assessments_table(t) -> DataFrame:
     """The stored assessment table: every column of the assessment with its
     item list intact (raw points text, entry order), plus the counts; it
     reads back as a ``rubric_assessments`` export without repeats."""
-    a = distinct_assessments(t.rubric_assessments).select("id", "data", "artifact_type", "created_at")
-    return ingest_rubric_assessments(t).join(a, "id")
+    items = F.coalesce(F.col("data"), F.array())
+    not_ok = F.filter(items, lambda it: points_status(it["points"]) != F.lit(OK))
+    # Counting before repeats are dropped keeps item lists out of the shuffle where only counts are wanted.
+    return distinct_assessments(t.rubric_assessments.select(
+        "id", "rubric_id", "assessment_seq", "assessor_id", "artifact_id", "assessment_type", "score",
+        F.size(items).cast("long").alias("n_items"), F.size(not_ok).cast("long").alias("n_invalid"),
+        "data", "artifact_type", "created_at"))
 
 
 def _count_repeated(arr):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peergrid.functions.points import INVALID, NAN, OK
+from peergrid.functions.points import INVALID, NAN, OK, points_status
 from peergrid.operators.cleaning import (
     current_reviews, distinct_assessments, first_roster_entries, student_roster,
 )
@@ -54,28 +54,19 @@ def clean_points(t) -> DataFrame:
     return items.select("assessment_id", "item_pos", "criterion_id", "raw", "points", "points_status")
 
 
-def _item_counts(t) -> DataFrame:
-    a = distinct_assessments(t.rubric_assessments)
-    items = assessment_items(a)
-    counts = items.groupBy("assessment_id").agg(
-        F.count_if(F.col("points_status") == INVALID).alias("n_invalid"),
-        F.count_if(F.col("points_status") == NAN).alias("n_nan"))
-    return (a.select(F.col("id").alias("assessment_id"), "rubric_id", "assessor_id", "artifact_id",
-                     "assessment_type", "score", "assessment_seq",
-                     F.size("data").cast("long").alias("n_items"))
-            .join(counts, "assessment_id", "left")
-            .withColumn("n_invalid", F.coalesce("n_invalid", F.lit(0)).cast("long"))
-            .withColumn("n_nan", F.coalesce("n_nan", F.lit(0)).cast("long")))
-
-
 def flag_invalid_points(t) -> DataFrame:
     """Assessments with at least one invalid points entry, in any position.
 
-    NaN alone does not qualify; an empty item list is valid.
+    NaN alone does not qualify; an empty item list is valid.  Items are counted
+    within their row, so that no item list is shuffled.
     """
-    return (_item_counts(t).filter(F.col("n_invalid") > 0)
-            .select("assessment_id", "rubric_id", "assessor_id", "artifact_id", "n_invalid", "n_nan",
-                    "n_items"))
+    def n_items(status: str):
+        return F.size(F.filter("data", lambda i: points_status(i["points"]) == F.lit(status))).cast("long")
+
+    return (t.rubric_assessments.withColumn("n_invalid", n_items(INVALID)).filter(F.col("n_invalid") > 0)
+            .select(F.col("id").alias("assessment_id"), "rubric_id", "assessor_id", "artifact_id", "n_invalid",
+                    n_items(NAN).alias("n_nan"), F.size("data").cast("long").alias("n_items"))
+            .dropDuplicates(["assessment_id"]))
 
 
 def orphan_assessments(t) -> DataFrame:

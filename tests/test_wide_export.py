@@ -50,3 +50,25 @@ def test_wide_exports(spark):
     ov = _files(ov_dir)[("1", "10")]
     assert ov[0] == ["user_id", "Name", "Num Assigned Peer Reviews", "Num Completed Peer Reviews", "Review: 1"]
     assert ov[1] == ["1", "Ann, B.", "1", "0", "12.5"]
+
+
+def test_stray_criterion_ids_widen_only_their_own_rubric(spark):
+    t = tables(
+        spark, courses=[course(1)], assignments=[assignment(10, 1, 7), assignment(11, 1, 8)],
+        users=[user(1, 1, "Ann", 0), user(1, 2, "Bo", 1)],
+        rubrics=[rubric(7, 5.0, [("_1", "Clarity", 5.0)]), rubric(8, 3.0, [("_1", "Style", 2.0), ("_2", "Tone", 1.0)])],
+        peer_reviews=[review(1, 1, 10, 0, 1, 2, 50), review(2, 1, 11, 1, 1, 2, 51)],
+        rubric_assessments=[assessment(9, 7, 0, 2, 50, 4.0, [("_1", "4", None)] + [(f"x{i}", str(i), f"c{i}") for i in range(30)]),
+                            assessment(10, 8, 1, 2, 51, 3.0, [("_2", "1", "calm")])])
+    wide = {r.assessment_id: r.asDict(recursive=True) for r in export.pivot_criterion_comments_wide(t).collect()}
+    assert list(wide[9]) == ["course_id", "assignment_id", "review_id", "assessment_id", "points_1", "comment_1",
+                             "points_2", "comment_2", "other_criteria"]
+    assert wide[9]["points_1"] == 4.0 and wide[9]["points_2"] is None
+    assert wide[9]["other_criteria"] == {f"x{i}": {"points": float(i), "comment": f"c{i}"} for i in range(30)}
+    assert (wide[10]["points_1"], wide[10]["points_2"], wide[10]["comment_2"]) == (None, 1.0, "calm")
+    assert wide[10]["other_criteria"] == {}
+    out = os.path.join(tempfile.mkdtemp(prefix="peergrid-wide-"), "a")
+    export.assessments_wide_csv_export(t, out).collect()
+    files = _files(out)
+    assert len(files[("1", "10")][0]) == len(files[("1", "10")][1]) == 5 + 1 + 2 * 31 + 1
+    assert len(files[("1", "11")][0]) == len(files[("1", "11")][1]) == 5 + 1 + 2 * 2 + 1
