@@ -151,3 +151,16 @@ def test_assessor_reliability_by_hand(spark):
                rubric_assessments=[assessment(i, 7, i, a, s, x) for i, (a, s, x) in enumerate(given)])
     got = {r.assessor_id: tuple(round(v, 6) for v in r[1:]) for r in assessor_reliability(t).collect()}
     assert got == {8: (1, 1, 2, 0.1, 0.1), 9: (1, 1, 2, -0.1, 0.1)}
+
+
+def test_agreement_where_all_staff_scores_are_equal(spark):
+    from peergrid.plans.scores import peer_staff_agreement_by_assignment
+    from tests.builders import assessment, assignment, review, rubric, submission, tables
+
+    given = [(10, 50, 4.0, 6.0), (10, 51, 5.0, 6.0), (11, 52, 4.0, 3.0), (11, 53, 6.0, 5.0)]
+    t = tables(spark, assignments=[assignment(10, 1, 7), assignment(11, 1, 7)], rubrics=[rubric(7, 10.0, [])],
+               peer_reviews=[review(s, 1, g, s, 1, 2, s) for g, s, _, _ in given],
+               rubric_assessments=[assessment(s, 7, s, 2, s, peer) for _, s, peer, _ in given],
+               submissions=[submission(s, 1, g, 1, score=staff) for g, s, _, staff in given])
+    got = {r.assignment_id: (r.n, r.pearson and round(r.pearson, 9)) for r in peer_staff_agreement_by_assignment(t).collect()}
+    assert got == {10: (2, None), 11: (2, 1.0)}
