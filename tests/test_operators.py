@@ -105,10 +105,11 @@ def _obs(seed):
     return rows
 
 
-def test_calibration_matches_dense_solution(spark):
+@pytest.mark.parametrize("most_in_task", [500_000, 20, 0])
+def test_calibration_matches_dense_solution(spark, most_in_task):
     rows = _obs(0)
     df = spark.createDataFrame(rows, "g long, s long, a long, x double")
-    got = {(r.g, r.kind, r.entity_id): r.value for r in calibrate(df, ["g"]).collect()}
+    got = {(r.g, r.kind, r.entity_id): r.value for r in calibrate(df, ["g"], most_in_task=most_in_task).collect()}
     for g in (1, 2, 3, 4):
         obs = [(s, a, x) for h, s, a, x in rows if h == g]
         S, A = sorted({o[0] for o in obs}), sorted({o[1] for o in obs})
@@ -132,6 +133,15 @@ def test_calibration_says_when_it_does_not_converge(spark):
         calibrate(chain, ["g"], max_steps=2)
 
 
+def test_small_groups_are_calibrated_without_a_job_for_every_step(spark):
+    chain = spark.createDataFrame([r for r in _obs(1) if r[0] == 4], "g long, s long, a long, x double")
+    spark.sparkContext.setJobGroup("calibration", "one chain of reviews")
+    calibrate(chain, ["g"]).collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("calibration")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 20
+
+
 def test_points_ignore_all_white_space_around(spark):
     from peergrid.functions.points import points_status, points_value
 
