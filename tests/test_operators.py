@@ -163,6 +163,23 @@ def test_assessor_reliability_by_hand(spark):
     assert got == {8: (1, 1, 2, 0.1, 0.1), 9: (1, 1, 2, -0.1, 0.1)}
 
 
+def test_reliability_over_a_long_chain_of_reviewers_takes_few_jobs(spark):
+    from peergrid.plans.scores import assessor_reliability
+    from tests.builders import assessment, assignment, review, rubric, tables
+
+    given = [((i + 1) // 2, 50 + i // 2, float(i % 7)) for i in range(60)]
+    t = tables(spark, assignments=[assignment(10, 1, 7)], rubrics=[rubric(7, 10.0, [])],
+               peer_reviews=[review(i, 1, 10, i, 99, a, s) for i, (a, s, _) in enumerate(given)],
+               rubric_assessments=[assessment(i, 7, i, a, s, x) for i, (a, s, x) in enumerate(given)])
+    spark.sparkContext.setJobGroup("reliability", "one chain of reviewers")
+    rows = assessor_reliability(t).collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("reliability")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # A chain can be fitted exactly, so what is left is the reviewers' own biases.
+    assert len(rows) == 31 and all(abs(abs(r.mean_deviation) - r.mean_abs_deviation) < 1e-6 for r in rows)
+    assert len(jobs) < 40
+
+
 def test_agreement_where_all_staff_scores_are_equal(spark):
     from peergrid.plans.scores import peer_staff_agreement_by_assignment
     from tests.builders import assessment, assignment, review, rubric, submission, tables
