@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from peergrid.functions.points import OK, points_status, points_value
 from peergrid.functions.timeutil import utc_day
+from peergrid.operators.blocks import MOST_ROWS, in_blocks
 from peergrid.operators.cleaning import distinct_assessments
 from peergrid.operators.matching import single_scores
 from peergrid.operators.running import running_total
-from peergrid.session import ensure_checkpoint_dir
+from peergrid.session import ensure_checkpoint_dir, ship_package
 
 SCOPE = ["course_id", "assignment_id"]
 
@@ -140,19 +141,38 @@ def score_level_shifts(t) -> DataFrame:
 MOMENTUM = 0.5
 
 
-def submission_ranking(t, tolerance: float = 1e-5, max_rounds: int = 1000) -> DataFrame:
-    """Strengths that explain best in which order reviewers placed submissions.
+def _block_strengths(rows: pd.DataFrame, tolerance: float, max_rounds: int) -> pd.DataFrame:
+    """Strengths (as logarithms, ``now``) of the submissions of one block of
+    assignments; NaN if they did not settle."""
+    rows = rows.sort_values([*SCOPE, "assessor_id", "place"])
+    reviewer, place = (rows.groupby([*SCOPE, "assessor_id", *of], sort=False).ngroup().to_numpy() for of in ([], ["place"]))
+    sub = rows.groupby([*SCOPE, "submission_id"], sort=False).ngroup().to_numpy()
+    first, n = np.unique(sub, return_index=True)[1], np.bincount(sub)
 
-    For each reviewer and submission, the submission was chosen over those that
-    the reviewer scored strictly lower; a weak pull towards 1 keeps strengths
-    finite.  Every round sets each strength to what its choices call for, given
-    all others, until none changes by more than ``tolerance``, as a share.
-    """
-    ensure_checkpoint_dir(t.spark)
+    def bounds(run):
+        """For each row, where its run of equal values starts and ends."""
+        ends = np.cumsum(np.bincount(run))
+        return np.append(0, ends)[run], ends[run]
+
+    (all_from, all_to), (same_from, same_to) = bounds(reviewer), bounds(place)
+    now = before = np.zeros(len(n))
+    for _ in range(max_rounds):
+        w = np.exp(now + MOMENTUM * (now - before))
+        up_to = np.append(0, np.cumsum(w[sub]))
+        chance = 1 / (w[sub] + up_to[same_from] - up_to[all_from])
+        up_to = np.append(0, np.cumsum(chance))
+        calls = np.bincount(sub, chance + up_to[all_to] - up_to[same_to])
+        now, before = np.log((n + 1) / (calls + 2 / (1 + w))), now
+        if np.abs(now - before).max() <= tolerance:
+            break
+    else:
+        now = np.full(len(n), np.nan)
+    return rows.iloc[first][[*SCOPE, "submission_id"]].assign(n=n, now=now)
+
+
+def _strengths(scores: DataFrame, tolerance: float, max_rounds: int) -> DataFrame:
+    """``_block_strengths`` for assignments of any size, by joins and windows."""
     by_reviewer, by_submission = [*SCOPE, "assessor_id"], [*SCOPE, "submission_id"]
-    order = Window.partitionBy(*by_reviewer).orderBy("score")
-    scores = (single_scores(t).groupBy(*by_reviewer, F.col("asset_id").alias("submission_id")).agg(F.avg("total_score").alias("score"))
-              .withColumn("place", F.dense_rank().over(order)).drop("score").checkpoint())
     placed = Window.partitionBy(*by_reviewer).orderBy("place")
     state = scores.groupBy(*by_submission).agg(F.count(F.lit(1)).alias("n"), F.lit(0.0).alias("now"), F.lit(0.0).alias("before")).checkpoint()
     for _ in range(max_rounds):
@@ -165,9 +185,33 @@ def submission_ranking(t, tolerance: float = 1e-5, max_rounds: int = 1000) -> Da
         new = F.log((F.col("n") + 1) / (F.col("calls") + 2 / (1 + F.col("w"))))
         state = (ahead.join(calls, by_submission).select(*by_submission, "n", new.alias("now"), F.col("now").alias("before")).checkpoint())
         if (state.agg(F.max(F.abs(F.col("now") - F.col("before")))).first()[0] or 0) <= tolerance:
-            break
-    else:
+            return state.drop("before")
+    raise RuntimeError(f"strengths did not settle in {max_rounds} rounds")
+
+
+def submission_ranking(t, tolerance: float = 1e-5, max_rounds: int = 1000, most_in_task: int = MOST_ROWS) -> DataFrame:
+    """Strengths that explain best in which order reviewers placed submissions.
+
+    For each reviewer and submission, the submission was chosen over those that
+    the reviewer scored strictly lower; a weak pull towards 1 keeps strengths
+    finite.  Every round sets each strength to what its choices call for, given
+    all others, until none changes by more than ``tolerance``, as a share.
+    Assignments of up to ``most_in_task`` rows go through their rounds in a task.
+    """
+    ensure_checkpoint_dir(t.spark)
+    ship_package(t.spark)
+    by_reviewer, by_submission = [*SCOPE, "assessor_id"], [*SCOPE, "submission_id"]
+    order = Window.partitionBy(*by_reviewer).orderBy("score")
+    scores = (single_scores(t).groupBy(*by_reviewer, F.col("asset_id").alias("submission_id")).agg(F.avg("total_score").alias("score"))
+              .withColumn("place", F.dense_rank().over(order)).drop("score").checkpoint())
+    small, large = in_blocks(scores, SCOPE, most_in_task)
+    state = small.groupBy("block").applyInPandas(
+        lambda rows: _block_strengths(rows, tolerance, max_rounds),
+        "course_id long, assignment_id long, submission_id long, n long, now double").checkpoint()
+    if not state.filter("now is null or isnan(now)").isEmpty():
         raise RuntimeError(f"strengths did not settle in {max_rounds} rounds")
+    if large is not None:
+        state = state.unionByName(_strengths(large, tolerance, max_rounds))
     # Positions by narrow bands of strength, so that no task orders a whole assignment.
     ranked = state.withColumn("band", F.floor(-50 * F.col("now"))).withColumn("rank", F.struct((-F.col("now")).alias("s"), "submission_id"))
     ranked = running_total(ranked, SCOPE, "rank", F.lit(1), "above", order=["band"], buckets=1)

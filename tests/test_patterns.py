@@ -92,7 +92,8 @@ def test_level_shifts(t):
                 assert following.change == pytest.approx(following.mean_score - r.mean_score)
 
 
-def test_ranking(t):
+@pytest.mark.parametrize("most_in_task", [500_000, 100])
+def test_ranking(t, most_in_task):
     held = collections.defaultdict(lambda: collections.defaultdict(list))
     for r in single_scores(t).collect():
         held[r.course_id, r.assignment_id, r.assessor_id][r.asset_id].append(r.total_score)
@@ -101,7 +102,7 @@ def test_ranking(t):
         mean = {s: sum(x) / len(x) for s, x in subs.items()}
         chosen[c, g] += [(s, [u for u in mean if mean[u] < mean[s]]) for s in mean]
     got = collections.defaultdict(dict)
-    for r in patterns.submission_ranking(t).collect():
+    for r in patterns.submission_ranking(t, most_in_task=most_in_task).collect():
         got[r.course_id, r.assignment_id][r.submission_id] = r
     assert got.keys() == chosen.keys()
     for g, stages in chosen.items():
@@ -118,3 +119,11 @@ def test_ranking(t):
         assert [r.position for r in by_position] == list(range(1, len(w) + 1))
         assert all(a.strength >= b.strength for a, b in zip(by_position, by_position[1:]))
         assert {s: r.n_assessors for s, r in got[g].items()} == collections.Counter(s for s, _ in stages)
+
+
+def test_ranking_of_small_assignments_takes_few_jobs(spark, t):
+    spark.sparkContext.setJobGroup("ranking", "all assignments fit into tasks")
+    patterns.submission_ranking(t).collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("ranking")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 120
