@@ -28,6 +28,15 @@ def test_small_ids_stay_long(spark, small, tmp_path, job):
     assert all(types[c] == LongType() for c in ("course_id", "assignment_id") if c in types)
 
 
+@pytest.mark.parametrize("job, table", [("ingest_submissions", "submissions")])
+def test_ingest_writes_few_files_for_many_assignments(spark, tmp_path, job, table):
+    t = tables(spark, peer_reviews=[review(i, i % 7, i, i, 4, 5, 6) for i in range(60)],
+               submissions=[submission(i, i, i % 7, 4) for i in range(60)])
+    t[table].write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert getattr(jobs, job)(spark, str(tmp_path), out_dir=str(tmp_path / "out")).count() == 60
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) < 20
+
+
 def test_curve_needs_a_day_between_creation_and_completion(spark, small):
     before = review(7, 1, 2, 0, 4, 5, 6, "completed")
     before["updated_at"] = before["created_at"] - dt.timedelta(days=3)
