@@ -28,7 +28,7 @@ def test_small_ids_stay_long(spark, small, tmp_path, job):
     assert all(types[c] == LongType() for c in ("course_id", "assignment_id") if c in types)
 
 
-@pytest.mark.parametrize("job, table", [("ingest_submissions", "submissions")])
+@pytest.mark.parametrize("job, table", [("ingest_peer_reviews", "peer_reviews"), ("ingest_submissions", "submissions")])
 def test_ingest_writes_few_files_for_many_assignments(spark, tmp_path, job, table):
     t = tables(spark, peer_reviews=[review(i, i % 7, i, i, 4, 5, 6) for i in range(60)],
                submissions=[submission(i, i, i % 7, 4) for i in range(60)])
