@@ -37,3 +37,26 @@ def test_plan_is_distributed(t, plan):
     text = plan(t)._jdf.queryExecution().executedPlan().toString()
     for word in FORBIDDEN:
         assert word not in text, f"{plan.__name__}: {word}"
+
+
+def _physical(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rings_are_counted_by_number(spark):
+    from peergrid.plans.conduct import review_rings
+    from tests.builders import review, tables
+
+    t = tables(spark, peer_reviews=[review(i, 1, 10, i, (i + 1) % 3, i, 50 + i) for i in range(3)])
+    rings = review_rings(t)
+    assert [r.members for r in rings.collect()] == [[0, 1, 2]]
+    # Lists of members are long, and each ring has 25 pairs of them.
+    assert not any("hashpartitioning" in line and "members" in line for line in _physical(rings).splitlines())
+
+
+def test_criterion_rows_are_not_shuffled(spark):
+    from peergrid.plans.reports import criterion_scores_report
+    from tests.builders import tables
+
+    plan = _physical(criterion_scores_report(tables(spark)))
+    assert "Exchange" not in plan[:plan.index("Generate")]
