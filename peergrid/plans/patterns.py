@@ -167,7 +167,8 @@ def _block_strengths(rows: pd.DataFrame, tolerance: float, max_rounds: int) -> p
             break
     else:
         now = np.full(len(n), np.nan)
-    return rows.iloc[first][[*SCOPE, "submission_id"]].assign(n=n, now=now)
+    # Equal strengths differ by rounding here, which would decide their order.
+    return rows.iloc[first][[*SCOPE, "submission_id"]].assign(n=n, now=np.round(now, 11) + 0.0)
 
 
 def _strengths(scores: DataFrame, tolerance: float, max_rounds: int) -> DataFrame:

@@ -121,6 +121,18 @@ def test_ranking(t, most_in_task):
         assert {s: r.n_assessors for s, r in got[g].items()} == collections.Counter(s for s, _ in stages)
 
 
+def test_equal_strengths_are_ranked_by_submission(spark):
+    from tests.builders import assignment, review
+
+    # In every assignment each reviewer scored one submission, so all are equally strong.
+    given = [(g, 100 * g + i) for g in range(1, 9) for i in range(12)]
+    t = tables(spark, assignments=[assignment(g, 1, 7) for g in range(1, 9)], rubrics=[rubric(7, 10.0, [])],
+               peer_reviews=[review(s, 1, g, s, 1, s, s) for g, s in given],
+               rubric_assessments=[assessment(s, 7, s, s, s, float(s % 5)) for _, s in given])
+    got = {(r.assignment_id, r.submission_id): r.position for r in patterns.submission_ranking(t).collect()}
+    assert got == {(g, s): s % 100 + 1 for g, s in given}
+
+
 def test_ranking_of_small_assignments_takes_few_jobs(spark, t):
     spark.sparkContext.setJobGroup("ranking", "all assignments fit into tasks")
     patterns.submission_ranking(t).collect()
