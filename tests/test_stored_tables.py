@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql.types import LongType
 
 from peergrid import jobs
-from peergrid.plans import models, workload
+from peergrid.plans import export, ingest, models, workload
+from peergrid.plans.archive import import_report_archive
+from peergrid.sources.sinks import write_report_csv, write_table
 from tests.builders import assignment, course, review, rubric, submission, tables, user
 
 NAMES = ("courses", "assignments", "users", "rubrics", "submissions", "peer_reviews", "rubric_assessments")
@@ -51,3 +53,12 @@ def test_completion_features_ignore_later_changes(spark, small):
     late = small["peer_reviews"][0]["created_at"] + dt.timedelta(days=9)
     assert features(submitted_at=None, workflow_state="unsubmitted", late=False) == features(
         submitted_at=late, workflow_state="graded", late=True)
+
+
+def test_scope_folders_hold_nothing_but_their_table_files(spark, tmp_path):
+    rows = spark.range(12).selectExpr("id % 3 AS course_id", "id % 6 AS assignment_id", "id AS v")
+    for write, kind in ((write_table, "parquet"), (write_report_csv, "csv")):
+        out = tmp_path / kind
+        write(rows, str(out))
+        files = list(out.glob("course_id=*/assignment_id=*/*"))
+        assert len(files) == 6 and all(f.suffix == f".{kind}" for f in files)
