@@ -30,7 +30,9 @@ def current_review_table(t) -> DataFrame:
     pr = t.peer_reviews
     cols = [c for c in REVIEW_COLUMNS if c in pr.columns]
     latest = F.max_by(F.struct(*cols), F.struct("updated_at", "review_seq"))
-    return (pr.groupBy("id").agg(latest.alias("_r"), F.count_distinct("review_seq").alias("versions"))
+    # A set of the few numbers an id has takes one pass; counting them as distinct takes two more.
+    versions = F.size(F.collect_set("review_seq")).cast("long")
+    return (pr.groupBy("id").agg(latest.alias("_r"), versions.alias("versions"))
             .select("_r.*", "versions"))
 
 

@@ -55,6 +55,12 @@ def test_completion_features_ignore_later_changes(spark, small):
         submitted_at=late, workflow_state="graded", late=True)
 
 
+def test_current_reviews_take_one_shuffle(spark):
+    t = tables(spark, peer_reviews=[review(1, 1, 10, 0, 1, 2, 50), review(1, 1, 10, 3, 1, 2, 50, "completed", hours=4)])
+    plan = ingest.current_review_table(t)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_scope_folders_hold_nothing_but_their_table_files(spark, tmp_path):
     rows = spark.range(12).selectExpr("id % 3 AS course_id", "id % 6 AS assignment_id", "id AS v")
     for write, kind in ((write_table, "parquet"), (write_report_csv, "csv")):
