@@ -72,3 +72,23 @@ def test_stray_criterion_ids_widen_only_their_own_rubric(spark):
     files = _files(out)
     assert len(files[("1", "10")][0]) == len(files[("1", "10")][1]) == 5 + 1 + 2 * 31 + 1
     assert len(files[("1", "11")][0]) == len(files[("1", "11")][1]) == 5 + 1 + 2 * 2 + 1
+
+
+def test_export_makes_one_plain_file_for_a_small_assignment(spark):
+    t = tables(
+        spark, courses=[course(1)], assignments=[assignment(10, 1, 7), assignment(11, 1)],
+        users=[user(1, 1, "Ann", 0), user(1, 2, "Bo", 1)], rubrics=[rubric(7, 5.0, [("_1", "Clarity", 5.0)])],
+        peer_reviews=[review(1, 1, 10, 0, 1, 2, 50), review(2, 1, 10, 1, 2, 1, 51), review(3, 1, 11, 2, 1, 2, 52)],
+        rubric_assessments=[assessment(9, 7, 0, 2, 50, 4.0, [("_1", "4", None)])])
+    out = os.path.join(tempfile.mkdtemp(prefix="peergrid-wide-"), "a")
+    manifest = export.overview_wide_csv_export(t, out).collect()
+    folders = [os.path.join(out, "course_id=1", f"assignment_id={a}") for a in (10, 11)]
+    for folder, width in zip(folders, (5, 4)):
+        names = os.listdir(folder)
+        assert all(n.endswith(".txt") for n in names)
+        for name in names:
+            with open(os.path.join(folder, name), newline="", encoding="utf-8") as fh:
+                lines = list(csv.reader(fh))
+            assert lines[0][0] == "user_id" and len(lines[0]) == width
+            assert all(line[0] != "user_id" for line in lines[1:])
+    assert {r.assignment_id: (r.rows, r.header.count("Review: ")) for r in manifest} == {10: (2, 1), 11: (2, 0)}
