@@ -68,3 +68,13 @@ def test_scope_folders_hold_nothing_but_their_table_files(spark, tmp_path):
         write(rows, str(out))
         files = list(out.glob("course_id=*/assignment_id=*/*"))
         assert len(files) == 6 and all(f.suffix == f".{kind}" for f in files)
+
+
+def test_imported_archive_has_few_files(spark, tmp_path):
+    n = 40
+    t = tables(spark, courses=[course(1)], assignments=[assignment(a, 1) for a in range(n)], users=[user(1, 1, "Ann", 0)],
+               rubrics=[], rubric_assessments=[], peer_reviews=[review(a, 1, a, a, 1, 2, a) for a in range(n)])
+    export.assessments_wide_csv_export(t, str(tmp_path / "archive/2026-01-01 00 00 00/assessments"), include_comments=False)
+    rows = import_report_archive(spark, str(tmp_path / "archive"), str(tmp_path / "table"))
+    assert sorted(r.assignment_id for r in rows.collect()) == list(range(n))
+    assert len(list((tmp_path / "table").rglob("*.parquet"))) < 20
