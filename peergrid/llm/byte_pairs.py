@@ -13,7 +13,7 @@ import base64
 import functools
 import struct
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, count, islice
 from pathlib import Path
 
@@ -41,10 +41,10 @@ _MAY_HOLD_LATER = regex.compile(r"[՘-\U0010FFFF]")
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Characters split at a time; a text is only cut between a word and the next.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 _BETWEEN_WORDS = regex.compile(r"(?<=[a-z])(?= [a-z])")
 #: Characters of the distinct matches whose ids a task remembers.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
 
 #: The characters that stand for the bytes 0 to 255.
 _BYTE_CHARS = "".join(chr(0x100 + b) for b in range(256))
@@ -199,13 +199,19 @@ class Tokenizer:
         return out
 
 
+def in_parts(step: Callable[[list], list[bytes]], batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The results of a step for all values, a few at a time: those of a whole batch
+    of long texts would be held several times over before they are sent."""
+    for values in batches:
+        for part in slices([len(v or "") for v in values], BLOCK):
+            yield pd.Series(step(values.iloc[part].tolist()), dtype=object)
+
+
 def _on_rows(rows: DataFrame, tokenizer: Tokenizer, column: str, method: str) -> Column:
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        step = getattr(shared.value, method)
-        for values in batches:
-            yield pd.Series(step(values.tolist()), dtype=object)
+        return in_parts(getattr(shared.value, method), batches)
 
     return F.pandas_udf(run, "binary")(F.col(column))
 

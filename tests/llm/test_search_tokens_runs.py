@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -168,3 +169,10 @@ def test_runs_of_odd_rows(spark):
     report = {r["doc_id"]: r for r in run_report(docs).collect()}
     assert report[1]["n_runs"] == 0 and report[1]["start"] is None and report[None]["exponent_milli"] == 9000
     assert periodic_runs.collapse_runs(docs.limit(0)).count() == 0
+
+
+def test_long_batches_are_sent_in_parts():
+    texts = ["a b " * 20_000, None, "", "c " * 100_000, "d"] * 3
+    sent = list(byte_pairs.in_parts(lambda part: [(t or "").encode() for t in part], iter([pd.Series(texts, dtype=object)])))
+    assert [v for part in sent for v in part] == [(t or "").encode() for t in texts]
+    assert len(sent) > 1 and all(part.map(len).sum() <= byte_pairs.BLOCK for part in sent)
