@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType
 from peergrid import jobs
 from peergrid.plans import export, ingest, models, workload
 from peergrid.plans.archive import import_report_archive
-from peergrid.sources.sinks import write_report_csv, write_table
+from peergrid.sources.sinks import read_report_csv, write_report_csv, write_table
 from tests.builders import assignment, course, review, rubric, submission, tables, user
 
 NAMES = ("courses", "assignments", "users", "rubrics", "submissions", "peer_reviews", "rubric_assessments")
@@ -70,6 +70,33 @@ def test_scope_folders_hold_nothing_but_their_table_files(spark, tmp_path):
         assert len(files) == 6 and all(f.suffix == f".{kind}" for f in files)
 
 
+def _child_page_faults(spark) -> int:
+    """Page faults of all processes that Spark's JVM has started and that have ended."""
+    pid = spark.sparkContext._jvm.java.lang.ProcessHandle.current().pid()
+    with open(f"/proc/{pid}/stat") as fh:
+        return int(fh.read().rsplit(")", 1)[1].split()[8])
+
+
+def test_csv_folders_are_made_without_a_process_each(spark, tmp_path):
+    def faults(n: int) -> int:
+        before = _child_page_faults(spark)
+        write_report_csv(spark.range(n).selectExpr("id % 3 AS course_id", "id AS assignment_id", "id AS v"), str(tmp_path / f"n{n}"))
+        assert len(list((tmp_path / f"n{n}").glob("course_id=*/assignment_id=*/*.csv"))) == n
+        return _child_page_faults(spark) - before
+
+    faults(1)
+    assert faults(300) < 2 * faults(3) + 5000
+
+
+def test_csv_rows_without_an_assignment_are_kept(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 2, None, "a"), (1, None, "e", 'b "c"'), (None, None, "d\ne", None)],
+                                 "course_id long, assignment_id long, `x,y` string, z string")
+    write_report_csv(rows, str(tmp_path / "out"))
+    back = read_report_csv(spark, str(tmp_path / "out"), rows.select("x,y", "z", "course_id", "assignment_id").schema)
+    assert sorted(map(str, back.select(*[f"`{c}`" for c in rows.columns]).collect())) == sorted(map(str, rows.collect()))
+    assert (tmp_path / "out/course_id=1/assignment_id=2").glob("*.csv").__next__().read_text() == '"x,y",z\n,a\n'
+
+
 def test_imported_archive_has_few_files(spark, tmp_path):
     n = 40
     t = tables(spark, courses=[course(1)], assignments=[assignment(a, 1) for a in range(n)], users=[user(1, 1, "Ann", 0)],
