@@ -69,6 +69,20 @@ def test_build_reports_skips_failing_scopes(spark):
         export.build_reports(t, out, stamp="2026-05-01 10 00 00")
 
 
+def test_report_bundle_finds_input_problems_once(spark, monkeypatch):
+    found = []
+    validate = export.quality.validate_inputs
+    monkeypatch.setattr(export.quality, "validate_inputs", lambda t: found.append(1) or validate(t))
+    t = tables(spark, courses=[course(1)], assignments=[assignment(10, 1), assignment(11, 1)], users=[user(1, 1, "a", 0)],
+               rubrics=[], rubric_assessments=[], peer_reviews=[review(1, 1, 10, 0, 1, 2, 50)], submissions=[submission(50, 1, 10, 1)])
+    out = os.path.join(_scratch(), "reports")
+    export.build_reports(t, out, stamp="run")
+    assert len(found) == 1
+    issues = spark.read.option("header", True).csv(f"{out}/run/issues").collect()
+    assert sorted((r.assignment_id, r.issue, r.skipped) for r in issues) == [
+        ("10", "no_rubric", "false"), ("11", "no_reviews", "true"), ("11", "no_rubric", "true")]
+
+
 def test_ingest_reviews_counts_versions(spark):
     t = tables(spark, peer_reviews=[review(1, 1, 10, 0, 1, 2, 50, "assigned", hours=1),
                                     review(1, 1, 10, 3, 1, 2, 50, "completed", hours=4),
